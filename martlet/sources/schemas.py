@@ -39,7 +39,7 @@ def _type(name: str) -> T.DataType:
     return _TYPES[name]
 
 
-def _fields(spec: str) -> T.StructType:
+def flat_schema(spec: str) -> T.StructType:
     """A flat schema from ``"name type, name type"`` (decimal as decimal(p,s))."""
     fields = []
     for part in re.split(r",\s*(?![^()]*\))", spec):
@@ -48,7 +48,7 @@ def _fields(spec: str) -> T.StructType:
     return T.StructType(fields)
 
 
-USER_LOGS = _fields(
+USER_LOGS = flat_schema(
     "courseid int, userid int, num_week int, "
     "s_all int, s_all_avg string, "
     "s_course_viewed int, s_course_viewed_avg string, "
@@ -60,38 +60,38 @@ USER_LOGS = _fields(
     "date_vatt string, loaded_at timestamp"
 )
 
-DEPARTMENTS = _fields("id int, name string")
+DEPARTMENTS = flat_schema("id int, name string")
 
-OWNERS = _fields(
+OWNERS = flat_schema(
     "owner_id bigint, full_name string, passport_series bigint, "
     "passport_number bigint, passport_issued_by string, address string, "
     "phone string, email string"
 )
 
-PROPERTIES = _fields(
+PROPERTIES = flat_schema(
     "property_id bigint, address string, property_type string, area double, "
     "rooms bigint, floor bigint, build_year bigint, cadastral_number string, "
     "owner_info string"
 )
 
-PRICE_HISTORY = _fields(
+PRICE_HISTORY = flat_schema(
     "price_history_id bigint, property_id bigint, change_date date, new_price bigint"
 )
 
-DEALS = _fields(
+DEALS = flat_schema(
     "transaction_id bigint, date date, property_id bigint, seller_id bigint, "
     "buyer_id bigint, price bigint, notary string"
 )
 
-KNOWLEDGE = _fields("knowledge_id bigint, knowledge_name string")
-COMPETENCIES = _fields("competency_id bigint, competency_name string")
-ROLES = _fields("role_id bigint, role_name string")
-COMPETENCY_KNOWLEDGE = _fields("competency_id bigint, knowledge_id bigint")
-ROLE_COMPETENCY = _fields("role_id bigint, competency_id bigint")
-EMPLOYEE_SKILLS = _fields("employee_id bigint, full_name string, knowledge_id bigint")
+KNOWLEDGE = flat_schema("knowledge_id bigint, knowledge_name string")
+COMPETENCIES = flat_schema("competency_id bigint, competency_name string")
+ROLES = flat_schema("role_id bigint, role_name string")
+COMPETENCY_KNOWLEDGE = flat_schema("competency_id bigint, knowledge_id bigint")
+ROLE_COMPETENCY = flat_schema("role_id bigint, competency_id bigint")
+EMPLOYEE_SKILLS = flat_schema("employee_id bigint, full_name string, knowledge_id bigint")
 
 # JSON layout of properties.owner_info.
-OWNER_INFO = T.ArrayType(_fields("owner_id bigint, share double"))
+OWNER_INFO = T.ArrayType(flat_schema("owner_id bigint, share double"))
 
 TABLES = {
     "user_logs": USER_LOGS,
@@ -108,12 +108,12 @@ TABLES = {
     "employee_skills": EMPLOYEE_SKILLS,
 }
 
-GRADE_MART = _fields(
+GRADE_MART = flat_schema(
     "student_id int, course_id int, department_id int, semester int, "
     "course_year int, final_grade int, last_update timestamp"
 )
 
-PERFORMANCE_MART = _fields(
+PERFORMANCE_MART = flat_schema(
     "student_id int, course_id int, department_id int, department_name string, "
     "education_level string, education_base string, semester int, "
     "course_year int, final_grade int, total_events bigint, "
@@ -124,7 +124,7 @@ PERFORMANCE_MART = _fields(
     "last_update timestamp"
 )
 
-PRICE_MART = _fields(
+PRICE_MART = flat_schema(
     "district string, property_type string, avg_price_per_sqm decimal(38,0), "
     "median_price double, total_deals bigint, avg_area decimal(38,1), "
     "price_change_quarter decimal(38,2)"

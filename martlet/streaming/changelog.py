@@ -1,0 +1,51 @@
+"""An append-only keyed change log as an exactly-once streaming sink.
+
+Each micro-batch writes the rows it changed into its own ``batch_id=N``
+partition with dynamic partition overwrite, so a batch replayed after a
+failure replaces its own partition instead of adding to it. Nothing already
+written is rewritten, which keeps the cost of a batch proportional to the
+batch, not to the table.
+
+The current table is the newest row per key across all batches, found with
+a map-side combined struct max. Rows marked deleted hide their key.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BATCH_COL = "batch_id"
+DELETED_COL = "_deleted"
+
+
+class KeyedChangeLog:
+    def __init__(self, spark: SparkSession, path: str, keys: list):
+        self.spark = spark
+        self.path = path
+        self.keys = keys
+
+    def write_batch(self, changed: DataFrame, batch_id: int) -> None:
+        """Record the rows of one micro-batch (idempotent per ``batch_id``)."""
+        if DELETED_COL not in changed.columns:
+            changed = changed.withColumn(DELETED_COL, F.lit(False))
+        (changed.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+         .write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH_COL)
+         .parquet(self.path))
+
+    def current(self, schema) -> DataFrame:
+        """The newest live row per key, with the columns of ``schema``."""
+        try:
+            log = self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+        payload = [c for c in schema.fieldNames() if c not in self.keys] + [DELETED_COL]
+        newest = log.groupBy(*self.keys).agg(F.max(F.struct(
+            F.col(BATCH_COL).alias("_b"), *[F.col(c) for c in payload])).alias("_row"))
+        return (newest.filter(~F.col(f"_row.{DELETED_COL}"))
+                .select(*[F.col(k) for k in self.keys],
+                        *[F.col(f"_row.{c}").alias(c) for c in payload if c != DELETED_COL])
+                .select(*schema.fieldNames()))
