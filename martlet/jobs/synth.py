@@ -71,3 +71,25 @@ def owner_share_sums(properties: DataFrame) -> DataFrame:
     return properties.select("property_id", F.aggregate(
         F.from_json("owner_info", OWNER_INFO), F.lit(0.0),
         lambda acc, o: acc + o["share"]).alias("total"))
+
+
+def synth_notebook_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return synth.notebook_owners(spark, Tables(spark, data_dir).owners.count(), SEED)
+
+
+def synth_notebook_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return synth.notebook_objects(spark, t.owners, max(1, t.properties.count()), SEED)
+
+
+def synth_notebook_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    objects = synth.notebook_objects(spark, t.owners, max(1, t.properties.count()), SEED)
+    return synth.notebook_transactions(spark, objects, t.owners,
+                                       max(1, t.deals.count()), SEED)
+
+
+def synth_notebook_price_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    objects = synth.notebook_objects(spark, t.owners, max(1, t.properties.count()), SEED)
+    return synth.notebook_price_archive(objects, SEED)

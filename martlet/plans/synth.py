@@ -281,3 +281,103 @@ def registry_deals(spark: SparkSession, properties: DataFrame, owners: DataFrame
         D.randint(seed, "price", 500_000, 30_000_000, k).alias("price"),
         F.concat_ws(" ", F.lit("Нотариус"), person["last"], person["first"], person["patr"])
         .alias("notary"))
+
+
+# ------------------------------------------- the notebook's registry variant
+# A second, simpler layout of the registry: owners carry a share as a
+# fraction text, objects list their owners as comma-joined ids, and price
+# records are an archive of rising values with noise, in no date order.
+
+OBJECT_TYPES = ["квартира", "дом", "коммерческое"]
+
+
+def notebook_owners(spark: SparkSession, n: int, seed: int = 42) -> DataFrame:
+    """n owners with a name, a passport text and a share of 1/1 to 1/4."""
+    k = "owner_id"
+    person = _person_name(seed, k)
+    return _ids(spark, n, k).select(
+        k, F.concat_ws(" ", person["last"], person["first"], person["patr"]).alias("full_name"),
+        F.format_string("%04d %06d", D.randint(seed, "nser", 1000, 9999, k),
+                        D.randint(seed, "nnum", 100000, 999999, k)).alias("passport"),
+        F.concat(F.lit("1/"), D.randint(seed, "nshare", 1, 4, k).cast("string")).alias("share"))
+
+
+def notebook_objects(spark: SparkSession, owners: DataFrame, n: int, seed: int = 42) -> DataFrame:
+    """n objects with 1-2 distinct owners (weights .8/.2) as comma-joined ids;
+    area 20-500, rooms 1-10, floor 1-30, build year 1950-2024."""
+    k = "object_id"
+    idx = _indexed(owners, "owner_id", "_oi")
+    n_owners = idx.count()
+    count = F.least(D.weighted_choice(seed, "nowners", [1, 2], [8, 2], k),
+                    F.lit(n_owners)).cast("int")
+    first = D.randint(seed, "nowner0", 0, n_owners - 1, k)
+    other = (first + 1 + D.randint(seed, "nowner1", 0, max(n_owners - 2, 0), k)) % n_owners
+    picks = (_ids(spark, n, k)
+             .select(k, F.explode(F.slice(F.array(first, other), 1, count)).alias("_oi"))
+             .join(idx, "_oi")
+             .groupBy(k).agg(F.array_join(F.array_sort(F.collect_list(
+                 F.col("owner_id").cast("string"))), ",").alias("owner_ids")))
+    objects = _ids(spark, n, k).select(
+        k, _address(seed, k).alias("address"),
+        _pick(seed, "otype", OBJECT_TYPES, k).alias("type"),
+        F.round(D.uniform_between(seed, "oarea", 20.0, 500.0, k), 1).alias("area"),
+        D.randint(seed, "orooms", 1, 10, k).alias("rooms"),
+        D.randint(seed, "ofloor", 1, 30, k).alias("floor"),
+        D.randint(seed, "obuilt", 1950, 2024, k).alias("build_year"),
+        F.format_string("%02d:%02d:%07d:%d", D.randint(seed, "ocad1", 1, 99, k),
+                        D.randint(seed, "ocad2", 1, 99, k),
+                        D.randint(seed, "ocad3", 1, 9999999, k), F.col(k)).alias("cadastral_number"))
+    return objects.join(picks, k, "left")
+
+
+def object_owner_links(objects: DataFrame) -> DataFrame:
+    """One row per owner id listed in an object's comma-joined owner list."""
+    ids = F.filter(F.split(F.col("owner_ids"), ","), lambda s: F.trim(s) != "")
+    return objects.select("object_id", F.explode(ids).alias("_id")).select(
+        "object_id", F.expr("try_cast(trim(_id) AS BIGINT)").alias("owner_id"))
+
+
+def notebook_transactions(spark: SparkSession, objects: DataFrame, owners: DataFrame, n: int,
+                          seed: int = 42, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """n deals: any object, any seller, a different buyer; 1.5M-50M; dated in
+    the five years before ``as_of``."""
+    k = "transaction_id"
+    obj = _indexed(objects, "object_id", "_xi")
+    n_obj = obj.count()
+    idx = _indexed(owners, "owner_id", "_oi")
+    n_owners = idx.count()
+    seller = D.randint(seed, "tseller", 0, n_owners - 1, k)
+    buyer = (seller + 1 + D.randint(seed, "tbuyer", 0, max(n_owners - 2, 0), k)) % n_owners
+    person = _person_name(seed, k)
+    base = _ids(spark, n, k).select(
+        k, D.randint(seed, "tobj", 0, n_obj - 1, k).alias("_xi"),
+        seller.alias("_s"), buyer.alias("_b"),
+        F.date_sub(F.lit(as_of), D.randint(seed, "tdate", 0, 5 * 365, k).cast("int")).alias("date"),
+        D.randint(seed, "tprice", 1_500_000, 50_000_000, k).alias("price"),
+        F.concat_ws(" ", F.lit("Нотариус"), person["last"], person["first"]).alias("notary"))
+    return (base.join(obj, "_xi")
+            .join(idx.select(F.col("_oi").alias("_s"), F.col("owner_id").alias("seller_id")), "_s")
+            .join(idx.select(F.col("_oi").alias("_b"), F.col("owner_id").alias("buyer_id")), "_b")
+            .select(k, "date", "object_id", "seller_id", "buyer_id", "price", "notary"))
+
+
+def notebook_price_archive(objects: DataFrame, seed: int = 42,
+                           as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """2-3 archive rows per object: a base of 1.5M-45M rising 0.1M-1M per row,
+    plus noise of -0.5M to +5M, at dates in the ten years before ``as_of``,
+    in no particular order."""
+    k = "object_id"
+    rows = D.randint(seed, "arows", 2, 3, k).cast("int")
+    base = objects.select(k, rows.alias("_n"),
+                          D.randint(seed, "abase", 1_500_000, 45_000_000, k).alias("_base"))
+    steps = F.sequence(F.lit(0), F.col("_n") - 1)
+    rises = F.transform(steps, lambda i: D.randint(seed, "arise", 100_000, 1_000_000, k, i))
+    running = F.transform(steps, lambda i: F.aggregate(
+        F.slice(rises, 1, i), F.lit(0).cast("long"), lambda acc, x: acc + x))
+    values = F.transform(F.arrays_zip(steps.alias("i"), running.alias("r")), lambda z: (
+        F.col("_base") + z["r"] + D.randint(seed, "anoise", -500_000, 5_000_000, k, z["i"])))
+    dates = F.transform(steps, lambda i: F.date_sub(
+        F.lit(as_of), D.randint(seed, "aday", 0, 10 * 365, k, i).cast("int")))
+    out = base.select(k, F.posexplode(F.arrays_zip(dates.alias("d"), values.alias("v"))))
+    return out.select((F.col(k) * 8 + F.col("pos")).alias("archive_id"), k,
+                      F.col("col.d").alias("change_date"), F.col("col.v").alias("new_price"))

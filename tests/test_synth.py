@@ -75,3 +75,21 @@ def test_repeatable_under_any_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert sorted(a) == sorted(b)
+
+
+def test_notebook_registry_layout(spark, sf_dir):
+    objects = jobs.synth_notebook_objects(spark, sf_dir)
+    links = synth.object_owner_links(objects)
+    per_object = links.groupBy("object_id").agg(F.count("*").alias("n"),
+                                                F.count_distinct("owner_id").alias("d"))
+    assert per_object.filter("n < 1 or n > 2 or n != d").count() == 0
+    assert links.count() == per_object.agg(F.sum("n")).first()[0]
+    rows = objects.collect()
+    assert all(20 <= r.area <= 500 and 1 <= r.rooms <= 10 and 1 <= r.floor <= 30 for r in rows)
+    deals = jobs.synth_notebook_transactions(spark, sf_dir)
+    assert deals.filter("seller_id = buyer_id or price < 1500000 or price > 50000000").count() == 0
+    archive = jobs.synth_notebook_price_archive(spark, sf_dir)
+    sizes = {r[0] for r in archive.groupBy("object_id").count().select("count").collect()}
+    assert sizes <= {2, 3}
+    owners = jobs.synth_notebook_owners(spark, sf_dir)
+    assert {r.share for r in owners.collect()} <= {"1/1", "1/2", "1/3", "1/4"}
