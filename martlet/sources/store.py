@@ -1,9 +1,11 @@
 """A stored table at a path: read it, create it when absent, replace it.
 
 Replacing a Parquet table that the new contents were computed from is not
-allowed by Spark. ``replace`` therefore checkpoints the new contents to the
-shared checkpoint folder first, which cuts the lineage to the old files, then
-overwrites the table from the checkpoint and returns a fresh read.
+allowed by Spark. When the new contents read the table (a merge), ``replace``
+checkpoints them to the shared checkpoint folder first, which cuts the
+lineage to the old files, then overwrites the table from the checkpoint.
+Other replacements write straight from the plan. Either way the written
+table is read back, so later steps start from stored files.
 """
 
 from __future__ import annotations
@@ -44,10 +46,16 @@ class TableStore:
             empty.write.format(self.fmt).mode("overwrite").save(self.path)
         return self.read()
 
-    def replace(self, df: DataFrame, partition_by: list | None = None) -> DataFrame:
-        """Overwrite the table with ``df`` and return the written table."""
-        shared_dir(self.spark)
-        staged = df.checkpoint(eager=True)
+    def replace(self, df: DataFrame, partition_by: list | None = None,
+                reads_self: bool = False) -> DataFrame:
+        """Overwrite the table with ``df`` and return the written table.
+
+        Pass ``reads_self=True`` when ``df`` was computed from this table.
+        """
+        staged = df
+        if reads_self:
+            shared_dir(self.spark)
+            staged = df.checkpoint(eager=True)
         writer = staged.write.format(self.fmt).mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
