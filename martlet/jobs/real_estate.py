@@ -71,9 +71,34 @@ def load_registry(spark: SparkSession, raw_dir: str, store_dir: str) -> DataFram
     return counts
 
 
-def daily_refresh(spark: SparkSession, raw_dir: str, store_dir: str) -> DataFrame:
+def generate_registry_files(spark: SparkSession, out_dir: str, n_owners: int,
+                            seed: int = 42) -> None:
+    """Write a generated registry (owners, properties, price history, deals)
+    as CSV files with a header, in the layout ``load_registry`` reads."""
+    from martlet.plans import synth
+
+    owners = synth.registry_owners(spark, n_owners, seed)
+    props = synth.registry_properties(spark, owners, max(1, n_owners * 15 // 4), seed)
+    tables = {
+        "owners": owners,
+        "properties": props,
+        "price_history": synth.registry_price_history(props, seed),
+        "deals": synth.registry_deals(spark, props, owners, max(1, n_owners * 3), seed),
+    }
+    for name, df in tables.items():
+        write_csv(df, os.path.join(out_dir, f"{name}.csv"))
+
+
+def daily_refresh(spark: SparkSession, raw_dir: str, store_dir: str,
+                  generate_owners: int | None = None, seed: int = 42) -> DataFrame:
     """Reload the registry, check it, rebuild the price mart and write the
-    four report tables; returns one row per written table with its size."""
+    four report tables; returns one row per written table with its size.
+
+    With ``generate_owners`` the raw files are first generated into
+    ``raw_dir`` for that many owners instead of being received there.
+    """
+    if generate_owners:
+        generate_registry_files(spark, raw_dir, generate_owners, seed)
     load_registry(spark, raw_dir, store_dir)
     stored = {n: TableStore(spark, os.path.join(store_dir, n), schemas.TABLES[n]).read()
               for n in REGISTRY_TABLES}

@@ -8,10 +8,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings a batch job wants regardless of cluster size: adaptive execution
+# Settings a job wants regardless of cluster size: adaptive execution
 # re-plans joins and coalesces small shuffle partitions at run time, skewed
-# join partitions are split, and all timestamps are read in UTC.
+# join partitions are split, timestamps are read in UTC, and streaming state
+# lives in RocksDB (off the JVM heap, with incremental checkpoints).
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

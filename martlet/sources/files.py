@@ -41,8 +41,7 @@ def read_raw(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a raw registry file by its extension (``.csv`` or Parquet)."""
     if path.endswith(".csv"):
         return read_csv(spark, path, schema)
-    df = spark.read.parquet(path)
-    return df
+    return spark.read.parquet(path)
 
 
 def find_raw(spark: SparkSession, folder: str, name: str) -> str | None:

@@ -163,3 +163,14 @@ def test_approx_median_rank_error(spark, sf_dir, duck):
         assert n == len(prices)
         rank = prices.index(median) + 1
         assert abs(rank - n / 2) <= 0.01 * n + 1
+
+
+def test_daily_refresh_from_generated_files(spark):
+    root = tempfile.mkdtemp(prefix="martlet-refresh-")
+    out = jobs.daily_refresh(spark, os.path.join(root, "raw"), os.path.join(root, "store"),
+                             generate_owners=50)
+    sizes = dict(spark_rows(out))
+    assert set(sizes) == {"price_mart", "dearest_segments", "price_trend_by_type",
+                          "deals_by_type", "district_price_spread", "key_check",
+                          "reference_check"}
+    assert sizes["price_mart"] > 0 and sizes["key_check"] == 0 and sizes["reference_check"] == 0
