@@ -300,3 +300,98 @@ def recompute_eligibility(skills: DataFrame, knowledge: DataFrame, competencies:
     rc = _apply_edits(role_competency, add_role_competency, remove_role_competency)
     sk = _apply_edits(skills, add_skills, remove_skills)
     return open_roles(sk, knowledge, competencies, ck, roles, rc)
+
+
+# DuckDB statements stating the same results over the same tables.
+
+_GRANTED_CTES = """
+emp AS (SELECT DISTINCT employee_id FROM employee_skills),
+held AS (SELECT DISTINCT s.employee_id, s.knowledge_id
+         FROM employee_skills s JOIN knowledge k ON s.knowledge_id = k.knowledge_id),
+req AS (SELECT DISTINCT competency_id, knowledge_id FROM competency_knowledge
+        WHERE competency_id IN (SELECT competency_id FROM competencies)),
+need AS (SELECT competency_id, count(*) AS n FROM req GROUP BY competency_id),
+got AS (SELECT h.employee_id, r.competency_id, count(*) AS g
+        FROM held h JOIN req r ON h.knowledge_id = r.knowledge_id GROUP BY 1, 2),
+granted AS (
+  SELECT got.employee_id, got.competency_id FROM got JOIN need USING (competency_id)
+  WHERE g = n
+  UNION
+  SELECT e.employee_id, c.competency_id FROM emp e, competencies c
+  WHERE c.competency_id NOT IN (SELECT competency_id FROM need))"""
+
+INFERRED_COMPETENCIES_SQL = f"WITH {_GRANTED_CTES} SELECT * FROM granted"
+
+_OPEN_CTES = _GRANTED_CTES + """,
+rreq AS (SELECT DISTINCT role_id, competency_id FROM role_competency
+         WHERE role_id IN (SELECT role_id FROM roles)),
+rneed AS (SELECT role_id, count(*) AS n FROM rreq GROUP BY role_id),
+rgot AS (SELECT g.employee_id, r.role_id, count(*) AS m
+         FROM granted g JOIN rreq r ON g.competency_id = r.competency_id GROUP BY 1, 2),
+opened AS (
+  SELECT rgot.employee_id, rgot.role_id FROM rgot JOIN rneed USING (role_id) WHERE m = n
+  UNION
+  SELECT e.employee_id, r.role_id FROM emp e, roles r
+  WHERE r.role_id NOT IN (SELECT role_id FROM rneed))"""
+
+ELIGIBLE_ROLES_SQL = f"WITH {_OPEN_CTES} SELECT * FROM opened"
+
+ROLE_READINESS_SQL = f"""
+WITH {_OPEN_CTES},
+missing AS (
+  SELECT e.employee_id, r.role_id,
+         (SELECT count(*) FROM rreq x WHERE x.role_id = r.role_id
+          AND NOT EXISTS (SELECT 1 FROM granted g WHERE g.employee_id = e.employee_id
+                          AND g.competency_id = x.competency_id)) AS miss
+  FROM emp e, roles r)
+SELECT role_id, CAST(count(*) FILTER (WHERE miss = 0) AS BIGINT) AS eligible_employees,
+       CAST(count(*) FILTER (WHERE miss = 1) AS BIGINT) AS one_short
+FROM missing GROUP BY role_id
+"""
+
+EMPLOYEE_PROFILES_SQL = """
+SELECT s.employee_id, min(s.full_name) AS full_name,
+       coalesce(list_sort(list(DISTINCT k.knowledge_id)
+                          FILTER (WHERE k.knowledge_id IS NOT NULL)), []) AS knowledge_ids
+FROM employee_skills s LEFT JOIN knowledge k ON s.knowledge_id = k.knowledge_id
+GROUP BY s.employee_id
+"""
+
+KNOWLEDGE_DEMAND_SQL = """
+SELECT k.knowledge_id, k.knowledge_name,
+  CAST((SELECT count(DISTINCT competency_id) FROM competency_knowledge c
+        WHERE c.knowledge_id = k.knowledge_id) AS BIGINT) AS required_by,
+  CAST((SELECT count(DISTINCT employee_id) FROM employee_skills s
+        WHERE s.knowledge_id = k.knowledge_id) AS BIGINT) AS holders
+FROM knowledge k
+"""
+
+GRAPH_NODES_SQL = """
+SELECT 'knowledge' AS node_class, knowledge_id AS node_id, knowledge_name AS label FROM knowledge
+UNION ALL SELECT 'competency', competency_id, competency_name FROM competencies
+UNION ALL SELECT 'role', role_id, role_name FROM roles
+"""
+
+REQUIREMENT_EDGES_SQL = """
+SELECT DISTINCT 'competency_requires_knowledge' AS edge_class, competency_id AS source_id,
+       knowledge_id AS target_id FROM competency_knowledge
+UNION
+SELECT DISTINCT 'role_requires_competency', role_id, competency_id FROM role_competency
+"""
+
+REQUIREMENT_LISTS_SQL = """
+WITH cn AS (
+  SELECT e.competency_id AS t, list_sort(list(k.knowledge_name)) AS names
+  FROM (SELECT DISTINCT competency_id, knowledge_id FROM competency_knowledge) e
+  JOIN knowledge k ON e.knowledge_id = k.knowledge_id GROUP BY 1),
+rn AS (
+  SELECT e.role_id AS t, list_sort(list(c.competency_name)) AS names
+  FROM (SELECT DISTINCT role_id, competency_id FROM role_competency) e
+  JOIN competencies c ON e.competency_id = c.competency_id GROUP BY 1)
+SELECT 'competency' AS target_class, c.competency_id AS target_id,
+       c.competency_name AS target_name, coalesce(cn.names, []) AS required_names
+FROM competencies c LEFT JOIN cn ON c.competency_id = cn.t
+UNION ALL
+SELECT 'role', r.role_id, r.role_name, coalesce(rn.names, [])
+FROM roles r LEFT JOIN rn ON r.role_id = rn.t
+"""

@@ -153,3 +153,23 @@ def test_triples_and_class_graph(spark, sf_dir):
     assert (triples.DEAL, triples.BUYER, triples.OWNER) in cg
     members = spark_rows(jobs.class_members(spark, sf_dir))
     assert all(m[0].startswith("Объект_") for m in members)
+
+
+GRAPH_ORACLES = [
+    ("inferred_competencies", graph.INFERRED_COMPETENCIES_SQL),
+    ("eligible_roles", graph.ELIGIBLE_ROLES_SQL),
+    ("role_readiness", graph.ROLE_READINESS_SQL),
+    ("employee_profiles", graph.EMPLOYEE_PROFILES_SQL),
+    ("knowledge_demand", graph.KNOWLEDGE_DEMAND_SQL),
+    ("graph_nodes", graph.GRAPH_NODES_SQL),
+    ("requirement_edges", graph.REQUIREMENT_EDGES_SQL),
+    ("requirement_lists", graph.REQUIREMENT_LISTS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", GRAPH_ORACLES, ids=[o[0] for o in GRAPH_ORACLES])
+def test_graph_query_matches_sql(spark, sf_dir, duck, name, sql):
+    from conftest import assert_same_rows, duck_rows
+
+    actual = spark_rows(getattr(jobs, name)(spark, sf_dir))
+    assert_same_rows(actual, duck_rows(duck, sql))
