@@ -21,6 +21,14 @@ ORACLES = [
     ("property_latest_deal", re_.PROPERTY_LATEST_DEAL_SQL),
     ("real_estate_reference_check", re_.REFERENCE_CHECK_SQL),
     ("real_estate_key_check", re_.KEY_CHECK_SQL),
+    ("owner_shares", re_.OWNER_SHARES_SQL),
+    ("owner_portfolio", re_.OWNER_PORTFOLIO_SQL),
+    ("deal_seller_ownership_check", re_.DEAL_SELLER_OWNERSHIP_CHECK_SQL),
+    ("real_estate_price_mart", re_.REAL_ESTATE_PRICE_MART_SQL),
+    ("dearest_segments", re_.DEAREST_SEGMENTS_SQL),
+    ("deals_by_type", re_.DEALS_BY_TYPE_SQL),
+    ("district_price_spread", re_.DISTRICT_PRICE_SPREAD_SQL),
+    ("property_district_mart_rule", re_.PROPERTY_DISTRICT_MART_RULE_SQL),
 ]
 
 
