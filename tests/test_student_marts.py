@@ -127,3 +127,26 @@ def test_marts_on_tables_are_keyed(spark, sf_dir):
                           .filter("count > 1"))
         assert rows == []
         assert df.filter(F.col("student_id").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("job,sql", [
+    (jobs.grade_mart, "GRADE_MART_SQL"),
+    (jobs.performance_mart_tile, "PERFORMANCE_MART_TILE_SQL"),
+    (jobs.performance_mart_rank, "PERFORMANCE_MART_RANK_SQL"),
+], ids=["grade", "tile", "rank"])
+def test_marts_match_sql_without_stamp(spark, sf_dir, duck, job, sql):
+    from conftest import assert_same_rows, duck_rows
+
+    from martlet.plans import student_marts
+
+    df = job(spark, sf_dir).drop("last_update")
+    assert_same_rows(spark_rows(df), duck_rows(duck, getattr(student_marts, sql)))
+
+
+def test_engagement_summary_matches_sql(spark, sf_dir, duck):
+    from conftest import assert_same_rows, duck_rows
+
+    from martlet.plans import student_marts
+
+    actual = spark_rows(jobs.department_engagement_summary(spark, sf_dir))
+    assert_same_rows(actual, duck_rows(duck, student_marts.DEPARTMENT_ENGAGEMENT_SUMMARY_SQL))
