@@ -130,3 +130,14 @@ HAVING count(*) > 1 OR userid IS NULL OR courseid IS NULL OR num_week IS NULL
 """
 
 DEDUP_SQL = "SELECT DISTINCT * FROM user_logs"
+
+
+def _avg_sql(column: str) -> str:
+    text = f"replace(trim({column}), ',', '.')"
+    return (f"CASE WHEN regexp_full_match({text}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+            f"THEN CAST({text} AS DOUBLE) END AS {column}")
+
+
+USER_LOGS_INGEST_SQL = "SELECT " + ", ".join(
+    _avg_sql(f.name) if f.name in AVG_COLUMNS else f.name for f in USER_LOGS.fields
+) + " FROM user_logs"

@@ -133,3 +133,13 @@ def start_grade_mart(logs: DataFrame, out_dir: str, available_now: bool = True,
 def grade_mart(spark: SparkSession, out_dir: str) -> DataFrame:
     table, _ = _folders(out_dir)
     return KeyedChangeLog(spark, table, GRADE_KEYS).current(GRADE_MART_STREAM)
+
+
+# DuckDB statement of the weekly course activity over the whole table.
+WEEKLY_COURSE_ACTIVITY_SQL = """
+SELECT courseid, num_week, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT userid) AS BIGINT) AS students,
+       CAST(coalesce(sum(s_all), 0) AS BIGINT) AS events
+FROM user_logs WHERE courseid IS NOT NULL AND num_week IS NOT NULL
+GROUP BY courseid, num_week
+"""

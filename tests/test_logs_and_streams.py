@@ -22,6 +22,7 @@ from martlet.sources.tables import table_path
     ("user_logs_dedup", logs.DEDUP_SQL),
     ("logs_quality_report", logs.QUALITY_REPORT_SQL),
     ("logs_grain_check", logs.GRAIN_CHECK_SQL),
+    ("user_logs_ingest", logs.USER_LOGS_INGEST_SQL),
 ])
 def test_log_checks_match_sql(spark, sf_dir, duck, name, sql):
     actual = spark_rows(getattr(log_jobs, name)(spark, sf_dir))
@@ -85,11 +86,7 @@ def test_weekly_activity_stream_restart_is_exact(spark, sf_dir, duck):
     first.awaitTermination()
     # A second run on the same checkpoint finds nothing new and counts nothing twice.
     again = stream_jobs.run_weekly_course_activity(spark, src, out_dir, files_per_batch=1)
-    expected = duck_rows(duck, """
-        SELECT courseid, num_week, count(*) AS rows, count(DISTINCT userid) AS students,
-               coalesce(sum(s_all), 0) AS events
-        FROM user_logs WHERE courseid IS NOT NULL AND num_week IS NOT NULL
-        GROUP BY courseid, num_week""")
+    expected = duck_rows(duck, streams.WEEKLY_COURSE_ACTIVITY_SQL)
     assert_same_rows(spark_rows(again), expected)
 
 

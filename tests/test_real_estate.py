@@ -29,6 +29,8 @@ ORACLES = [
     ("deals_by_type", re_.DEALS_BY_TYPE_SQL),
     ("district_price_spread", re_.DISTRICT_PRICE_SPREAD_SQL),
     ("property_district_mart_rule", re_.PROPERTY_DISTRICT_MART_RULE_SQL),
+    ("property_district_name_rule", re_.PROPERTY_DISTRICT_NAME_RULE_SQL),
+    ("district_coverage", re_.DISTRICT_COVERAGE_SQL),
 ]
 
 
