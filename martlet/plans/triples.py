@@ -126,3 +126,66 @@ def class_graph(triples: DataFrame) -> DataFrame:
     rng = types.select(F.col("_node").alias("object"), F.col("_cls").alias("range_class"))
     return (links.join(dom, "subject").join(rng, "object")
             .select("domain_class", "predicate", "range_class").distinct())
+
+
+# DuckDB statements stating the same triples and class queries.
+
+_OWNER_LIST_SQL = """try(json_transform(owner_info, '[{"owner_id":"BIGINT","share":"DOUBLE"}]'))"""
+
+REAL_ESTATE_TRIPLES_SQL = f"""
+WITH own AS (SELECT DISTINCT owner_id FROM owners),
+prop AS (SELECT DISTINCT property_id FROM properties),
+sh AS (SELECT property_id, unnest({_OWNER_LIST_SQL}) AS o FROM properties),
+t AS (
+  SELECT 'Владелец_' || owner_id AS subject, 'type' AS predicate, 'Владелец' AS object,
+         CAST(NULL AS VARCHAR) AS datatype FROM owners
+  UNION ALL SELECT 'Владелец_' || owner_id, 'фио', full_name, 'str' FROM owners
+  UNION ALL SELECT 'Владелец_' || owner_id, 'паспорт',
+         CAST(passport_series AS VARCHAR) || ' ' || CAST(passport_number AS VARCHAR), 'str'
+         FROM owners
+  UNION ALL SELECT 'Объект_' || property_id, 'type', 'ОбъектНедвижимости', NULL FROM properties
+  UNION ALL SELECT 'Объект_' || property_id, 'адрес', address, 'str' FROM properties
+  UNION ALL SELECT 'Объект_' || property_id, 'тип_объекта', property_type, 'str' FROM properties
+  UNION ALL SELECT 'Объект_' || property_id, 'кадастровый_номер', cadastral_number, 'str'
+         FROM properties
+  UNION ALL SELECT 'Объект_' || property_id, 'площадь', CAST(area AS VARCHAR), 'float'
+         FROM properties
+  UNION ALL SELECT 'Объект_' || property_id, 'комнаты', CAST(rooms AS VARCHAR), 'int'
+         FROM properties
+  UNION ALL SELECT 'Сделка_' || transaction_id, 'type', 'Сделка', NULL FROM deals
+  UNION ALL SELECT 'Сделка_' || transaction_id, 'дата_сделки', strftime(date, '%Y-%m-%d'), 'str'
+         FROM deals
+  UNION ALL SELECT 'Сделка_' || transaction_id, 'цена_сделки', CAST(price AS VARCHAR), 'int'
+         FROM deals
+  UNION ALL SELECT 'Сделка_' || transaction_id, 'нотариус', notary, 'str' FROM deals
+  UNION ALL SELECT 'Архив_' || price_history_id, 'type', 'ЦеновойАрхив', NULL FROM price_history
+  UNION ALL SELECT 'Архив_' || price_history_id, 'дата_изменения',
+         strftime(change_date, '%Y-%m-%d'), 'str' FROM price_history
+  UNION ALL SELECT 'Архив_' || price_history_id, 'новая_цена', CAST(new_price AS VARCHAR), 'int'
+         FROM price_history
+  UNION ALL SELECT 'Владелец_' || o.owner_id, 'владеет_объектом', 'Объект_' || property_id, NULL
+         FROM sh WHERE o.owner_id IN (SELECT owner_id FROM own)
+  UNION ALL SELECT 'Сделка_' || transaction_id, 'относится_к_объекту', 'Объект_' || property_id,
+         NULL FROM deals WHERE property_id IN (SELECT property_id FROM prop)
+  UNION ALL SELECT 'Сделка_' || transaction_id, 'продавец', 'Владелец_' || seller_id, NULL
+         FROM deals WHERE seller_id IN (SELECT owner_id FROM own)
+  UNION ALL SELECT 'Сделка_' || transaction_id, 'покупатель', 'Владелец_' || buyer_id, NULL
+         FROM deals WHERE buyer_id IN (SELECT owner_id FROM own)
+  UNION ALL SELECT 'Архив_' || price_history_id, 'архив_привязан_к_объекту',
+         'Объект_' || property_id, NULL
+         FROM price_history WHERE property_id IN (SELECT property_id FROM prop))
+SELECT DISTINCT * FROM t WHERE object IS NOT NULL
+"""
+
+CLASS_MEMBERS_SQL = f"""
+SELECT DISTINCT subject FROM ({REAL_ESTATE_TRIPLES_SQL})
+WHERE predicate = 'type' AND object = 'ОбъектНедвижимости'
+"""
+
+CLASS_GRAPH_SQL = f"""
+WITH t AS ({REAL_ESTATE_TRIPLES_SQL}),
+ty AS (SELECT subject AS node, object AS cls FROM t WHERE predicate = 'type')
+SELECT DISTINCT a.cls AS domain_class, l.predicate, b.cls AS range_class
+FROM t l JOIN ty a ON l.subject = a.node JOIN ty b ON l.object = b.node
+WHERE l.datatype IS NULL AND l.predicate <> 'type'
+"""

@@ -173,3 +173,14 @@ def test_graph_query_matches_sql(spark, sf_dir, duck, name, sql):
 
     actual = spark_rows(getattr(jobs, name)(spark, sf_dir))
     assert_same_rows(actual, duck_rows(duck, sql))
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("real_estate_triples", triples.REAL_ESTATE_TRIPLES_SQL),
+    ("class_members", triples.CLASS_MEMBERS_SQL),
+    ("class_graph", triples.CLASS_GRAPH_SQL),
+], ids=["triples", "members", "class_graph"])
+def test_triples_match_sql(spark, sf_dir, duck, name, sql):
+    from conftest import assert_same_rows, duck_rows
+
+    assert_same_rows(spark_rows(getattr(jobs, name)(spark, sf_dir)), duck_rows(duck, sql))
