@@ -395,3 +395,53 @@ UNION ALL
 SELECT 'role', r.role_id, r.role_name, coalesce(rn.names, [])
 FROM roles r LEFT JOIN rn ON r.role_id = rn.t
 """
+
+KNOWLEDGE_GAPS_SQL = """
+WITH emp AS (SELECT DISTINCT employee_id FROM employee_skills),
+held AS (SELECT s.employee_id, list(DISTINCT s.knowledge_id) AS ks
+         FROM employee_skills s JOIN knowledge k ON s.knowledge_id = k.knowledge_id
+         GROUP BY s.employee_id),
+req AS (SELECT competency_id, list(DISTINCT knowledge_id) AS ks
+        FROM competency_knowledge GROUP BY competency_id),
+pairs AS (
+  SELECT e.employee_id, c.competency_id,
+         list_sort(list_filter(coalesce(req.ks, []),
+                               lambda x: NOT list_contains(coalesce(held.ks, []), x))) AS miss
+  FROM emp e CROSS JOIN competencies c
+  LEFT JOIN held ON held.employee_id = e.employee_id
+  LEFT JOIN req ON req.competency_id = c.competency_id)
+SELECT employee_id, competency_id, len(miss) = 0 AS attainable, miss AS missing_knowledge
+FROM pairs
+"""
+
+COMPETENCY_GAPS_SQL = f"""
+WITH {_GRANTED_CTES},
+gset AS (SELECT employee_id, list(DISTINCT competency_id) AS cs FROM granted
+         GROUP BY employee_id),
+rlist AS (SELECT role_id, list(DISTINCT competency_id) AS cs FROM role_competency
+          GROUP BY role_id),
+pairs AS (
+  SELECT e.employee_id, r.role_id,
+         list_sort(list_filter(coalesce(rlist.cs, []),
+                               lambda x: NOT list_contains(coalesce(gset.cs, []), x))) AS miss
+  FROM emp e CROSS JOIN roles r
+  LEFT JOIN gset ON gset.employee_id = e.employee_id
+  LEFT JOIN rlist ON rlist.role_id = r.role_id)
+SELECT employee_id, role_id, len(miss) = 0 AS eligible, miss AS missing_competencies
+FROM pairs
+"""
+
+EMPLOYEE_MAP_SQL = f"""
+WITH {_OPEN_CTES},
+hk AS (SELECT employee_id, list_sort(list(DISTINCT knowledge_id)) AS ks FROM held
+       GROUP BY employee_id),
+gc AS (SELECT employee_id, list_sort(list(DISTINCT competency_id)) AS cs FROM granted
+       GROUP BY employee_id),
+orl AS (SELECT employee_id, list_sort(list(DISTINCT role_id)) AS rs FROM opened
+        GROUP BY employee_id)
+SELECT e.employee_id, coalesce(hk.ks, []) AS knowledge_ids,
+       coalesce(gc.cs, []) AS competency_ids, coalesce(orl.rs, []) AS role_ids
+FROM emp e LEFT JOIN hk ON hk.employee_id = e.employee_id
+LEFT JOIN gc ON gc.employee_id = e.employee_id
+LEFT JOIN orl ON orl.employee_id = e.employee_id
+"""

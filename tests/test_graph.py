@@ -164,6 +164,9 @@ GRAPH_ORACLES = [
     ("graph_nodes", graph.GRAPH_NODES_SQL),
     ("requirement_edges", graph.REQUIREMENT_EDGES_SQL),
     ("requirement_lists", graph.REQUIREMENT_LISTS_SQL),
+    ("knowledge_gaps", graph.KNOWLEDGE_GAPS_SQL),
+    ("competency_gaps", graph.COMPETENCY_GAPS_SQL),
+    ("employee_map", graph.EMPLOYEE_MAP_SQL),
 ]
 
 
