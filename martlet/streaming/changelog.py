@@ -1,17 +1,22 @@
 """An append-only keyed change log as an exactly-once streaming sink.
 
 Each micro-batch writes the rows it changed into its own ``batch_id=N``
-partition with dynamic partition overwrite, so a batch replayed after a
-failure replaces its own partition instead of adding to it. Nothing already
-written is rewritten, which keeps the cost of a batch proportional to the
-batch, not to the table.
+partition of ``changes/`` with dynamic partition overwrite, so a batch
+replayed after a failure replaces its own partition instead of adding to it.
+Nothing already written is rewritten, which keeps the cost of a batch
+proportional to the batch, not to the table.
 
-The current table is the newest row per key across all batches, found with
-a map-side combined struct max. Rows marked deleted hide their key.
+Every ``compact_every`` batches the current table is also written as a
+snapshot under ``snapshots/batch_id=N``. The current table is the newest
+snapshot plus the changes after it (partition pruning skips older ones),
+reduced to the newest row per key with a map-side combined struct max. Rows
+marked deleted hide their key.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,31 +26,73 @@ DELETED_COL = "_deleted"
 
 
 class KeyedChangeLog:
-    def __init__(self, spark: SparkSession, path: str, keys: list):
+    def __init__(self, spark: SparkSession, path: str, keys: list, compact_every: int = 20):
         self.spark = spark
         self.path = path
         self.keys = keys
+        self.compact_every = compact_every
+        self.changes = os.path.join(path, "changes")
+        self.snapshots = os.path.join(path, "snapshots")
+
+    def _write(self, df: DataFrame, folder: str, batch_id: int) -> None:
+        (df.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+         .write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH_COL)
+         .parquet(folder))
 
     def write_batch(self, changed: DataFrame, batch_id: int) -> None:
         """Record the rows of one micro-batch (idempotent per ``batch_id``)."""
         if DELETED_COL not in changed.columns:
             changed = changed.withColumn(DELETED_COL, F.lit(False))
-        (changed.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_COL)
-         .parquet(self.path))
+        self._write(changed, self.changes, batch_id)
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch_id)
 
-    def current(self, schema) -> DataFrame:
-        """The newest live row per key, with the columns of ``schema``."""
+    def _read(self, folder: str) -> DataFrame | None:
         try:
-            log = self.spark.read.parquet(self.path)
+            return self.spark.read.parquet(folder)
         except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-        payload = [c for c in schema.fieldNames() if c not in self.keys] + [DELETED_COL]
-        newest = log.groupBy(*self.keys).agg(F.max(F.struct(
+            return None
+
+    def _latest_snapshot(self, upto: int | None = None) -> int | None:
+        snaps = self._read(self.snapshots)
+        if snaps is None:
+            return None
+        if upto is not None:
+            snaps = snaps.filter(F.col(BATCH_COL) <= upto)
+        return snaps.agg(F.max(BATCH_COL)).first()[0]
+
+    def _newest(self, upto: int | None = None) -> DataFrame | None:
+        """Newest row per key (deleted markers included) up to a batch."""
+        changes = self._read(self.changes)
+        if changes is None:
+            return None
+        snap_id = self._latest_snapshot(upto)
+        if snap_id is not None:
+            changes = changes.filter(F.col(BATCH_COL) > snap_id)
+        if upto is not None:
+            changes = changes.filter(F.col(BATCH_COL) <= upto)
+        rows = changes
+        if snap_id is not None:
+            snap = (self._read(self.snapshots).filter(F.col(BATCH_COL) == snap_id)
+                    .withColumn(DELETED_COL, F.lit(False)))
+            rows = snap.unionByName(changes)
+        payload = [c for c in rows.columns if c not in self.keys + [BATCH_COL]]
+        newest = rows.groupBy(*self.keys).agg(F.max(F.struct(
             F.col(BATCH_COL).alias("_b"), *[F.col(c) for c in payload])).alias("_row"))
-        return (newest.filter(~F.col(f"_row.{DELETED_COL}"))
-                .select(*[F.col(k) for k in self.keys],
-                        *[F.col(f"_row.{c}").alias(c) for c in payload if c != DELETED_COL])
-                .select(*schema.fieldNames()))
+        return newest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in payload])
+
+    def compact(self, batch_id: int) -> None:
+        """Write the current table as of ``batch_id`` as a snapshot."""
+        newest = self._newest(batch_id)
+        if newest is not None:
+            live = newest.filter(~F.col(DELETED_COL)).drop(DELETED_COL)
+            self._write(live, self.snapshots, batch_id)
+
+    def current(self, schema) -> DataFrame:
+        """The newest live row per key, with the columns of ``schema``."""
+        newest = self._newest()
+        if newest is None:
+            return self.spark.createDataFrame([], schema)
+        return newest.filter(~F.col(DELETED_COL)).select(*schema.fieldNames())

@@ -132,3 +132,27 @@ def test_grade_stream_removes_pair_turned_invalid(spark):
     write(2, "н/я")
     second = stream_jobs.run_grade_mart(spark, folder, out, files_per_batch=1)
     assert second.count() == 0
+
+
+def test_change_log_compaction_and_replay(spark):
+    from martlet.streaming.changelog import KeyedChangeLog
+
+    path = os.path.join(tempfile.mkdtemp(prefix="martlet-log-"), "log")
+    log = KeyedChangeLog(spark, path, ["k"], compact_every=2)
+    schema = "k int, v string, _deleted boolean"
+    batches = [
+        [(1, "a", False), (2, "b", False)],
+        [(2, "b2", False), (3, "c", False)],
+        [(1, None, True)],
+        [(4, "d", False), (1, "a2", False)],
+        [(3, None, True)],
+    ]
+    for i, rows in enumerate(batches):
+        log.write_batch(spark.createDataFrame(rows, schema), i)
+    # Replaying batch 3 (as after a failure) must not change anything.
+    log.write_batch(spark.createDataFrame(batches[3], schema), 3)
+    from pyspark.sql import types as T
+
+    out = log.current(T.StructType([T.StructField("k", T.IntegerType()),
+                                    T.StructField("v", T.StringType())]))
+    assert sorted(map(tuple, out.collect())) == [(1, "a2"), (2, "b2"), (4, "d")]
