@@ -13,14 +13,20 @@ from pyspark.sql import functions as F
 
 from martlet.functions.text import (is_unreadable_number, is_valid_grade,
                                     parse_decimal_comma)
-from martlet.operators.quality import DataQualityError
+from martlet.operators.quality import DataQualityError, fail_if_any
 from martlet.sources.schemas import AVG_COLUMNS, USER_LOGS
 
 GRAIN = ["userid", "courseid", "num_week"]
 
 
-def typed_logs(raw: DataFrame) -> DataFrame:
-    """The logs with the five averages read as numbers (null if unreadable)."""
+def typed_logs(raw: DataFrame, strict: bool = False) -> DataFrame:
+    """The logs with the five averages read as numbers (null if unreadable).
+
+    With ``strict`` the job fails instead when any average is unreadable,
+    like a column retype that rejects the whole table on one bad value.
+    """
+    if strict:
+        fail_if_any(unreadable_averages(raw), "an average cannot be read as a number")
     return raw.withColumns({c: parse_decimal_comma(c) for c in AVG_COLUMNS})
 
 
