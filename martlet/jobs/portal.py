@@ -63,3 +63,7 @@ def top_courses_by_students(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_students_per_course(spark: SparkSession, data_dir: str) -> DataFrame:
     return portal.approx_students_per_course(Tables(spark, data_dir).user_logs)
+
+
+def course_week_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return portal.course_week_retention(Tables(spark, data_dir).user_logs)

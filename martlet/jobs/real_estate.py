@@ -239,3 +239,7 @@ def random_deal_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def real_estate_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_refresh(spark, data_dir, run_folder(spark, "daily_refresh"))
+
+
+def owner_deal_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    return re_.owner_deal_turnover(Tables(spark, data_dir).deals)

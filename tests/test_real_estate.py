@@ -31,6 +31,7 @@ ORACLES = [
     ("property_district_mart_rule", re_.PROPERTY_DISTRICT_MART_RULE_SQL),
     ("property_district_name_rule", re_.PROPERTY_DISTRICT_NAME_RULE_SQL),
     ("district_coverage", re_.DISTRICT_COVERAGE_SQL),
+    ("owner_deal_turnover", re_.OWNER_DEAL_TURNOVER_SQL),
 ]
 
 
