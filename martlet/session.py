@@ -21,6 +21,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Checkpoint files of data the job no longer references are removed by
+    # Spark itself, so the shared folder does not fill up with them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
