@@ -9,8 +9,6 @@ equi-join on the unique index, so no group is ever gathered in one task.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,7 +71,3 @@ def box_statistics(df: DataFrame, group: str, value: str,
                 F.max(F.when(inside, x)).alias("whisker_high"),
                 F.count_if(~inside).alias("outliers")))
     return agg
-
-
-def is_close(a: float, b: float, tol: float = 1e-9) -> bool:
-    return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
