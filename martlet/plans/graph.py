@@ -267,8 +267,8 @@ def employee_map(skills: DataFrame, knowledge: DataFrame, competencies: DataFram
                     F.coalesce("role_ids", empty).alias("role_ids")))
 
 
-def _apply_edits(table: DataFrame, added: DataFrame | None,
-                 removed: DataFrame | None) -> DataFrame:
+def edit_rows(table: DataFrame, added: DataFrame | None = None,
+              removed: DataFrame | None = None) -> DataFrame:
     """Additions first, then removals; a removal deletes every equal row
     (nulls compare equal)."""
     if added is not None:
@@ -295,10 +295,10 @@ def recompute_eligibility(skills: DataFrame, knowledge: DataFrame, competencies:
                           add_skills=None, remove_skills=None) -> DataFrame:
     """Apply edits to requirements and skills, then derive open roles from
     scratch, so links that no longer hold are dropped."""
-    ck = _apply_edits(competency_knowledge, add_competency_knowledge,
+    ck = edit_rows(competency_knowledge, add_competency_knowledge,
                       remove_competency_knowledge)
-    rc = _apply_edits(role_competency, add_role_competency, remove_role_competency)
-    sk = _apply_edits(skills, add_skills, remove_skills)
+    rc = edit_rows(role_competency, add_role_competency, remove_role_competency)
+    sk = edit_rows(skills, add_skills, remove_skills)
     return open_roles(sk, knowledge, competencies, ck, roles, rc)
 
 
