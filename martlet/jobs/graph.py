@@ -92,8 +92,11 @@ def real_estate_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_members(spark: SparkSession, data_dir: str,
                   cls: str = triples.PROPERTY) -> DataFrame:
-    return triples.class_members(_registry_triples(spark, data_dir), cls)
+    t = Tables(spark, data_dir)
+    tables = {n: getattr(t, n) for n in ("owners", "properties", "deals", "price_history")}
+    return triples.registry_class_members(tables, cls)
 
 
 def class_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    return triples.class_graph(_registry_triples(spark, data_dir))
+    t = Tables(spark, data_dir)
+    return triples.registry_class_graph(t.owners, t.properties, t.deals, t.price_history)

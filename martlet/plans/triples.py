@@ -84,6 +84,13 @@ def registry_triples(owners: DataFrame, properties: DataFrame, deals: DataFrame,
     rec_t = _entity_triples(price_history, PRICE_RECORD, "price_history_id", list(zip(
         RECORD_LITERALS, [F.date_format("change_date", "yyyy-MM-dd"), F.col("new_price")])))
 
+    links = registry_links(owners, properties, deals, price_history)
+    return reduce(DataFrame.unionByName, [owner_t, prop_t, deal_t, rec_t, links]).distinct()
+
+
+def registry_links(owners: DataFrame, properties: DataFrame, deals: DataFrame,
+                   price_history: DataFrame) -> DataFrame:
+    """Link triples whose two ends both exist (repeats not yet removed)."""
     owner_ids = owners.select(F.col("owner_id").alias("_oid")).distinct()
     prop_ids = properties.select(F.col("property_id").alias("_pid")).distinct()
 
@@ -107,8 +114,49 @@ def registry_triples(owners: DataFrame, properties: DataFrame, deals: DataFrame,
     rec = price_history.select("price_history_id", "property_id").distinct()
     rec_links = _links(existing(rec, "property_id", prop_ids, "_pid"),
                        PRICE_RECORD, "price_history_id", RECORD_PROPERTY, PROPERTY, "property_id")
-    parts = [owner_t, prop_t, deal_t, rec_t, owns, *deal_links, rec_links]
-    return reduce(DataFrame.unionByName, parts).distinct()
+    return reduce(DataFrame.unionByName, [owns, *deal_links, rec_links])
+
+
+# The table that holds the subjects of each class, with its id column.
+CLASS_SOURCES = {OWNER: ("owners", "owner_id"), PROPERTY: ("properties", "property_id"),
+                 DEAL: ("deals", "transaction_id"),
+                 PRICE_RECORD: ("price_history", "price_history_id")}
+
+# Domain and range class of each link relation.
+LINK_CLASSES = {OWNS: (OWNER, PROPERTY), DEAL_PROPERTY: (DEAL, PROPERTY),
+                SELLER: (DEAL, OWNER), BUYER: (DEAL, OWNER),
+                RECORD_PROPERTY: (PRICE_RECORD, PROPERTY)}
+
+
+def registry_class_members(tables: dict, cls: str) -> DataFrame:
+    """``class_members`` of the registry triples without building them: every
+    subject of a class comes from one table, and each such row gets a type
+    triple, so the members are that table's distinct ids."""
+    if cls not in CLASS_SOURCES:
+        any_table = next(iter(tables.values()))
+        return any_table.sparkSession.createDataFrame([], "subject string")
+    name, id_col = CLASS_SOURCES[cls]
+    return (tables[name].filter(F.col(id_col).isNotNull())
+            .select(subject(cls, id_col).alias("subject")).distinct())
+
+
+def registry_class_graph(owners: DataFrame, properties: DataFrame, deals: DataFrame,
+                         price_history: DataFrame) -> DataFrame:
+    """``class_graph`` of the registry triples from the link triples alone.
+
+    Both ends of every kept link are subjects with a type triple, and each
+    relation always joins the same two classes, so the graph is the set of
+    relations that have at least one link. This skips building the literal
+    triples and the two joins with the type triples.
+    """
+    links = registry_links(owners, properties, deals, price_history)
+    spark = owners.sparkSession
+    classes = spark.createDataFrame(
+        [(p, d, r) for p, (d, r) in LINK_CLASSES.items()],
+        "predicate string, domain_class string, range_class string")
+    used = links.select("predicate").distinct()
+    return (used.join(F.broadcast(classes), "predicate")
+            .select("domain_class", "predicate", "range_class"))
 
 
 def class_members(triples: DataFrame, cls: str) -> DataFrame:

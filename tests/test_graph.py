@@ -187,3 +187,16 @@ def test_triples_match_sql(spark, sf_dir, duck, name, sql):
     from conftest import assert_same_rows, duck_rows
 
     assert_same_rows(spark_rows(getattr(jobs, name)(spark, sf_dir)), duck_rows(duck, sql))
+
+
+def test_registry_shortcuts_equal_the_general_triple_queries(spark, sf_dir):
+    t = jobs._registry_triples(spark, sf_dir)
+    from martlet.sources.tables import Tables
+
+    tb = Tables(spark, sf_dir)
+    tables = {n: getattr(tb, n) for n in ("owners", "properties", "deals", "price_history")}
+    for cls in (triples.OWNER, triples.PROPERTY, triples.DEAL, triples.PRICE_RECORD, "Нет"):
+        assert sorted(spark_rows(triples.class_members(t, cls))) == \
+            sorted(spark_rows(triples.registry_class_members(tables, cls)))
+    assert sorted(spark_rows(triples.class_graph(t))) == sorted(spark_rows(
+        triples.registry_class_graph(tb.owners, tb.properties, tb.deals, tb.price_history)))
