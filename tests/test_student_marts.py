@@ -150,3 +150,12 @@ def test_engagement_summary_matches_sql(spark, sf_dir, duck):
 
     actual = spark_rows(jobs.department_engagement_summary(spark, sf_dir))
     assert_same_rows(actual, duck_rows(duck, student_marts.DEPARTMENT_ENGAGEMENT_SUMMARY_SQL))
+
+
+def test_grade_trend_matches_sql(spark, sf_dir, duck):
+    from conftest import assert_same_rows, duck_rows
+
+    from martlet.plans import student_marts
+
+    actual = spark_rows(jobs.department_grade_trend(spark, sf_dir))
+    assert_same_rows(actual, duck_rows(duck, student_marts.DEPARTMENT_GRADE_TREND_SQL))
