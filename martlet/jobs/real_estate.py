@@ -242,3 +242,8 @@ def real_estate_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def owner_deal_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return re_.owner_deal_turnover(Tables(spark, data_dir).deals)
+
+
+def price_history_vs_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return re_.price_history_vs_deals(t.deals, t.price_history)

@@ -70,3 +70,24 @@ def test_latest_by_breaks_ties_on_payload(spark):
                                "k int, w int, x string")
     got = dict(spark_rows(ranking.latest_by(df, ["k"], [F.col("w")], ["x"])))
     assert got == {1: "b", 2: "q"}
+
+
+@pytest.mark.parametrize("chunk_rows", [2, 3, 1000])
+def test_asof_join_matches_brute_force(spark, chunk_rows):
+    from martlet.operators.asof import asof_latest
+
+    # Key 1 is hot: most rows on both sides; key 3 has no right rows.
+    left_rows = [(i, 1, d) for i, d in enumerate([1, 2, 2, 5, 9, 12, 12, 20])]
+    left_rows += [(100, 2, 4), (101, 2, 1), (102, 3, 7), (103, None, 5), (104, 1, None)]
+    right_rows = [(1, 2, 10, 500), (1, 2, 11, 510), (1, 6, 12, 520), (1, 12, 13, 530),
+                  (2, 3, 20, 900), (2, None, 21, 999), (None, 1, 22, 1)]
+    left = spark.createDataFrame(left_rows, "id int, k int, t int")
+    right = spark.createDataFrame(right_rows, "k int, t int, o int, v int")
+    got = {r.id: (r.t_r, r.v) for r in asof_latest(
+        left, right.withColumnRenamed("t", "t_r"), "k", "t", "t_r", "o", ["t_r", "v"],
+        chunk_rows=chunk_rows).collect()}
+    for i, k, t in left_rows:
+        cands = [(rt, o, v) for rk, rt, o, v in right_rows
+                 if k is not None and rk == k and rt is not None and t is not None and rt <= t]
+        want = max(cands)[::2] if cands else (None, None)
+        assert got[i] == tuple(want), (i, got[i], want)

@@ -32,6 +32,7 @@ ORACLES = [
     ("property_district_name_rule", re_.PROPERTY_DISTRICT_NAME_RULE_SQL),
     ("district_coverage", re_.DISTRICT_COVERAGE_SQL),
     ("owner_deal_turnover", re_.OWNER_DEAL_TURNOVER_SQL),
+    ("price_history_vs_deals", re_.PRICE_HISTORY_VS_DEALS_SQL),
 ]
 
 
