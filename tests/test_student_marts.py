@@ -159,3 +159,16 @@ def test_grade_trend_matches_sql(spark, sf_dir, duck):
 
     actual = spark_rows(jobs.department_grade_trend(spark, sf_dir))
     assert_same_rows(actual, duck_rows(duck, student_marts.DEPARTMENT_GRADE_TREND_SQL))
+
+
+def test_tile_rerun_keeps_totals_of_a_pair_without_grade(spark, departments):
+    store = new_store()
+    jobs.refresh_performance_tile(spark, make_logs(spark, CASE), departments, store, AS_OF)
+    rerun = [r for r in CASE if r[0] != 2] + [(2, 1, 5, "x", 1), (2, 2, 5, "x", 1),
+                                              (2, 3, 6, "x", 2)]
+    out = jobs.refresh_performance_tile(spark, make_logs(spark, rerun), departments, store,
+                                        AS_OF)
+    got = by_student(out, "final_grade", "total_events", "avg_weekly_events",
+                     "consistency_score", "peak_activity_week", "department_name")
+    # Base columns and totals stay; week figures and labels are fresh.
+    assert got[2] == (5, 5, Decimal("1.67"), Decimal("1.00"), 3, "B")
