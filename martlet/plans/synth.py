@@ -73,6 +73,11 @@ def _phone(seed: int, key: str) -> Column:
                            D.randint(seed, "ph3", 0, 99, key), D.randint(seed, "ph4", 0, 99, key))
 
 
+def _steps(count: Column) -> Column:
+    """[1, 2, ..., count], empty when count is 0."""
+    return F.filter(F.sequence(F.lit(1), F.greatest(count, F.lit(1))), lambda i: i <= count)
+
+
 def _ids(spark: SparkSession, n: int, name: str) -> DataFrame:
     return spark.range(1, n + 1).select(F.col("id").alias(name))
 
@@ -134,21 +139,21 @@ def salary_history(employees: DataFrame, seed: int = 42,
     k = "employee_id"
     raises = D.weighted_choice(seed, "raises", [0, 1, 2, 3, 4], [2, 3, 3, 1, 1], k)
     base = employees.select(k, "hire_date", "salary", raises.cast("int").alias("_k"))
-    steps = F.sequence(F.lit(1), F.col("_k"))
-    fracs = F.array_sort(F.transform(steps, lambda i: D.uniform(seed, "frac", k, i)))
+    steps = _steps(F.col("_k"))
     days = F.greatest(F.datediff(F.lit(as_of), F.col("hire_date")), F.lit(0))
     offsets = F.array_sort(F.transform(
         steps, lambda i: F.floor(D.uniform(seed, "day", k, i) * (days + 1)).cast("int")))
-    start = F.least(F.lit(30000).cast("long"), F.col("salary"))
-    # Values: the start, then raises at sorted fractions of the way to the
-    # current salary; the last raise lands exactly on it.
-    values = F.transform(F.sequence(F.lit(0), F.col("_k")), lambda i: F.when(
-        i == 0, F.when(F.col("_k") == 0, F.col("salary")).otherwise(start)).when(
-        i == F.col("_k"), F.col("salary")).otherwise(
-        (start + F.floor((F.col("salary") - start) * F.element_at(fracs, i))).cast("long")))
-    dates = F.transform(F.sequence(F.lit(0), F.col("_k")), lambda i: F.when(
-        i == 0, F.col("hire_date")).otherwise(
-        F.date_add(F.col("hire_date"), F.element_at(offsets, i))))
+    # The hire row and k raises: k sorted draws between 30k and the current
+    # salary, then the current salary itself on the last raise (a single row
+    # with the current salary when there is no raise).
+    top = F.greatest(F.col("salary"), F.lit(30000)).cast("long")
+    draws = F.array_sort(F.transform(
+        steps, lambda i: D.randint(seed, "raise", F.lit(30000).cast("long"), top, k, i)))
+    values = F.when(F.col("_k") == 0, F.array(F.col("salary").cast("long"))).otherwise(
+        F.concat(draws, F.array(F.col("salary").cast("long"))))
+    dates = F.when(F.col("_k") == 0, F.array(F.col("hire_date"))).otherwise(
+        F.concat(F.array(F.col("hire_date")),
+                 F.transform(offsets, lambda d: F.date_add(F.col("hire_date"), d))))
     rows = base.select(k, F.posexplode(F.arrays_zip(dates.alias("d"), values.alias("v"))))
     return rows.select((F.col(k) * 8 + F.col("pos")).alias("history_id"), k,
                        F.col("col.d").alias("change_date"),
@@ -227,7 +232,7 @@ def registry_price_history(properties: DataFrame, seed: int = 42,
     changes = D.weighted_choice(seed, "changes", [0, 1, 2, 3], [3, 4, 2, 1], k).cast("int")
     base = properties.select(k, changes.alias("_k"),
                              D.randint(seed, "p0", 1_000_000, 20_000_000, k).alias("_p0"))
-    steps = F.sequence(F.lit(1), F.col("_k"))
+    steps = _steps(F.col("_k"))
     span = (as_of - start).days
     offsets = F.array_sort(F.transform(
         steps, lambda i: D.randint(seed, "pday", 1, span, k, i).cast("int")))

@@ -42,6 +42,7 @@ def test_salary_history_ends_at_salary(spark):
         rows.sort(key=lambda r: r.history_id)
         values = [r.new_salary for r in rows]
         assert values == sorted(values) and values[-1] == salary[e][0]
+        assert all(30000 <= v for v in values)
         assert rows[0].change_date == salary[e][1]
         assert [r.change_date for r in rows] == sorted(r.change_date for r in rows)
         counts.add(len(rows) - 1)
@@ -62,6 +63,10 @@ def test_registry_generators(spark, sf_dir):
     first = ph.groupBy("property_id").agg(F.min("change_date").alias("d"),
                                           F.count("*").alias("n")).collect()
     assert all(r.d == date(2015, 1, 1) and 1 <= r.n <= 4 for r in first)
+    sizes = [r.n for r in first]
+    # 0-3 changes with weights .3/.4/.2/.1: one to four rows per property.
+    assert {1, 2, 3, 4} == set(sizes)
+    assert 0.25 <= sizes.count(1) / len(sizes) <= 0.35
     deals = jobs.synth_registry_deals(spark, sf_dir)
     assert deals.filter("seller_id = buyer_id").count() == 0
     assert deals.filter("price < 500000 or price > 30000000").count() == 0
