@@ -40,7 +40,6 @@ PATRONYMICS_F = ["Алексеевна", "Ивановна", "Дмитриевн
 STREETS = ["ул. Мира", "ул. Лесная", "ул. Садовая", "пр-т Победы", "ул. Школьная"]
 ISSUERS = ["ОВД района", "Отделение УФМС", "МВД по округу"]
 PROPERTY_TYPES = ["Квартира", "Дом", "Коммерческое"]
-PROPERTY_TYPE_WEIGHTS = [0.6, 0.3, 0.1]
 SETTLEMENT_PREFIXES = ["г. ", "п. ", "д. ", "с. "]
 
 
@@ -73,6 +72,15 @@ def _phone(seed: int, key: str) -> Column:
                            D.randint(seed, "ph3", 0, 99, key), D.randint(seed, "ph4", 0, 99, key))
 
 
+def _cadastral(seed: int, key: str) -> Column:
+    """Cadastral number text: district:block:quarter:lot, as 2, 2, 6 and up
+    to 3 digits."""
+    return F.format_string("%d:%d:%d:%d", D.randint(seed, "cad1", 10, 99, key),
+                           D.randint(seed, "cad2", 10, 99, key),
+                           D.randint(seed, "cad3", 100000, 999999, key),
+                           D.randint(seed, "cad4", 1, 999, key))
+
+
 def _steps(count: Column) -> Column:
     """[1, 2, ..., count], empty when count is 0."""
     return F.filter(F.sequence(F.lit(1), F.greatest(count, F.lit(1))), lambda i: i <= count)
@@ -210,15 +218,12 @@ def registry_properties(spark: SparkSession, owners: DataFrame, n: int, seed: in
         .alias("owner_info"))
     props = _ids(spark, n, k).select(
         k, _address(seed, k).alias("address"),
-        D.weighted_choice(seed, "ptype", PROPERTY_TYPES, PROPERTY_TYPE_WEIGHTS, k)
-        .alias("property_type"),
+        _pick(seed, "ptype", PROPERTY_TYPES, k).alias("property_type"),
         F.round(D.uniform_between(seed, "area", 20.0, 200.0, k), 1).alias("area"),
         D.randint(seed, "rooms", 1, 5, k).alias("rooms"),
         D.randint(seed, "floor", 1, 25, k).alias("floor"),
         D.randint(seed, "built", 1950, 2024, k).alias("build_year"),
-        F.format_string("%02d:%02d:%07d:%d", D.randint(seed, "cad1", 1, 99, k),
-                        D.randint(seed, "cad2", 1, 99, k),
-                        D.randint(seed, "cad3", 1, 9999999, k), F.col(k)).alias("cadastral_number"))
+        _cadastral(seed, k).alias("cadastral_number"))
     return props.join(info, k, "left")
 
 
@@ -329,9 +334,7 @@ def notebook_objects(spark: SparkSession, owners: DataFrame, n: int, seed: int =
         D.randint(seed, "orooms", 1, 10, k).alias("rooms"),
         D.randint(seed, "ofloor", 1, 30, k).alias("floor"),
         D.randint(seed, "obuilt", 1950, 2024, k).alias("build_year"),
-        F.format_string("%02d:%02d:%07d:%d", D.randint(seed, "ocad1", 1, 99, k),
-                        D.randint(seed, "ocad2", 1, 99, k),
-                        D.randint(seed, "ocad3", 1, 9999999, k), F.col(k)).alias("cadastral_number"))
+        _cadastral(seed + 1, k).alias("cadastral_number"))
     return objects.join(picks, k, "left")
 
 
