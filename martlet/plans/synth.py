@@ -334,7 +334,10 @@ def notebook_objects(spark: SparkSession, owners: DataFrame, n: int, seed: int =
         D.randint(seed, "orooms", 1, 10, k).alias("rooms"),
         D.randint(seed, "ofloor", 1, 30, k).alias("floor"),
         D.randint(seed, "obuilt", 1950, 2024, k).alias("build_year"),
-        _cadastral(seed + 1, k).alias("cadastral_number"))
+        F.format_string("%d:%d:%d:%d", D.randint(seed, "ocad1", 10, 99, k),
+                        D.randint(seed, "ocad2", 10, 99, k),
+                        D.randint(seed, "ocad3", 1000000, 9999999, k),
+                        D.randint(seed, "ocad4", 10, 99, k)).alias("cadastral_number"))
     return objects.join(picks, k, "left")
 
 
