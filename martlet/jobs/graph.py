@@ -100,3 +100,7 @@ def class_members(spark: SparkSession, data_dir: str,
 def class_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return triples.registry_class_graph(t.owners, t.properties, t.deals, t.price_history)
+
+
+def competency_coverage_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.competency_coverage_by_role(*_graph_tables(spark, data_dir))

@@ -445,3 +445,32 @@ FROM emp e LEFT JOIN hk ON hk.employee_id = e.employee_id
 LEFT JOIN gc ON gc.employee_id = e.employee_id
 LEFT JOIN orl ON orl.employee_id = e.employee_id
 """
+
+
+def competency_coverage_by_role(skills: DataFrame, knowledge: DataFrame,
+                                competencies: DataFrame, competency_knowledge: DataFrame,
+                                roles: DataFrame, role_competency: DataFrame) -> DataFrame:
+    """Per role and required competency: employees granted it and their
+    share of all employees, to see which competency most often blocks a role.
+    Granted counts are one grouped count; the employee total is a scalar."""
+    granted = granted_competencies(skills, knowledge, competencies, competency_knowledge)
+    holders = granted.groupBy("competency_id").agg(F.count(F.lit(1)).alias("granted_employees"))
+    total = employees(skills).count()
+    req = (role_competency.select("role_id", "competency_id").distinct()
+           .join(roles.select("role_id"), "role_id", "left_semi"))
+    return req.join(holders, "competency_id", "left").select(
+        "role_id", "competency_id",
+        F.coalesce("granted_employees", F.lit(0)).cast("long").alias("granted_employees"),
+        (F.coalesce("granted_employees", F.lit(0)) / F.lit(total) if total
+         else F.lit(None).cast("double")).alias("share"))
+
+
+COMPETENCY_COVERAGE_BY_ROLE_SQL = f"""
+WITH {_GRANTED_CTES},
+h AS (SELECT competency_id, count(*) AS n FROM granted GROUP BY competency_id),
+r AS (SELECT DISTINCT role_id, competency_id FROM role_competency
+      WHERE role_id IN (SELECT role_id FROM roles))
+SELECT r.role_id, r.competency_id, CAST(coalesce(h.n, 0) AS BIGINT) AS granted_employees,
+       coalesce(h.n, 0) / (SELECT count(*) FROM emp) AS share
+FROM r LEFT JOIN h ON r.competency_id = h.competency_id
+"""

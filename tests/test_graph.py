@@ -167,6 +167,7 @@ GRAPH_ORACLES = [
     ("knowledge_gaps", graph.KNOWLEDGE_GAPS_SQL),
     ("competency_gaps", graph.COMPETENCY_GAPS_SQL),
     ("employee_map", graph.EMPLOYEE_MAP_SQL),
+    ("competency_coverage_by_role", graph.COMPETENCY_COVERAGE_BY_ROLE_SQL),
 ]
 
 
