@@ -48,3 +48,7 @@ def logs_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logs_grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.grain_violations(Tables(spark, data_dir).user_logs)
+
+
+def late_log_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.late_log_arrivals(Tables(spark, data_dir).user_logs)

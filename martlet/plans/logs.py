@@ -147,3 +147,39 @@ def _avg_sql(column: str) -> str:
 USER_LOGS_INGEST_SQL = "SELECT " + ", ".join(
     _avg_sql(f.name) if f.name in AVG_COLUMNS else f.name for f in USER_LOGS.fields
 ) + " FROM user_logs"
+
+
+# The logs count weeks of the year 2025 by ISO week: week 1 runs from Monday
+# 2024-12-30 to Sunday 2025-01-05, so week w ends 2024-12-29 plus 7*w days.
+LOG_YEAR_WEEK_ZERO_END = "2024-12-29"
+LATE_AFTER_DAYS = 14
+
+
+def late_log_arrivals(logs: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per week: rows, rows delivered more than ``late_after_days`` after the
+    week ended, the longest delay in days, and the courses with late rows, to
+    judge how late marts of a week can be rebuilt."""
+    week_end = F.date_add(F.lit(LOG_YEAR_WEEK_ZERO_END).cast("date"), F.col("num_week") * 7)
+    delay = F.datediff(F.to_date("loaded_at"), week_end)
+    late = delay > late_after_days
+    return (logs.filter(F.col("num_week").isNotNull())
+            .groupBy("num_week").agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.count_if(late).alias("late_rows"),
+                F.max(delay).alias("max_delay_days"),
+                F.count_distinct(F.when(late, F.col("courseid"))).alias("late_courses")))
+
+
+LATE_LOG_ARRIVALS_SQL = f"""
+WITH r AS (
+  SELECT num_week, courseid,
+         date_diff('day', DATE '{LOG_YEAR_WEEK_ZERO_END}' + CAST(num_week * 7 AS INTEGER),
+                   CAST(loaded_at AS DATE)) AS delay
+  FROM user_logs WHERE num_week IS NOT NULL)
+SELECT num_week, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE delay > {LATE_AFTER_DAYS}) AS BIGINT) AS late_rows,
+       max(delay) AS max_delay_days,
+       CAST(count(DISTINCT courseid) FILTER (WHERE delay > {LATE_AFTER_DAYS}) AS BIGINT)
+         AS late_courses
+FROM r GROUP BY num_week
+"""

@@ -23,6 +23,7 @@ from martlet.sources.tables import table_path
     ("logs_quality_report", logs.QUALITY_REPORT_SQL),
     ("logs_grain_check", logs.GRAIN_CHECK_SQL),
     ("user_logs_ingest", logs.USER_LOGS_INGEST_SQL),
+    ("late_log_arrivals", logs.LATE_LOG_ARRIVALS_SQL),
 ])
 def test_log_checks_match_sql(spark, sf_dir, duck, name, sql):
     actual = spark_rows(getattr(log_jobs, name)(spark, sf_dir))
