@@ -474,3 +474,12 @@ SELECT r.role_id, r.competency_id, CAST(coalesce(h.n, 0) AS BIGINT) AS granted_e
        coalesce(h.n, 0) / (SELECT count(*) FROM emp) AS share
 FROM r LEFT JOIN h ON r.competency_id = h.competency_id
 """
+
+ELIGIBILITY_AUDIT_SQL = f"""
+WITH {_OPEN_CTES}
+SELECT o.employee_id, o.role_id, x.competency_id AS missing_competency_id
+FROM opened o JOIN (SELECT DISTINCT role_id, competency_id FROM role_competency) x
+  ON o.role_id = x.role_id
+WHERE NOT EXISTS (SELECT 1 FROM granted g WHERE g.employee_id = o.employee_id
+                  AND g.competency_id = x.competency_id)
+"""

@@ -168,6 +168,7 @@ GRAPH_ORACLES = [
     ("competency_gaps", graph.COMPETENCY_GAPS_SQL),
     ("employee_map", graph.EMPLOYEE_MAP_SQL),
     ("competency_coverage_by_role", graph.COMPETENCY_COVERAGE_BY_ROLE_SQL),
+    ("eligibility_audit", graph.ELIGIBILITY_AUDIT_SQL),
 ]
 
 

@@ -33,6 +33,7 @@ ORACLES = [
     ("district_coverage", re_.DISTRICT_COVERAGE_SQL),
     ("owner_deal_turnover", re_.OWNER_DEAL_TURNOVER_SQL),
     ("price_history_vs_deals", re_.PRICE_HISTORY_VS_DEALS_SQL),
+    ("real_estate_load", re_.REAL_ESTATE_LOAD_SQL),
 ]
 
 
