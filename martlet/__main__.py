@@ -33,6 +33,7 @@ def available_jobs() -> dict:
 
 
 def main(argv=None) -> None:
+    """Parse the command line and run or list jobs."""
     parser = argparse.ArgumentParser(prog="martlet", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_dir", nargs="?")

@@ -18,6 +18,7 @@ def _cols(keys) -> list:
 
 
 def hash64(seed: int, field: str, *keys) -> Column:
+    """A signed 64-bit hash of the seed, the field name and the keys."""
     return F.xxhash64(F.lit(seed), F.lit(field), *_cols(keys))
 
 
@@ -36,6 +37,7 @@ def randint(seed: int, field: str, lo, hi, *keys) -> Column:
 
 
 def uniform_between(seed: int, field: str, lo: float, hi: float, *keys) -> Column:
+    """A double in [lo, hi)."""
     return F.lit(lo) + uniform(seed, field, *keys) * F.lit(hi - lo)
 
 

@@ -70,6 +70,7 @@ def requirement_edges(competency_knowledge: DataFrame, role_competency: DataFram
 
 
 def employees(skills: DataFrame) -> DataFrame:
+    """Distinct employee ids listed in the skills table."""
     return skills.select("employee_id").distinct()
 
 

@@ -43,6 +43,7 @@ OWNS, DEAL_PROPERTY, SELLER, BUYER, RECORD_PROPERTY = (
 
 
 def subject(cls: str, id_col) -> Column:
+    """Subject name of an entity: the class prefix and the id."""
     c = F.col(id_col) if isinstance(id_col, str) else id_col
     return F.concat(F.lit(SUBJECT_PREFIX[cls]), c.cast("string"))
 

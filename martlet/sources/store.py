@@ -17,6 +17,8 @@ from martlet.session import shared_dir
 
 
 class TableStore:
+    """A Parquet (or other format) table stored at one path."""
+
     def __init__(self, spark: SparkSession, path: str, schema=None,
                  fmt: str = "parquet"):
         self.spark = spark

@@ -16,6 +16,7 @@ from martlet.sources import schemas
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a table under a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 

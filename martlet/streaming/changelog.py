@@ -26,6 +26,8 @@ DELETED_COL = "_deleted"
 
 
 class KeyedChangeLog:
+    """Change log of a keyed table under one folder: ``changes/`` and ``snapshots/``."""
+
     def __init__(self, spark: SparkSession, path: str, keys: list, compact_every: int = 20):
         self.spark = spark
         self.path = path

@@ -102,6 +102,7 @@ def start_latest_log_rows(logs: DataFrame, out_dir: str,
 
 
 def latest_log_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current table of the latest-row stream: one row per student, course and week."""
     table, _ = _folders(out_dir)
     return KeyedChangeLog(spark, table, LATEST_KEYS).current(schemas.USER_LOGS)
 
@@ -131,6 +132,7 @@ def start_grade_mart(logs: DataFrame, out_dir: str, available_now: bool = True,
 
 
 def grade_mart(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current grade mart kept by the grade stream."""
     table, _ = _folders(out_dir)
     return KeyedChangeLog(spark, table, GRADE_KEYS).current(GRADE_MART_STREAM)
 
