@@ -1,0 +1 @@
+"""Column expressions: text repair, labels, address rules and repeatable draws."""

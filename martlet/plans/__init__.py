@@ -1,0 +1 @@
+"""The jobs as functions from DataFrames to DataFrames, with SQL statements of their results."""

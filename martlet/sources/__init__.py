@@ -1,0 +1 @@
+"""Schemas, table loading, files, JDBC and stored tables."""
