@@ -91,3 +91,17 @@ def test_asof_join_matches_brute_force(spark, chunk_rows):
                  if k is not None and rk == k and rt is not None and t is not None and rt <= t]
         want = max(cands)[::2] if cands else (None, None)
         assert got[i] == tuple(want), (i, got[i], want)
+
+
+def test_ranks_with_a_value_held_by_a_third_of_rows(spark):
+    rows = [(i, 0 if i % 3 == 0 else i % 17) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id int, v int")
+    order = [F.col("v").asc_nulls_last(), F.col("id")]
+    tiles = ranking.ntile_over_all(df, order, 4, "t")
+    expected = df.withColumn("t", F.ntile(4).over(Window.orderBy(*order)))
+    assert sorted(spark_rows(tiles)) == sorted(spark_rows(expected))
+    # The hot value's rows are spread over several range partitions.
+    spread = (df.repartitionByRange(8, *order)
+              .filter(F.col("v") == 0)
+              .select(F.spark_partition_id().alias("p")).distinct().count())
+    assert spread > 1
