@@ -2,18 +2,24 @@
 
 Replacing a Parquet table that the new contents were computed from is not
 allowed by Spark. When the new contents read the table (a merge), ``replace``
-checkpoints them to the shared checkpoint folder first, which cuts the
-lineage to the old files, then overwrites the table from the checkpoint.
-Other replacements write straight from the plan. Either way the written
-table is read back, so later steps start from stored files.
+first writes them as a table in the shared folder, which cuts the lineage to
+the old files and keeps a complete copy until the table is replaced, then
+overwrites the table from that copy. Other replacements write straight from
+the plan. Either way the written table is read back, so later steps start
+from stored files.
 """
 
 from __future__ import annotations
 
+import logging
+import os
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from martlet.session import shared_dir
+from martlet.session import run_folder
+
+log = logging.getLogger(__name__)
 
 
 class TableStore:
@@ -56,8 +62,14 @@ class TableStore:
         """
         staged = df
         if reads_self:
-            shared_dir(self.spark)
-            staged = df.checkpoint(eager=True)
+            # The new contents are written as a table in the shared folder
+            # first; that cuts the lineage to the old files, and if the run
+            # dies while the old table is being replaced, the complete new
+            # contents are still there to copy back.
+            staging = run_folder(self.spark, "staged-" + os.path.basename(self.path.rstrip("/")))
+            df.write.format(self.fmt).mode("overwrite").save(staging)
+            log.info("new contents of %s staged at %s", self.path, staging)
+            staged = self.spark.read.format(self.fmt).load(staging)
         writer = staged.write.format(self.fmt).mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
