@@ -172,3 +172,17 @@ def test_tile_rerun_keeps_totals_of_a_pair_without_grade(spark, departments):
                      "consistency_score", "peak_activity_week", "department_name")
     # Base columns and totals stay; week figures and labels are fresh.
     assert got[2] == (5, 5, Decimal("1.67"), Decimal("1.00"), 3, "B")
+
+
+def test_merge_stages_new_contents_in_the_shared_folder(spark):
+    import glob
+
+    from martlet.session import shared_dir
+
+    store = new_store()
+    jobs.refresh_grade_mart(spark, make_logs(spark, CASE), store, AS_OF)
+    root = shared_dir(spark).replace("file:", "")
+    staged = glob.glob(os.path.join(root, "martlet-runs", "staged-mart-*"))
+    assert staged, "the merged grade mart is staged before the store is replaced"
+    newest = max(staged, key=os.path.getmtime)
+    assert spark.read.parquet(newest).count() == spark.read.parquet(store).count()
