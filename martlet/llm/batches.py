@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlet.session import run_folder
 from martlet.sources.tables import table_path
@@ -31,8 +32,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str,
-           limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that ``column`` holds about ``limit`` bytes in each.
+           limit: int = SLICE_BYTES, rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that ``column`` holds about ``limit`` bytes in each, in ``rows`` rows at most.
 
     Work arrays are several times as large as the text, so this bounds a
     task's memory; a single longer text still comes whole.
@@ -44,7 +45,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
         first = 0
         while first < batch.num_rows:
             last = int(np.searchsorted(ends[1:], ends[first] + limit, side="right"))
-            last = min(max(last, first + 1), batch.num_rows)
+            last = min(max(last, first + 1), first + rows, batch.num_rows)
             yield batch.slice(first, last - first)
             first = last
 
@@ -63,3 +64,8 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if data is None or ends[-1] == ends[0]:
         return np.empty(0, np.uint8), ends - ends[0]
     return np.frombuffer(data, np.uint8)[ends[0]:ends[-1]], ends - ends[0]
+
+
+def held_out(fold: int, folds: int, key: str = "doc_id") -> F.Column:
+    """Whether a row is in the fold that models must not learn from."""
+    return F.crc32(F.col(key).cast("string")) % folds == fold

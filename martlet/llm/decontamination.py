@@ -26,28 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.llm.batches import slices, stored, table
-from martlet.llm.words import ALPHANUMERIC, hash_words, shingles
+from martlet.llm.words import ALPHANUMERIC, HashIndex, hash_words, shingles
 
 WINDOW = 13
 SHINGLE = 3
 BLOCK_BYTES = 4_000_000
-FILTER_BITS = 22
-
-
-class Tokens:
-    """Shingles of one length to look for, with a bit table in front of the search."""
-
-    def __init__(self, values: np.ndarray):
-        self.values = np.unique(values)
-        self.table = np.zeros(1 << FILTER_BITS, bool)
-        self.table[self.values >> np.uint64(64 - FILTER_BITS)] = True
-
-    def places(self, found: np.ndarray) -> np.ndarray:
-        """Places in ``found`` that hold one of the shingles."""
-        maybe = np.flatnonzero(self.table[found >> np.uint64(64 - FILTER_BITS)])
-        at = np.searchsorted(self.values, found[maybe])
-        at[at == len(self.values)] = 0
-        return maybe[self.values[at] == found[maybe]]
 
 
 class Windows:
@@ -67,14 +50,14 @@ class Windows:
         self.token = np.zeros(len(self.item), np.uint64)
         self.offset = np.zeros(len(self.item), np.int64)
 
-    def tokens(self) -> dict[int, Tokens]:
+    def tokens(self) -> dict[int, HashIndex]:
         """All shingles of the windows by their length."""
         found = {}
         for size, values in self.sizes.items():
             own = np.flatnonzero(self.size == size)
             places = [self.start[own] + k for k in range(int(self.length[own].max()) - size + 1)]
             inside = [p[k <= self.length[own] - size] for k, p in enumerate(places)]
-            found[size] = Tokens(values[np.concatenate(inside)])
+            found[size] = HashIndex(values[np.concatenate(inside)])
         return found
 
     def choose(self, counts: dict[int, int]) -> None:
@@ -94,13 +77,13 @@ class Windows:
             setattr(self, name, getattr(self, name)[order])
 
     def occurrences(self, hashes: np.ndarray, first: np.ndarray,
-                    prefixes: dict[int, Tokens]) -> tuple[np.ndarray, np.ndarray]:
+                    prefixes: dict[int, HashIndex]) -> tuple[np.ndarray, np.ndarray]:
         """Starts in ``hashes`` and windows of all occurrences within one row."""
         starts, windows = [], []
         for size, tokens in prefixes.items():
             low, high = np.searchsorted(self.size, [size, size + 1])
             found = shingles(hashes, size)
-            places = tokens.places(found)
+            places, _ = tokens.find(found)
             left = np.searchsorted(self.token[low:high], found[places], "left") + low
             right = np.searchsorted(self.token[low:high], found[places], "right") + low
             many = right - left
@@ -119,7 +102,7 @@ class Windows:
         return np.concatenate(starts), np.concatenate(windows)
 
 
-def count_shingles(docs: DataFrame, text: str, wanted: dict[int, Tokens]) -> dict[int, int]:
+def count_shingles(docs: DataFrame, text: str, wanted: dict[int, HashIndex]) -> dict[int, int]:
     """How often each wanted shingle occurs in all documents."""
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
@@ -128,7 +111,7 @@ def count_shingles(docs: DataFrame, text: str, wanted: dict[int, Tokens]) -> dic
             hashes, _ = hash_words(batch.column(0), ALPHANUMERIC)
             for size, tokens in shared.value.items():
                 found = shingles(hashes, size)
-                values, counts = np.unique(found[tokens.places(found)], return_counts=True)
+                values, counts = np.unique(found[tokens.find(found)[0]], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(values.view(np.int64)), pa.array(counts)], names=["shingle", "n"])
 
@@ -173,7 +156,7 @@ def _match(docs: DataFrame, text: str, block) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, windows = block.value
-        prefixes = {size: Tokens(windows.token[windows.size == size]) for size in windows.sizes}
+        prefixes = {size: HashIndex(windows.token[windows.size == size]) for size in windows.sizes}
         for batch in slices(batches, text):
             hashes, first = hash_words(batch.column(at), ALPHANUMERIC)
             hits, items = batch.column(batch.num_columns - 2), batch.column(batch.num_columns - 1)

@@ -87,6 +87,26 @@ def hash_words(column: pa.Array, kind: np.ndarray = BETWEEN_BLANKS) -> Words:
     return Words(hashes, np.searchsorted(starts, ends))
 
 
+class HashIndex:
+    """A sorted set of hashes, with a bit table in front of the binary search."""
+
+    def __init__(self, values: np.ndarray, bits: int = 22):
+        self.values = np.unique(values)
+        self.shift = np.uint64(64 - bits)
+        self.table = np.zeros(1 << bits, bool)
+        self.table[self.values >> self.shift] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``hashes`` that hold a member, and which member each is."""
+        places = np.flatnonzero(self.table[hashes >> self.shift])
+        if not len(places):
+            return places, places
+        member = np.searchsorted(self.values, hashes[places])
+        member[member == len(self.values)] = 0
+        same = self.values[member] == hashes[places]
+        return places[same], member[same]
+
+
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of ``size`` consecutive words from each place on, across row ends."""
     count = len(hashes) - size + 1
