@@ -17,6 +17,7 @@ import os
 import re
 from collections.abc import Iterator
 from math import inf
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -86,7 +87,7 @@ class PieceCounter(dict):
         return sum(map(self.__getitem__, words(text))) if text else 0
 
 
-_counters: dict[int, PieceCounter] = {}
+_counters: dict[str, PieceCounter] = {}
 
 
 def count_tokens(docs: DataFrame, vocabulary: dict[str, float], text: str = "text") -> DataFrame:
@@ -95,15 +96,16 @@ def count_tokens(docs: DataFrame, vocabulary: dict[str, float], text: str = "tex
     Null and empty texts have no tokens. Repeated rows stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    own = uuid4().hex
     kept = [c for c in docs.columns if c not in (text, "n_tokens")]
     source = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`").alias("_text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Counted words last as long as the Python worker, over all its tasks.
-        if shared.id not in _counters:
+        if own not in _counters:
             _counters.clear()
-            _counters[shared.id] = PieceCounter(shared.value)
-        counter = _counters[shared.id]
+            _counters[own] = PieceCounter(shared.value)
+        counter = _counters[own]
         for batch in slices(batches, "_text"):
             counts = [counter.count(t) for t in batch.column(len(kept)).to_pylist()]
             yield pa.RecordBatch.from_arrays(
