@@ -49,42 +49,61 @@ def connected(links: DataFrame) -> DataFrame:
 def in_blocks(members: DataFrame, group: str, size: int = BLOCK) -> DataFrame:
     """Deal each group's members to ``part``s so that any two of them meet in one.
 
-    A group of up to ``size`` members is one part. A larger one is cut into
-    blocks of about that size and has a part for each two of its blocks.
+    A group is cut into blocks of about ``size`` members, and has a part for
+    each block and for each two of its blocks. Members carry their ``block``.
+    Groups of one member are left out.
     """
     counts = members.groupBy(group).agg(F.count("*").alias("_n")).where("_n > 1")
     blocks = F.ceil(F.col("_n") / size).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    pairs = F.when(blocks == 1, F.array(F.lit("0"))).otherwise(F.transform(
-        F.array_remove(F.sequence(F.lit(0), blocks - 1), own),
-        lambda other: F.concat_ws("-", F.least(own, other), F.greatest(own, other))))
-    return members.join(counts, group).withColumn("part", F.explode(pairs)).drop("_n")
+    parts = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.xxhash64(
+        group, F.least("block", other), F.greatest("block", other)))
+    return (members.join(counts, group).withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+            .withColumn("part", F.explode(parts)).drop("_n"))
 
 
-def links_within(parts: DataFrame, group: str, value: str,
-                 alike: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
-    """Links ``a``, ``b`` that join all alike members of each part of a group.
+def _each_part(parts: DataFrame, columns: list[str]) -> DataFrame:
+    return parts.select("part", "node", *columns).repartition("part").sortWithinPartitions("part", "node")
+
+
+def links_within(parts: DataFrame, value: str, alike: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
+    """Links ``a``, ``b`` that join all alike members of each part.
 
     ``alike`` gets the binary ``value`` of some members and returns which of
     them are alike as a square matrix. Only as many links are returned as are
     needed to connect the members that it connects.
     """
     kind = parts.schema["node"].dataType.simpleString()
-    rows = (parts.select(F.xxhash64(group, "part").alias("part"), "node", value)
-            .repartition("part").sortWithinPartitions("part", "node"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in whole_groups(batches):
-            nodes = part.column(1).to_pylist()
+            first = connect(alike(part.column(2).to_pylist()))
+            linked = np.flatnonzero(first != np.arange(len(first)))
+            if len(linked):
+                nodes = part.column(1)
+                yield pa.RecordBatch.from_arrays(
+                    [nodes.take(pa.array(linked)), nodes.take(pa.array(first[linked]))], names=["a", "b"])
+
+    return _each_part(parts, [value]).mapInArrow(run, f"a {kind}, b {kind}")
+
+
+def count_within(parts: DataFrame, value: str, weight: str,
+                 alike: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
+    """``node`` and ``n``, the summed weight of the other members alike to it."""
+    kind = parts.schema["node"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in whole_groups(batches):
             near = alike(part.column(2).to_pylist())
-            first = connect(near)
-            joined = [(nodes[i], nodes[f]) for i, f in enumerate(first.tolist()) if f != i]
-            if joined:
-                a, b = zip(*joined)
-                yield pa.RecordBatch.from_arrays([pa.array(a, part.schema.field(1).type),
-                                                  pa.array(b, part.schema.field(1).type)], names=["a", "b"])
-
-    return rows.mapInArrow(run, f"a {kind}, b {kind}")
+            block = part.column(4).to_numpy(zero_copy_only=False)
+            if (block == block[0]).all():
+                np.fill_diagonal(near, False)
+            else:  # each block is compared with itself in a part of its own
+                near &= block[:, None] != block
+            yield pa.RecordBatch.from_arrays(
+                [part.column(1), pa.array(near @ part.column(3).to_numpy(zero_copy_only=False))], names=["node", "n"])
+
+    return (_each_part(parts, [value, weight, "block"]).mapInArrow(run, f"node {kind}, n bigint")
+            .groupBy("node").agg(F.sum("n").alias("n")))
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

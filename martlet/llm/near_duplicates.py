@@ -141,7 +141,7 @@ def group_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", size:
     keys = sets.select("node", F.explode(chunk_keys()).alias("key"))
     shared = stored(in_blocks(keys, "key"), "shared-keys")
     families = connected(links_within(
-        shared.join(sets.select("node", signature.alias("signature")), "node"), "key", "signature",
+        shared.join(sets.select("node", signature.alias("signature")), "node"), "signature",
         near_signatures))
 
     members = families.select(F.col("node").alias("doc"), F.col("component").alias("family"))
@@ -156,7 +156,7 @@ def group_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", size:
     full = stored(docs.select(F.col(f"`{key}`").alias("doc"), F.col(f"`{text}`").alias("text"))
                   .join(members, "doc").select("doc", "family", "text")
                   .mapInArrow(run, f"node {kind}, family {kind}, shingles binary"), "family-sets")
-    groups = connected(links_within(in_blocks(full, "family"), "family", "shingles",
+    groups = connected(links_within(in_blocks(full, "family"), "shingles",
                                     lambda values: similar_sets(values, percent)))
 
     named = sets.select("set1", "set2", "node").join(groups, "node", "left").select(
