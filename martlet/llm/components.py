@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from martlet.llm.batches import stored
 
 BLOCK = 512
+PACK = 64
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def links_within(parts: DataFrame, value: str, alike: Callable[[list[bytes]], np
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in whole_groups(batches):
-            first = connect(alike(part.column(2).to_pylist()))
+            first = connect(alike(part.column(2).to_pylist()) & same_part(part))
             linked = np.flatnonzero(first != np.arange(len(first)))
             if len(linked):
                 nodes = part.column(1)
@@ -93,12 +94,12 @@ def count_within(parts: DataFrame, value: str, weight: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in whole_groups(batches):
-            near = alike(part.column(2).to_pylist())
-            block = part.column(4).to_numpy(zero_copy_only=False)
-            if (block == block[0]).all():
-                np.fill_diagonal(near, False)
-            else:  # each block is compared with itself in a part of its own
-                near &= block[:, None] != block
+            near = alike(part.column(2).to_pylist()) & same_part(part)
+            np.fill_diagonal(near, False)
+            # A part of two blocks compares one with the other; each has a part of its own.
+            number, block = (part.column(k).to_numpy(zero_copy_only=False) for k in (0, 4))
+            mixed = np.isin(number, number[1:][(block[1:] != block[:-1]) & (number[1:] == number[:-1])])
+            near &= ~mixed[:, None] | (block[:, None] != block)
             yield pa.RecordBatch.from_arrays(
                 [part.column(1), pa.array(near @ part.column(3).to_numpy(zero_copy_only=False))], names=["node", "n"])
 
@@ -106,23 +107,37 @@ def count_within(parts: DataFrame, value: str, weight: str,
             .groupBy("node").agg(F.sum("n").alias("n")))
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows with the same first column, which come together, as one batch each."""
+def whole_groups(batches: Iterator[pa.RecordBatch], least: int = PACK) -> Iterator[pa.RecordBatch]:
+    """Rows with the same first column, which come together, in one batch.
+
+    Small groups share a batch until it has ``least`` rows, as a comparison of
+    a few dozen rows costs no more than one of two.
+    """
     held: list[pa.RecordBatch] = []
+    rows, last = 0, None
     for batch in batches:
+        if not batch.num_rows:
+            continue
         keys = batch.column(0).to_numpy(zero_copy_only=False)
-        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
-        for start, stop in zip(cuts[:-1], cuts[1:]):
-            if start == stop:
-                continue
-            if held and held[0].column(0)[0].as_py() != keys[start]:
-                yield pa.concat_batches(held)
-                held = []
-            held.append(batch.slice(start, stop - start))
+        starts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        if held and keys[0] != last:
+            starts = np.append(0, starts)
+        taken, last = 0, keys[-1]
+        for start in starts.tolist():
+            if rows + start - taken >= least:
+                yield pa.concat_batches([*held, batch.slice(taken, start - taken)])
+                held, rows, taken = [], 0, start
+        held.append(batch.slice(taken))
+        rows += batch.num_rows - taken
     if held:
         yield pa.concat_batches(held)
 
 
+def same_part(part: pa.RecordBatch) -> np.ndarray:
+    number = part.column(0).to_numpy(zero_copy_only=False)
+    return number[:, None] == number
+
+
 def connect(near: np.ndarray) -> np.ndarray:
     """For each row of a symmetric matrix, the first row it is connected to."""
     size = len(near)

@@ -108,7 +108,7 @@ def count_shingles(docs: DataFrame, text: str, wanted: dict[int, HashIndex]) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
-            hashes, _ = hash_words(batch.column(0), ALPHANUMERIC)
+            hashes = hash_words(batch.column(0), ALPHANUMERIC).hashes
             for size, tokens in shared.value.items():
                 found = shingles(hashes, size)
                 values, counts = np.unique(found[tokens.find(found)[0]], return_counts=True)
@@ -158,7 +158,7 @@ def _match(docs: DataFrame, text: str, block) -> DataFrame:
         ids, windows = block.value
         prefixes = {size: HashIndex(windows.token[windows.size == size]) for size in windows.sizes}
         for batch in slices(batches, text):
-            hashes, first = hash_words(batch.column(at), ALPHANUMERIC)
+            hashes, first, *_ = hash_words(batch.column(at), ALPHANUMERIC)
             hits, items = batch.column(batch.num_columns - 2), batch.column(batch.num_columns - 1)
             if prefixes and len(hashes):
                 start, window = windows.occurrences(hashes, first, prefixes)

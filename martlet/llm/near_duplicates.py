@@ -39,6 +39,7 @@ CHUNK_NAMES = [f"chunk{i}" for i in range(CHUNKS)]
 FACTORS = mix(np.arange(1001, 1001 + CHUNKS * PLACES, dtype=np.uint64)) | np.uint64(1)
 OFFSETS = mix(np.arange(2001, 2001 + CHUNKS * PLACES, dtype=np.uint64))
 MATRIX_CELLS = 1 << 24
+MEMBER_BITS = 27
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -123,6 +124,36 @@ def similar_sets(values: list[bytes], percent: int) -> np.ndarray:
     return 100 * common >= percent * union
 
 
+def family_sets(docs: DataFrame, text: str, key: str, size: int, families: DataFrame) -> DataFrame:
+    """``node``, ``family`` and the whole shingle set of every member of a family.
+
+    Texts are many and members few, so a bit table of the members' hashed keys
+    is sent to the texts first, and only what passes is joined. The table has
+    a fixed size; more members than it can tell apart let more texts through
+    to the join, which then drops them.
+    """
+    bit = F.shiftrightunsigned(F.xxhash64("node"), 64 - MEMBER_BITS)
+    cells = (families.groupBy(F.shiftright(bit, 6).alias("cell"))
+             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))).alias("bits")).toArrow())
+    table_bits = np.zeros(1 << MEMBER_BITS - 6, np.int64)
+    table_bits[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(table_bits)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = batch.column(2).to_numpy()
+            passed = shared.value[bits >> 6] >> (bits & 63) & 1
+            for found in slices([batch.filter(pa.array(passed == 1))], "text"):
+                sets = [s.tobytes() for s in shingle_sets(hash_words(found.column(1)), size)]
+                yield pa.RecordBatch.from_arrays([found.column(0), pa.array(sets, pa.binary())],
+                                                 names=["node", "shingles"])
+
+    source = docs.select(F.col(f"`{key}`").alias("node"), F.col(f"`{text}`").alias("text"))
+    kind = source.schema["node"].dataType.simpleString()
+    return (source.withColumn("bit", bit).mapInArrow(run, f"node {kind}, shingles binary")
+            .join(families.select("node", F.col("component").alias("family")), "node"))
+
+
 def group_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int = 4,
                 percent: int = 80) -> DataFrame:
     """``doc``, ``n_shingles`` and ``component`` of every document.
@@ -144,18 +175,7 @@ def group_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", size:
         shared.join(sets.select("node", signature.alias("signature")), "node"), "signature",
         near_signatures))
 
-    members = families.select(F.col("node").alias("doc"), F.col("component").alias("family"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            found = [s.tobytes() for s in shingle_sets(hash_words(batch.column(2)), size)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.binary())],
-                                             names=["node", "family", "shingles"])
-
-    kind = members.schema["doc"].dataType.simpleString()
-    full = stored(docs.select(F.col(f"`{key}`").alias("doc"), F.col(f"`{text}`").alias("text"))
-                  .join(members, "doc").select("doc", "family", "text")
-                  .mapInArrow(run, f"node {kind}, family {kind}, shingles binary"), "family-sets")
+    full = stored(family_sets(docs, text, key, size, stored(families, "families")), "family-sets")
     groups = connected(links_within(in_blocks(full, "family"), "shingles",
                                     lambda values: similar_sets(values, percent)))
 

@@ -79,8 +79,13 @@ def unit_vectors(column: pa.Array) -> list[np.ndarray]:
 
 
 def close_vectors(values: list[bytes], least_cosine: float) -> np.ndarray:
-    vectors = np.frombuffer(b"".join(values), np.float64).reshape(len(values), -1)
-    return vectors @ vectors.T >= least_cosine
+    sizes = np.array([len(v) for v in values])
+    close = np.zeros((len(values), len(values)), bool)
+    for size in np.unique(sizes):
+        own = np.flatnonzero(sizes == size)
+        vectors = np.frombuffer(b"".join(values[i] for i in own), np.float64).reshape(len(own), -1)
+        close[np.ix_(own, own)] = vectors @ vectors.T >= least_cosine
+    return close
 
 
 def group_vectors(rows: DataFrame, vector: str = "embedding", label: str = "label", key: str = "vec_id",

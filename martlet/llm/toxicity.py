@@ -119,7 +119,7 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            hashes, first = hash_words(batch.column(0), ALPHANUMERIC)
+            hashes, first, *_ = hash_words(batch.column(0), ALPHANUMERIC)
             sets = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(first[:-1], first[1:])]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(sets, pa.list_(pa.int64())), batch.column(1)], names=["words", "toxic"])

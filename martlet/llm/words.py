@@ -55,21 +55,36 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Words(NamedTuple):
-    """Hashes of the words of all rows in order; row i has ``first[i]:first[i + 1]``."""
+    """The words of all rows in order; row i has ``first[i]:first[i + 1]``.
+
+    Word k is ``data[start[k]:stop[k]]``, with A-Z in lower case.
+    """
 
     hashes: np.ndarray
     first: np.ndarray
+    data: np.ndarray
+    start: np.ndarray
+    stop: np.ndarray
 
     def rows(self) -> np.ndarray:
         """The row of each word."""
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
+    def bytes_of(self, which: np.ndarray) -> pa.Array:
+        """The UTF-8 bytes of some words."""
+        # Words and the gaps between them, all cut from the same buffer.
+        cuts = np.append(np.stack([self.start, self.stop], 1).ravel(), len(self.data)).astype(np.int32)
+        pieces = pa.Array.from_buffers(pa.binary(), len(cuts) - 1,
+                                       [None, pa.py_buffer(cuts), pa.py_buffer(self.data)])
+        return pieces.take(pa.array(2 * which))
+
 
 def hash_words(column: pa.Array, kind: np.ndarray = BETWEEN_BLANKS) -> Words:
     """Words of each text after lower-casing A-Z; a null text has none."""
     data, ends = text_bytes(column)
     if not len(data):
-        return Words(np.empty(0, np.uint64), np.zeros(len(ends), np.int64))
+        none = np.empty(0, np.int64)
+        return Words(none.view(np.uint64), np.zeros(len(ends), np.int64), data, none, none)
     data = LOWER[data]
     inside = kind[data]
     edge = np.empty(len(data) + 1, bool)
@@ -84,7 +99,7 @@ def hash_words(column: pa.Array, kind: np.ndarray = BETWEEN_BLANKS) -> Words:
     sums[0] = 0
     np.cumsum(BYTE_VALUES[data] * up, out=sums[1:])
     hashes = mix((sums[stops] - sums[starts]) * down[starts])
-    return Words(hashes, np.searchsorted(starts, ends))
+    return Words(hashes, np.searchsorted(starts, ends), data, starts, stops)
 
 
 class HashIndex:
