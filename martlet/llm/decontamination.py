@@ -125,7 +125,7 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", item_text:
                block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add to each document its words, hit words and found items.
 
-    New columns: ``n_words``, ``hit_words`` (their places, ascending) and
+    New columns, in place of others of these names: ``n_words``, ``hit_words`` (their places, ascending) and
     ``found_items`` (distinct ids as strings, sorted). Texts that are null or
     without words have none of them, and such items are in no document. An
     item id that is null counts as an empty string. Repeated documents are
@@ -136,7 +136,7 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", item_text:
                          F.col(f"`{item_text}`").alias("text")).where("text is not null").distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-total // block_bytes) or 1
-    columns = docs.columns
+    docs = docs.drop("n_words", "hit_words", "found_items")
     found = docs.withColumns({"n_words": F.lit(0).cast("bigint"),
                               "hit_words": F.array().cast("array<int>"),
                               "found_items": F.array().cast("array<string>")})
@@ -148,7 +148,7 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", item_text:
         if block:  # one block at a time in memory
             found = stored(found, "decontamination")
         found = _match(found, text, spark.sparkContext.broadcast((ids, windows)))
-    return found.select(*[F.col(f"`{c}`") for c in columns], "n_words", "hit_words", "found_items")
+    return found
 
 
 def _match(docs: DataFrame, text: str, block) -> DataFrame:

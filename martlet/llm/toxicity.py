@@ -134,8 +134,12 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """Add ``toxicity`` (0 to 1) to each row; null and empty texts get the base rate."""
+    """Add ``toxicity`` (0 to 1) to each row, in place of a column of that name.
+
+    Null and empty texts get the base rate. Repeated rows stay.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    docs = docs.drop("toxicity")
     at = docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
