@@ -40,12 +40,19 @@ def eligible_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eligibility_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the eligibility links derived from the tables against the
-    current requirements; empty unless requirements changed since."""
-    skills, knowledge, competencies, ck, roles, rc = _graph_tables(spark, data_dir)
-    stored = graph.open_roles(skills, knowledge, competencies, ck, roles, rc)
-    granted = graph.granted_competencies(skills, knowledge, competencies, ck)
-    return graph.eligibility_audit(stored, granted, rc)
+    """Audit the stored eligibility links against today's requirements and skills."""
+    skills, knowledge, competencies, ck, _, rc = _graph_tables(spark, data_dir)
+    return graph.eligibility_audit(Tables(spark, data_dir).employee_roles, skills, knowledge,
+                                   competencies, ck, rc)
+
+
+def begun_competencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    skills, knowledge, competencies, ck, _, _ = _graph_tables(spark, data_dir)
+    return graph.begun_competencies(skills, knowledge, competencies, ck)
+
+
+def skill_unlocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.skill_unlocks(*_graph_tables(spark, data_dir))
 
 
 def knowledge_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +83,23 @@ def knowledge_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.knowledge_demand(t.knowledge, t.competency_knowledge, t.employee_skills)
 
 
+def planned_edits(spark: SparkSession, knowledge: DataFrame) -> dict[str, DataFrame]:
+    """A planned change to look at before it is made: two roles ask for one
+    more competency, one employee learns two items, and two people join, one
+    with most of the first topic and one who knows everything."""
+    learned = [(5, None, 1), (5, None, 4)] + [(-1, "new employee 1", k) for k in (1, 2, 3, 4, 5, 6, 7, 9)]
+    return {
+        "add_role_competency": spark.createDataFrame([(4, 4), (2, 1)], "role_id bigint, competency_id bigint"),
+        "add_skills": spark.createDataFrame(
+            learned, "employee_id bigint, full_name string, knowledge_id bigint").unionByName(
+            graph.all_skills_rows(knowledge, -2, "new employee 2")),
+    }
+
+
 def eligibility_recompute(spark: SparkSession, data_dir: str, **edits) -> DataFrame:
-    """Open roles after the given edits (DataFrames of edge or skill rows)."""
-    return graph.recompute_eligibility(*_graph_tables(spark, data_dir), **edits)
+    """Open roles after edits (DataFrames of edge or skill rows), the planned ones by default."""
+    tables = _graph_tables(spark, data_dir)
+    return graph.recompute_eligibility(*tables, **(edits or planned_edits(spark, tables[1])))
 
 
 def _registry_triples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martlet.plans import portal
-from martlet.sources.tables import Tables
+from martlet.operators.quality import fail_if_any, key_violations
+from martlet.plans import failing_risk, portal
+from martlet.session import run_folder
+from martlet.sources import schemas
+from martlet.sources.store import TableStore
+from martlet.sources.tables import Tables, table_path
 
 
 def logs_department_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +72,25 @@ def approx_students_per_course(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def course_week_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return portal.course_week_retention(Tables(spark, data_dir).user_logs)
+
+
+def load_departments(spark: SparkSession, raw: DataFrame, store_path: str) -> DataFrame:
+    """Write the typed departments table after checking its key.
+
+    An id that is null, repeated or no whole number stops the load, and the
+    stored table stays as it was.
+    """
+    number = F.expr("try_cast(id AS INT)")
+    whole = F.when(number == F.expr("try_cast(id AS DOUBLE)"), number)
+    typed = raw.select(whole.alias("id"), F.col("name").cast("string").alias("name"))
+    return TableStore(spark, store_path, schemas.DEPARTMENTS).replace(typed, check=lambda table: fail_if_any(
+        key_violations(table, ["id"]), "department id is null, repeated or not a whole number"))
+
+
+def departments_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = spark.read.parquet(table_path(data_dir, "departments"))
+    return load_departments(spark, raw, run_folder(spark, "departments"))
+
+
+def failing_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failing_risk.failing_risk_scores(Tables(spark, data_dir).user_logs)

@@ -9,6 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlet.functions.address import district_name_rule
 from martlet.operators.quality import fail_if_any
 from martlet.plans import real_estate as re_
 from martlet.plans import synth
@@ -25,12 +26,11 @@ REGISTRY_TABLES = ["owners", "properties", "price_history", "deals"]
 
 def refresh_price_mart(spark: SparkSession, deals: DataFrame, properties: DataFrame,
                        store_path: str) -> DataFrame:
-    """Rebuild the price mart, check its key, and replace the stored mart."""
+    """Rebuild the price mart, check its key, and only then replace the stored mart."""
     store = TableStore(spark, store_path, schemas.PRICE_MART)
-    mart = store.replace(re_.price_mart(deals, properties))
-    fail_if_any(re_.price_mart_key_violations(mart),
-                "price mart key (district, property_type) is null or repeated")
-    return mart
+    return store.replace(re_.price_mart(deals, properties), check=lambda mart: fail_if_any(
+        re_.price_mart_key_violations(mart),
+        "price mart key (district, property_type) is null or repeated"))
 
 
 def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,15 +46,16 @@ def export_price_mart_csv(spark: SparkSession, mart: DataFrame, folder: str) ->
 
 def load_registry(spark: SparkSession, raw_dir: str, store_dir: str) -> DataFrame:
     """Replace each stored registry table by its raw file and report the rows
-    read per table; a missing file is skipped. Key and reference checks run
-    after the load and are written beside the tables."""
+    read per table; a missing file is skipped. Key and reference checks of
+    what was loaded run after that and are written beside the tables."""
     loaded = {}
     for name in REGISTRY_TABLES:
         path = find_raw(spark, raw_dir, name)
         if path is None:
             log.warning("registry file for %s not found under %s; skipped", name, raw_dir)
             continue
-        raw = conform(read_raw(spark, path), schemas.TABLES[name])
+        schema = schemas.TABLES[name]
+        raw = conform(read_raw(spark, path, schema), schema)
         store = TableStore(spark, os.path.join(store_dir, name), schemas.TABLES[name])
         loaded[name] = store.replace(raw)
     counts = None
@@ -62,13 +63,11 @@ def load_registry(spark: SparkSession, raw_dir: str, store_dir: str) -> DataFram
         part = df.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows")
         counts = part if counts is None else counts.unionByName(part)
-    if len(loaded) == len(REGISTRY_TABLES):
-        TableStore(spark, os.path.join(store_dir, "key_check")).replace(
-            re_.registry_key_check(loaded))
-        TableStore(spark, os.path.join(store_dir, "reference_check")).replace(
-            re_.registry_reference_check(loaded))
     if counts is None:
         return spark.createDataFrame([], "table_name string, rows bigint")
+    TableStore(spark, os.path.join(store_dir, "key_check")).replace(re_.registry_key_check(loaded))
+    TableStore(spark, os.path.join(store_dir, "reference_check")).replace(
+        re_.registry_reference_check(loaded))
     return counts
 
 
@@ -94,10 +93,14 @@ def daily_refresh(spark: SparkSession, raw_dir: str, store_dir: str,
     four report tables; returns one row per written table with its size.
 
     With ``generate_owners`` the raw files are first generated into
-    ``raw_dir`` for that many owners instead of being received there.
+    ``raw_dir`` for that many owners instead of being received there. The
+    run stops if a raw file is missing, before it replaces anything.
     """
     if generate_owners:
         generate_registry_files(spark, raw_dir, generate_owners, seed)
+    missing = [name for name in REGISTRY_TABLES if find_raw(spark, raw_dir, name) is None]
+    if missing:
+        raise FileNotFoundError(f"no registry file for {', '.join(missing)} under {raw_dir}")
     load_registry(spark, raw_dir, store_dir)
     stored = {n: TableStore(spark, os.path.join(store_dir, n), schemas.TABLES[n]).read()
               for n in REGISTRY_TABLES}
@@ -247,3 +250,18 @@ def owner_deal_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_history_vs_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return re_.price_history_vs_deals(t.deals, t.price_history)
+
+
+def district_price_spread_name_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return re_.district_price_spread(t.deals, t.properties, rule=district_name_rule, also_unknown=("",))
+
+
+def object_owner_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return re_.object_owner_links(t.objects, t.owners)
+
+
+def registry_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return re_.registry_reconciliation(t.properties, t.objects)

@@ -15,19 +15,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Targets that require nothing, or that a report pairs with every subject,
-# are read into the plan as a literal list. They come from dimension tables
-# (competencies, roles); above this many the job stops rather than ship an
-# unbounded list to every task.
-MAX_LITERAL_TARGETS = 100_000
 
+def free_targets(requires: DataFrame, targets: DataFrame, target: str) -> DataFrame:
+    """Distinct targets that require nothing."""
+    return targets.select(target).distinct().join(requires.select(target), target, "left_anti")
 
-def bounded_values(df: DataFrame, column: str, limit: int = MAX_LITERAL_TARGETS) -> list:
-    """Distinct values of one column of a small dimension, checked to be few."""
-    rows = df.select(column).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{column}: more than {limit} values; not a dimension")
-    return sorted(r[0] for r in rows if r[0] is not None)
+
+def earned_targets(holds: DataFrame, requires: DataFrame, targets: DataFrame, subject: str,
+                   target: str, item: str) -> DataFrame:
+    """Rows ``(subject, target)`` where the subject holds every item of a
+    listed target that requires at least one."""
+    held = holds.select(subject, item).distinct()
+    req = (requires.select(target, item).distinct()
+           .join(targets.select(target).distinct(), target, "left_semi"))
+    need = req.groupBy(target).agg(F.count(F.lit(1)).alias("_need"))
+    matched = (held.join(req, item)
+               .groupBy(subject, target).agg(F.count(F.lit(1)).alias("_got")))
+    return (matched.join(need, target).filter(F.col("_got") == F.col("_need"))
+            .select(subject, target))
 
 
 def met_targets(holds: DataFrame, requires: DataFrame, subjects: DataFrame,
@@ -39,21 +44,8 @@ def met_targets(holds: DataFrame, requires: DataFrame, subjects: DataFrame,
     listed targets are returned, and every listed subject gets each target
     that requires nothing.
     """
-    held = holds.select(subject, item).distinct()
-    req = (requires.select(target, item).distinct()
-           .join(targets.select(target).distinct(), target, "left_semi"))
-    need = req.groupBy(target).agg(F.count(F.lit(1)).alias("_need"))
-    matched = (held.join(req, item)
-               .groupBy(subject, target).agg(F.count(F.lit(1)).alias("_got")))
-    full = (matched.join(need, target)
-            .filter(F.col("_got") == F.col("_need"))
-            .select(subject, target))
-    free = targets.select(target).distinct().join(need, target, "left_anti")
-    free_ids = bounded_values(free, target)
-    everyone = subjects.select(subject).distinct()
-    if free_ids:
-        pairs = everyone.select(
-            subject, F.explode(F.array(*[F.lit(t) for t in free_ids])).alias(target))
-        full = full.unionByName(pairs.select(subject, F.col(target).cast(
-            targets.schema[target].dataType)))
-    return full
+    earned = earned_targets(holds, requires, targets, subject, target, item)
+    # The result itself holds each of these pairs; there are as many as subjects
+    # times the targets without requirements.
+    free = subjects.select(subject).distinct().join(free_targets(requires, targets, target))
+    return earned.unionByName(free)

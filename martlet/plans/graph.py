@@ -23,8 +23,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.operators.containment import MAX_LITERAL_TARGETS, met_targets
+from martlet.operators.containment import earned_targets, free_targets, met_targets
 from martlet.operators.quality import DataQualityError
+from martlet.session import shared_dir
 
 COMPETENCY_EDGE = "competency_requires_knowledge"
 ROLE_EDGE = "role_requires_competency"
@@ -100,54 +101,114 @@ def granted_competencies(skills: DataFrame, knowledge: DataFrame, competencies:
                        "employee_id", "competency_id", "knowledge_id")
 
 
+def _earned_competencies(skills: DataFrame, knowledge: DataFrame, competencies: DataFrame,
+                         competency_knowledge: DataFrame) -> DataFrame:
+    """(employee_id, competency_id) for granted competencies that require something."""
+    return earned_targets(held_knowledge(skills, knowledge), competency_knowledge, competencies,
+                          "employee_id", "competency_id", "knowledge_id")
+
+
+def _needed_competencies(role_competency: DataFrame, competencies: DataFrame,
+                         competency_knowledge: DataFrame) -> DataFrame:
+    """Distinct (role_id, competency_id) without competencies that everyone has."""
+    free = free_targets(competency_knowledge, competencies, "competency_id")
+    return role_competency.select("role_id", "competency_id").distinct().join(
+        free, "competency_id", "left_anti")
+
+
 def open_roles(skills: DataFrame, knowledge: DataFrame, competencies: DataFrame,
                competency_knowledge: DataFrame, roles: DataFrame,
                role_competency: DataFrame) -> DataFrame:
     """(employee_id, role_id) for every role an employee qualifies for."""
-    granted = granted_competencies(skills, knowledge, competencies, competency_knowledge)
-    return met_targets(granted, role_competency, employees(skills),
-                       roles.select("role_id"), "employee_id", "role_id", "competency_id")
+    return met_targets(
+        _earned_competencies(skills, knowledge, competencies, competency_knowledge),
+        _needed_competencies(role_competency, competencies, competency_knowledge),
+        employees(skills), roles.select("role_id"), "employee_id", "role_id", "competency_id")
 
 
-def eligibility_audit(stored_links: DataFrame, granted: DataFrame,
+def eligibility_audit(stored_links: DataFrame, skills: DataFrame, knowledge: DataFrame,
+                      competencies: DataFrame, competency_knowledge: DataFrame,
                       role_competency: DataFrame) -> DataFrame:
-    """Stored (employee, role) links whose role requires a competency the
-    employee is not granted: one row per missing competency."""
-    needed = stored_links.select("employee_id", "role_id").distinct().join(
-        role_competency.select("role_id", "competency_id").distinct(), "role_id")
-    missing = needed.join(granted.select("employee_id", "competency_id"),
-                          ["employee_id", "competency_id"], "left_anti")
-    return missing.select("employee_id", "role_id",
-                          F.col("competency_id").alias("missing_competency_id"))
-
-
-def _targets_with_requirements(targets: DataFrame, edges: DataFrame, target: str,
-                               item: str) -> list:
-    """(target id, sorted required ids) for every target of a small dimension."""
-    req = (edges.select(target, item).distinct().groupBy(target)
-           .agg(F.array_sort(F.collect_set(item)).alias("_req")))
-    rows = (targets.select(target).distinct().join(req, target, "left")
-            .limit(MAX_LITERAL_TARGETS + 1).collect())
-    if len(rows) > MAX_LITERAL_TARGETS:
-        raise ValueError(f"{target}: more than {MAX_LITERAL_TARGETS} targets")
-    return [(r[0], list(r[1] or [])) for r in rows]
-
-
-def _gaps(subjects_with_held: DataFrame, targets: list, subject: str, target: str,
-          flag: str, missing: str) -> DataFrame:
+    """Stored (employee, role) links that no longer hold, each with the
+    competencies its role requires and the employee lacks."""
+    links = stored_links.select("employee_id", "role_id").dropna().distinct()
+    missing = (links.join(_needed_competencies(role_competency, competencies, competency_knowledge), "role_id")
+               .join(_earned_competencies(skills, knowledge, competencies, competency_knowledge),
+                     ["employee_id", "competency_id"], "left_anti"))
+    return missing.groupBy("employee_id", "role_id").agg(
+        F.array_sort(F.collect_set("competency_id")).alias("missing_competencies"))
+
+
+def _requirement_sets(edges: DataFrame, target: str, item: str) -> DataFrame:
+    return edges.groupBy(target).agg(F.collect_set(item).alias("_req"))
+
+
+def _gaps(subjects_with_held: DataFrame, targets: DataFrame, edges: DataFrame, subject: str,
+          target: str, item: str, flag: str, missing: str) -> DataFrame:
     """Every subject against every target: what is missing and whether none is.
 
-    The targets are a small dimension read into the plan as a literal; each
-    subject row expands into one row per target inside a single stage.
+    The result has a row for each such pair, so the plan joins them all.
     """
-    lit_targets = F.array(*[
-        F.struct(F.lit(t).cast("long").alias("t"),
-                 F.array(*[F.lit(i).cast("long") for i in req]).cast("array<bigint>").alias("req"))
-        for t, req in targets])
-    pairs = subjects_with_held.select(subject, "_held", F.explode(lit_targets).alias("_t"))
-    gap = F.array_sort(F.array_except(F.col("_t.req"), F.col("_held")))
-    return pairs.select(subject, F.col("_t.t").alias(target),
-                        (F.size(gap) == 0).alias(flag), gap.alias(missing))
+    required = targets.select(target).distinct().join(_requirement_sets(edges, target, item), target, "left")
+    gap = F.array_sort(F.array_except(F.coalesce("_req", F.array().cast("array<bigint>")), F.col("_held")))
+    return (subjects_with_held.join(required)
+            .select(subject, target, gap.alias(missing))
+            .select(subject, target, (F.size(missing) == 0).alias(flag), missing))
+
+
+def begun_competencies(skills: DataFrame, knowledge: DataFrame, competencies: DataFrame,
+                       competency_knowledge: DataFrame) -> DataFrame:
+    """Competencies an employee has begun but not finished, and what is missing.
+
+    Begun means that at least one required knowledge item is held, so the
+    result grows with what employees know, not with all pairs.
+    """
+    req = competency_knowledge.select("competency_id", "knowledge_id").distinct().join(
+        competencies.select("competency_id"), "competency_id", "left_semi")
+    begun = (held_knowledge(skills, knowledge).join(req, "knowledge_id")
+             .groupBy("employee_id", "competency_id").agg(F.collect_set("knowledge_id").alias("_held")))
+    missing = F.array_sort(F.array_except("_req", "_held"))
+    return (begun.join(_requirement_sets(req, "competency_id", "knowledge_id"), "competency_id")
+            .select("employee_id", "competency_id", missing.alias("missing_knowledge"))
+            .filter(F.size("missing_knowledge") > 0))
+
+
+def skill_unlocks(skills: DataFrame, knowledge: DataFrame, competencies: DataFrame,
+                  competency_knowledge: DataFrame, roles: DataFrame,
+                  role_competency: DataFrame) -> DataFrame:
+    """Single knowledge items that would at once give an employee competencies.
+
+    A competency is one step away when all but one of its items are held. The
+    missing item is the sum of the required ids less that of the held ones.
+    """
+    held = held_knowledge(skills, knowledge)
+    req = competency_knowledge.select("competency_id", "knowledge_id").distinct().join(
+        competencies.select("competency_id"), "competency_id", "left_semi")
+    need = req.groupBy("competency_id").agg(F.count(F.lit(1)).alias("_need"), F.sum("knowledge_id").alias("_all"))
+    got = (held.join(req, "knowledge_id").groupBy("employee_id", "competency_id")
+           .agg(F.count(F.lit(1)).alias("_got"), F.sum("knowledge_id").alias("_sum")))
+    near = (got.join(need, "competency_id").filter(F.col("_got") == F.col("_need") - 1)
+            .select("employee_id", "competency_id", (F.col("_all") - F.col("_sum")).alias("knowledge_id")))
+    # Nobody has begun a competency of one item without having it.
+    single = need.filter("_need = 1").select("competency_id", F.col("_all").alias("knowledge_id"))
+    first = employees(skills).join(single).join(held, ["employee_id", "knowledge_id"], "left_anti")
+    gains = near.unionByName(first).join(knowledge.select("knowledge_id"), "knowledge_id", "left_semi")
+
+    needed = _needed_competencies(role_competency, competencies, competency_knowledge).join(
+        roles.select("role_id"), "role_id", "left_semi")
+    earned = _earned_competencies(skills, knowledge, competencies, competency_knowledge)
+    have = earned.join(needed, "competency_id").groupBy("employee_id", "role_id").agg(
+        F.count(F.lit(1)).alias("_have"))
+    opened = (gains.join(needed, "competency_id").groupBy("employee_id", "knowledge_id", "role_id")
+              .agg(F.count(F.lit(1)).alias("_more"))
+              .join(needed.groupBy("role_id").agg(F.count(F.lit(1)).alias("_need")), "role_id")
+              .join(have, ["employee_id", "role_id"], "left")
+              .filter(F.col("_more") + F.coalesce("_have", F.lit(0)) == F.col("_need"))
+              .groupBy("employee_id", "knowledge_id").agg(F.count(F.lit(1)).alias("new_roles")))
+    return (gains.groupBy("employee_id", "knowledge_id").agg(F.count(F.lit(1)).alias("new_competencies"))
+            .join(opened, ["employee_id", "knowledge_id"], "left")
+            .select("employee_id", "knowledge_id", "new_competencies",
+                    F.coalesce("new_roles", F.lit(0)).cast("bigint").alias("new_roles")))
 
 
 def knowledge_gaps(skills: DataFrame, knowledge: DataFrame, competencies: DataFrame,
@@ -155,10 +216,8 @@ def knowledge_gaps(skills: DataFrame, knowledge: DataFrame, competencies: DataFr
     """For every employee and competency: attainable, and the missing knowledge."""
     held = employee_profiles(skills, knowledge).select(
         "employee_id", F.col("knowledge_ids").alias("_held"))
-    targets = _targets_with_requirements(competencies, competency_knowledge,
-                                         "competency_id", "knowledge_id")
-    return _gaps(held, targets, "employee_id", "competency_id", "attainable",
-                 "missing_knowledge")
+    return _gaps(held, competencies, competency_knowledge, "employee_id", "competency_id",
+                 "knowledge_id", "attainable", "missing_knowledge")
 
 
 def _granted_sets(skills, knowledge, competencies, competency_knowledge) -> DataFrame:
@@ -175,9 +234,8 @@ def competency_gaps(skills: DataFrame, knowledge: DataFrame, competencies: DataF
                     role_competency: DataFrame) -> DataFrame:
     """For every employee and role: eligible, and the missing competencies."""
     held = _granted_sets(skills, knowledge, competencies, competency_knowledge)
-    targets = _targets_with_requirements(roles, role_competency, "role_id", "competency_id")
-    return _gaps(held, targets, "employee_id", "role_id", "eligible",
-                 "missing_competencies")
+    return _gaps(held, roles, role_competency, "employee_id", "role_id", "competency_id",
+                 "eligible", "missing_competencies")
 
 
 def role_readiness(skills: DataFrame, knowledge: DataFrame, competencies: DataFrame,
@@ -254,7 +312,9 @@ def employee_map(skills: DataFrame, knowledge: DataFrame, competencies: DataFram
                  role_competency: DataFrame) -> DataFrame:
     """Per employee: held knowledge, granted competencies and open roles."""
     profiles = employee_profiles(skills, knowledge).select("employee_id", "knowledge_ids")
-    granted = granted_competencies(skills, knowledge, competencies, competency_knowledge)
+    shared_dir(skills.sparkSession)
+    # Read by the competency lists and by the roles they open.
+    granted = granted_competencies(skills, knowledge, competencies, competency_knowledge).checkpoint()
     opened = met_targets(granted, role_competency, employees(skills),
                          roles.select("role_id"), "employee_id", "role_id", "competency_id")
     comps = granted.groupBy("employee_id").agg(
@@ -477,10 +537,39 @@ FROM r LEFT JOIN h ON r.competency_id = h.competency_id
 """
 
 ELIGIBILITY_AUDIT_SQL = f"""
-WITH {_OPEN_CTES}
-SELECT o.employee_id, o.role_id, x.competency_id AS missing_competency_id
-FROM opened o JOIN (SELECT DISTINCT role_id, competency_id FROM role_competency) x
-  ON o.role_id = x.role_id
-WHERE NOT EXISTS (SELECT 1 FROM granted g WHERE g.employee_id = o.employee_id
+WITH {_GRANTED_CTES},
+links AS (SELECT DISTINCT employee_id, role_id FROM employee_roles
+          WHERE employee_id IS NOT NULL AND role_id IS NOT NULL),
+free AS (SELECT competency_id FROM competencies
+         WHERE competency_id NOT IN (SELECT competency_id FROM competency_knowledge))
+SELECT l.employee_id, l.role_id, list_sort(list(DISTINCT x.competency_id)) AS missing_competencies
+FROM links l JOIN role_competency x USING (role_id)
+WHERE x.competency_id NOT IN (SELECT competency_id FROM free)
+  AND NOT EXISTS (SELECT 1 FROM granted g WHERE g.employee_id = l.employee_id
                   AND g.competency_id = x.competency_id)
+GROUP BY ALL
+"""
+
+SKILL_UNLOCKS_SQL = f"""
+WITH {_OPEN_CTES},
+gains AS (
+  SELECT e.employee_id, r.competency_id, min(r.knowledge_id) AS knowledge_id
+  FROM emp e, req r LEFT JOIN held h ON h.employee_id = e.employee_id AND h.knowledge_id = r.knowledge_id
+  WHERE h.knowledge_id IS NULL GROUP BY ALL HAVING count(*) = 1),
+useful AS (SELECT * FROM gains WHERE knowledge_id IN (SELECT knowledge_id FROM knowledge)),
+lacks AS (
+  SELECT e.employee_id, x.role_id, x.competency_id
+  FROM emp e, rreq x LEFT JOIN granted g
+    ON g.employee_id = e.employee_id AND g.competency_id = x.competency_id
+  WHERE g.competency_id IS NULL),
+short AS (SELECT employee_id, role_id, count(*) AS n FROM lacks GROUP BY ALL),
+gained AS (
+  SELECT u.employee_id, u.knowledge_id, l.role_id, count(*) AS n
+  FROM useful u JOIN lacks l USING (employee_id, competency_id) GROUP BY ALL),
+opens AS (SELECT employee_id, knowledge_id, count(*) AS r
+          FROM gained JOIN short USING (employee_id, role_id, n) GROUP BY ALL),
+adds AS (SELECT employee_id, knowledge_id, count(*) AS c FROM useful GROUP BY ALL)
+SELECT employee_id, knowledge_id, CAST(c AS BIGINT) AS new_competencies,
+       CAST(coalesce(r, 0) AS BIGINT) AS new_roles
+FROM adds LEFT JOIN opens USING (employee_id, knowledge_id)
 """

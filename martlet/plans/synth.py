@@ -121,7 +121,7 @@ def hr_employees(spark: SparkSession, n: int, n_departments: int, n_positions: i
     age = D.randint(seed, "age", 18, 70, k)
     birth = F.date_sub(F.add_months(today, (-age * 12).cast("int")),
                        D.randint(seed, "birth_day", 0, 364, k).cast("int"))
-    adult = F.date_add(birth, 18 * 365)
+    adult = F.add_months(birth, 18 * 12)
     span = F.greatest(F.datediff(today, adult), F.lit(0))
     hired = F.date_add(adult, F.floor(D.uniform(seed, "hire", k) * (span + 1)).cast("int"))
     person = _person_name(seed, k)
@@ -254,11 +254,12 @@ def registry_price_history(properties: DataFrame, seed: int = 42,
 
 def registry_deals(spark: SparkSession, properties: DataFrame, owners: DataFrame, n: int,
                    seed: int = 42, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """n deals: a drawn property, a seller among its listed owners (any owner
-    when it lists none), a different buyer; price 0.5M-30M; dated in the five
-    years before ``as_of``. Ownership is not updated."""
+    """n deals: a drawn property that lists an owner, a seller among its
+    listed owners, a different buyer; price 0.5M-30M; dated in the five years
+    before ``as_of``. Ownership is not updated."""
     k = "transaction_id"
-    pidx = _indexed(properties, "property_id", "_pi")
+    owned = properties.filter(F.exists(F.from_json("owner_info", OWNER_INFO), lambda o: o["owner_id"].isNotNull()))
+    pidx = _indexed(owned, "property_id", "_pi")
     n_props = pidx.count()
     oidx = _indexed(owners, "owner_id", "_oi")
     n_owners = oidx.count()
@@ -341,13 +342,6 @@ def notebook_objects(spark: SparkSession, owners: DataFrame, n: int, seed: int =
     return objects.join(picks, k, "left")
 
 
-def object_owner_links(objects: DataFrame) -> DataFrame:
-    """One row per owner id listed in an object's comma-joined owner list."""
-    ids = F.filter(F.split(F.col("owner_ids"), ","), lambda s: F.trim(s) != "")
-    return objects.select("object_id", F.explode(ids).alias("_id")).select(
-        "object_id", F.expr("try_cast(trim(_id) AS BIGINT)").alias("owner_id"))
-
-
 def notebook_transactions(spark: SparkSession, objects: DataFrame, owners: DataFrame, n: int,
                           seed: int = 42, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """n deals: any object, any seller, a different buyer; 1.5M-50M; dated in

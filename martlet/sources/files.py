@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"',
@@ -20,10 +19,12 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"',
 
 
 def read_csv(spark: SparkSession, path: str, schema=None,
-             strict: bool = False) -> DataFrame:
+             strict: bool = False, line_breaks: bool = False) -> DataFrame:
     """Read CSV with a header; declared types when ``schema`` is given, else
-    inferred. ``strict`` fails on the first value that does not fit."""
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+    inferred. ``strict`` fails on the first value that does not fit.
+    ``line_breaks`` allows them in quoted fields; such a file is read by one
+    task, while others are split."""
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(line_breaks).lower())
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -47,15 +48,11 @@ def read_raw(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def find_raw(spark: SparkSession, folder: str, name: str) -> str | None:
-    """Path of ``name.parquet`` or ``name.csv`` under ``folder``, if present."""
+    """Path of ``name.parquet`` or ``name.csv`` under ``folder``, if present.
+
+    A file that is there but cannot be read fails when it is read."""
     for ext in (".parquet", ".csv"):
-        path = os.path.join(folder, name + ext)
-        try:
-            if ext == ".csv":
-                spark.read.options(**CSV_OPTIONS).csv(path).schema
-            else:
-                spark.read.parquet(path).schema
-            return path
-        except AnalysisException:
-            continue
+        path = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, name + ext))
+        if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+            return os.path.join(folder, name + ext)
     return None

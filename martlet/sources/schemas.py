@@ -89,6 +89,16 @@ ROLES = flat_schema("role_id bigint, role_name string")
 COMPETENCY_KNOWLEDGE = flat_schema("competency_id bigint, knowledge_id bigint")
 ROLE_COMPETENCY = flat_schema("role_id bigint, competency_id bigint")
 EMPLOYEE_SKILLS = flat_schema("employee_id bigint, full_name string, knowledge_id bigint")
+EMPLOYEE_ROLES = flat_schema("employee_id bigint, role_id bigint")
+
+OBJECTS = flat_schema(
+    "object_id bigint, address string, type string, area double, rooms bigint, floor bigint, "
+    "build_year bigint, cadastral_number string, owner_ids string")
+
+HR_EMPLOYEES = flat_schema(
+    "employee_id bigint, birth_date date, hire_date date, left_date date, department_id bigint, "
+    "position_id bigint, salary bigint, min_salary bigint, max_salary bigint")
+HR_SALARIES = flat_schema("history_id bigint, employee_id bigint, change_date date, new_salary bigint")
 
 # JSON layout of properties.owner_info.
 OWNER_INFO = T.ArrayType(flat_schema("owner_id bigint, share double"))
@@ -106,6 +116,10 @@ TABLES = {
     "competency_knowledge": COMPETENCY_KNOWLEDGE,
     "role_competency": ROLE_COMPETENCY,
     "employee_skills": EMPLOYEE_SKILLS,
+    "employee_roles": EMPLOYEE_ROLES,
+    "objects": OBJECTS,
+    "hr_employees": HR_EMPLOYEES,
+    "hr_salaries": HR_SALARIES,
 }
 
 GRADE_MART = flat_schema(

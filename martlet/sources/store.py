@@ -1,24 +1,19 @@
 """A stored table at a path: read it, create it when absent, replace it.
 
-Replacing a Parquet table that the new contents were computed from is not
-allowed by Spark. When the new contents read the table (a merge), ``replace``
-first writes them as a table in the shared folder, which cuts the lineage to
-the old files and keeps a complete copy until the table is replaced, then
-overwrites the table from that copy. Other replacements write straight from
-the plan. Either way the written table is read back, so later steps start
-from stored files.
+The new contents of an existing table are first written whole beside it, to
+``<path>.staged``, and may be checked there. Only then is the table
+overwritten from that copy. If a run dies while it overwrites the table, the
+next one finds the table incomplete and restores it from the copy, so a
+stored mart is never lost. It also lets the new contents read the old ones.
 """
 
 from __future__ import annotations
 
 import logging
-import os
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from martlet.session import run_folder
-
 log = logging.getLogger(__name__)
 
 
@@ -28,22 +23,40 @@ class TableStore:
     def __init__(self, spark: SparkSession, path: str, schema=None,
                  fmt: str = "parquet"):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
+        self.staged = self.path + ".staged"
         self.schema = schema
         self.fmt = fmt
 
+    def _file(self, path: str):
+        found = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return found.getFileSystem(self.spark._jsc.hadoopConfiguration()), found
+
+    def _complete(self, path: str) -> bool:
+        """Whether a write to ``path`` has ended well."""
+        files, marker = self._file(path + "/_SUCCESS")
+        return files.exists(marker)
+
     def exists(self) -> bool:
-        try:
-            self.spark.read.format(self.fmt).load(self.path).schema
+        """Whether the table is there; one that a run left half written is restored."""
+        if self._complete(self.path):
+            return True
+        if self._complete(self.staged):
+            log.warning("%s is incomplete; restored from %s", self.path, self.staged)
+            self._read(self.staged).write.format(self.fmt).mode("overwrite").save(self.path)
             return True
-        except AnalysisException:
-            return False
+        files, folder = self._file(self.path)
+        return files.exists(folder)
 
-    def read(self) -> DataFrame:
+    def _read(self, path: str) -> DataFrame:
         reader = self.spark.read.format(self.fmt)
         if self.schema is not None:
             reader = reader.schema(self.schema)
-        return reader.load(self.path)
+        return reader.load(path)
+
+    def read(self) -> DataFrame:
+        self.exists()
+        return self._read(self.path)
 
     def create_if_absent(self) -> DataFrame:
         """The stored table, created empty with the declared schema if absent."""
@@ -52,26 +65,25 @@ class TableStore:
                 raise ValueError(f"{self.path}: absent and no schema to create it")
             empty = self.spark.createDataFrame([], self.schema)
             empty.write.format(self.fmt).mode("overwrite").save(self.path)
-        return self.read()
+        return self._read(self.path)
 
-    def replace(self, df: DataFrame, partition_by: list | None = None,
-                reads_self: bool = False) -> DataFrame:
-        """Overwrite the table with ``df`` and return the written table.
+    def replace(self, df: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Make ``df`` the table's contents and return the written table.
 
-        Pass ``reads_self=True`` when ``df`` was computed from this table.
+        ``check`` gets the new contents and raises to keep the old ones.
         """
-        staged = df
-        if reads_self:
-            # The new contents are written as a table in the shared folder
-            # first; that cuts the lineage to the old files, and if the run
-            # dies while the old table is being replaced, the complete new
-            # contents are still there to copy back.
-            staging = run_folder(self.spark, "staged-" + os.path.basename(self.path.rstrip("/")))
-            df.write.format(self.fmt).mode("overwrite").save(staging)
-            log.info("new contents of %s staged at %s", self.path, staging)
-            staged = self.spark.read.format(self.fmt).load(staging)
-        writer = staged.write.format(self.fmt).mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(self.path)
-        return self.read()
+        if check is None and not self.exists():
+            df.write.format(self.fmt).save(self.path)
+            return self._read(self.path)
+        df.write.format(self.fmt).mode("overwrite").save(self.staged)
+        staged = self.spark.read.format(self.fmt).load(self.staged)
+        if check is not None:
+            try:
+                check(staged)
+            except Exception:
+                # Rejected contents must not be taken for a copy to restore.
+                files, folder = self._file(self.staged)
+                files.delete(folder, True)
+                raise
+        staged.write.format(self.fmt).mode("overwrite").save(self.path)
+        return self._read(self.path)

@@ -33,9 +33,8 @@ def conform(df: DataFrame, schema) -> DataFrame:
     for field in schema.fields:
         src = by_lower.get(field.name)
         if src is None:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.col(f"`{src}`").cast(field.dataType).alias(field.name))
+            raise ValueError(f"column {field.name} is missing; the table has {', '.join(df.columns)}")
+        cols.append(F.col(f"`{src}`").cast(field.dataType).alias(field.name))
     return df.select(*cols)
 
 

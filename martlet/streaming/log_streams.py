@@ -36,13 +36,16 @@ GRADE_MART_STREAM = schemas.flat_schema(
 
 def read_log_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Log files at ``path`` (a Parquet file or folder) as a stream, cast to
-    the declared schema. The stream source watches a glob of the path, which
-    accepts a single file as well as a folder that new files arrive in."""
+    the declared schema. The stream source watches a pattern that matches the
+    path alone, which accepts a single file as well as a folder that new files
+    arrive in."""
     file_schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(file_schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return conform(reader.parquet(path.rstrip("/") + "*"), schemas.USER_LOGS)
+    path = path.rstrip("/")
+    # A pattern with one match: the last letter as a set of one.
+    return conform(reader.parquet(f"{path[:-1]}[{path[-1]}]"), schemas.USER_LOGS)
 
 
 def _start(changes: DataFrame, log: KeyedChangeLog, checkpoint: str, name: str,

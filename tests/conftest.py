@@ -7,7 +7,9 @@ from decimal import Decimal
 import pytest
 
 from martlet.session import build_session
+from martlet.functions.address import district_chart_rule, district_mart_rule, district_name_rule
 from martlet.sources.schemas import TABLES
+from martlet.sources.tables import Tables
 
 
 def data_root() -> str:
@@ -43,7 +45,7 @@ def odd_dir():
 
 
 @pytest.fixture(scope="session")
-def duck(sf_dir):
+def duck(spark, sf_dir):
     import duckdb
 
     con = duckdb.connect()
@@ -51,10 +53,19 @@ def duck(sf_dir):
     for name in TABLES:
         path = os.path.join(sf_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    add_districts(con, spark, sf_dir)
     yield con
     con.close()
 
 
+def add_districts(con, spark, data_dir):
+    """Views that the registry's SQL statements read the districts from."""
+    properties = Tables(spark, data_dir).properties
+    for view, rule in (("mart_districts", district_mart_rule), ("chart_districts", district_chart_rule),
+                       ("name_districts", district_name_rule)):
+        con.register(view, properties.select("property_id", rule("address").alias("district")).toArrow())
+
+
 def _norm(v):
     if isinstance(v, Decimal):
         return float(v)

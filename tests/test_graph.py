@@ -53,9 +53,8 @@ def test_edits_then_recompute(spark, case):
     skills, knowledge, comps, ck, roles, rc = case
     add_rc = spark.createDataFrame([(2, 1)], "role_id bigint, competency_id bigint")
     stored = graph.open_roles(*case)
-    granted = graph.granted_competencies(skills, knowledge, comps, ck)
-    audit = spark_rows(graph.eligibility_audit(stored, granted, rc.unionByName(add_rc)))
-    assert sorted(audit) == [(1, 2, 1), (2, 2, 1)]
+    audit = spark_rows(graph.eligibility_audit(stored, skills, knowledge, comps, ck, rc.unionByName(add_rc)))
+    assert sorted(audit) == [(1, 2, [1]), (2, 2, [1])]
     add_sk = spark.createDataFrame([(5, "e5", 1), (5, "e5", 4)],
                                    "employee_id bigint, full_name string, knowledge_id bigint")
     new = graph.all_skills_rows(knowledge.filter("knowledge_id <= 7 or knowledge_id = 9"),
@@ -169,9 +168,33 @@ GRAPH_ORACLES = [
     ("employee_map", graph.EMPLOYEE_MAP_SQL),
     ("competency_coverage_by_role", graph.COMPETENCY_COVERAGE_BY_ROLE_SQL),
     ("eligibility_audit", graph.ELIGIBILITY_AUDIT_SQL),
+    ("skill_unlocks", graph.SKILL_UNLOCKS_SQL),
 ]
 
 
+def test_thousands_of_targets(spark):
+    """Each of 3,000 competencies needs its own item; one needs nothing."""
+    n = 3000
+    knowledge = spark.range(1, n + 1).selectExpr("id AS knowledge_id", "'k' AS knowledge_name")
+    comps = spark.range(1, n + 2).selectExpr("id AS competency_id", "'c' AS competency_name")
+    ck = spark.range(1, n + 1).selectExpr("id AS competency_id", "id AS knowledge_id")
+    skills = spark.createDataFrame([(1, "a", 1), (1, "a", 2), (2, "b", None)],
+                                   "employee_id bigint, full_name string, knowledge_id bigint")
+    assert sorted(spark_rows(graph.granted_competencies(skills, knowledge, comps, ck))) == [
+        (1, 1), (1, 2), (1, n + 1), (2, n + 1)]
+    gaps = graph.knowledge_gaps(skills, knowledge, comps, ck)
+    assert gaps.count() == 2 * (n + 1)
+    assert gaps.filter("attainable").count() == 4
+
+
+def test_begun_competencies(spark, case):
+    skills, knowledge, comps, ck, _, _ = case
+    begun = {(e, c): m for e, c, m in spark_rows(graph.begun_competencies(skills, knowledge, comps, ck))}
+    for (employee, competency), missing in begun.items():
+        required, held = set(COMP_KNOWLEDGE[competency]), set(SKILLS.get(employee, {1}))
+        assert required & held and missing == sorted(required - held) != []
+
+
 @pytest.mark.parametrize("name,sql", GRAPH_ORACLES, ids=[o[0] for o in GRAPH_ORACLES])
 def test_graph_query_matches_sql(spark, sf_dir, duck, name, sql):
     from conftest import assert_same_rows, duck_rows

@@ -157,3 +157,17 @@ def test_change_log_compaction_and_replay(spark):
     out = log.current(T.StructType([T.StructField("k", T.IntegerType()),
                                     T.StructField("v", T.StringType())]))
     assert sorted(map(tuple, out.collect())) == [(1, "a2"), (2, "b2"), (4, "d")]
+
+
+def test_stream_reads_the_named_table_alone(spark, small_dir, tmp_path):
+    import shutil
+
+    from martlet.streaming import log_streams as streams
+
+    for name in ("user_logs.parquet", "user_logs.parquet.old"):
+        shutil.copyfile(os.path.join(small_dir, "user_logs.parquet"), tmp_path / name)
+    rows = spark.read.parquet(str(tmp_path / "user_logs.parquet")).count()
+    query = (streams.read_log_stream(spark, str(tmp_path / "user_logs.parquet")).writeStream
+             .format("memory").queryName("named_table").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.table("named_table").count() == rows

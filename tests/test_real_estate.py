@@ -28,12 +28,13 @@ ORACLES = [
     ("dearest_segments", re_.DEAREST_SEGMENTS_SQL),
     ("deals_by_type", re_.DEALS_BY_TYPE_SQL),
     ("district_price_spread", re_.DISTRICT_PRICE_SPREAD_SQL),
-    ("property_district_mart_rule", re_.PROPERTY_DISTRICT_MART_RULE_SQL),
-    ("property_district_name_rule", re_.PROPERTY_DISTRICT_NAME_RULE_SQL),
     ("district_coverage", re_.DISTRICT_COVERAGE_SQL),
     ("owner_deal_turnover", re_.OWNER_DEAL_TURNOVER_SQL),
     ("price_history_vs_deals", re_.PRICE_HISTORY_VS_DEALS_SQL),
     ("real_estate_load", re_.REAL_ESTATE_LOAD_SQL),
+    ("object_owner_links", re_.OBJECT_OWNER_LINKS_SQL),
+    ("registry_reconciliation", re_.REGISTRY_RECONCILIATION_SQL),
+    ("district_price_spread_name_rule", re_.NAME_RULE_PRICE_SPREAD_SQL),
 ]
 
 
@@ -155,7 +156,7 @@ def test_csv_round_trip_keeps_text(spark):
     df = spark.createDataFrame(rows, "a string, b string, c string")
     folder = os.path.join(tempfile.mkdtemp(prefix="martlet-csv-"), "out")
     write_csv(df, folder)
-    back = read_csv(spark, folder, df.schema)
+    back = read_csv(spark, folder, df.schema, line_breaks=True)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
 
 
@@ -187,3 +188,11 @@ def test_daily_refresh_from_generated_files(spark):
                           "deals_by_type", "district_price_spread", "key_check",
                           "reference_check"}
     assert sizes["price_mart"] > 0 and sizes["key_check"] == 0 and sizes["reference_check"] == 0
+
+
+def test_only_a_whole_json_array_is_an_owner_list(spark):
+    good = '[{"owner_id":1,"share":0.5}]'
+    texts = [good, f" {good} ", good + " x", good + "]", '{"owner_id":1,"share":0.5}', f"{good},{good}", "[]", None]
+    props = spark.createDataFrame(list(enumerate(texts)), "property_id bigint, owner_info string")
+    assert sorted(spark_rows(re_.owner_shares(props))) == [(0, 1, 0.5), (1, 1, 0.5)]
+    assert sorted(r[0] for r in spark_rows(re_.invalid_owner_lists(props))) == [2, 3, 4, 5]

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import date
 
 import pytest
 from conftest import spark_rows
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from martlet.jobs import logs as log_jobs
 from martlet.jobs import real_estate as registry_jobs
+from martlet.sources import schemas
 from martlet.sources.files import write_csv
-from martlet.sources.tables import Tables
+from martlet.sources.tables import Tables, conform
 
 
 def test_typed_csv_ingest_matches_parquet(spark, small_dir):
@@ -49,3 +51,24 @@ def test_registry_reload_skips_a_missing_file(spark, small_dir):
     reloaded = spark.read.parquet(os.path.join(store, "properties"))
     assert reloaded.filter(F.col("owner_info").isNotNull()).count() == \
         t.properties.filter(F.col("owner_info").isNotNull()).count()
+
+
+def test_registry_checks_cover_the_files_that_are_there(spark):
+    root = tempfile.mkdtemp(prefix="martlet-part-")
+    spark.createDataFrame([(1, "x")], "owner_id bigint, full_name string").selectExpr(
+        "owner_id", "full_name", "1L AS passport_series", "1L AS passport_number", "'' AS passport_issued_by",
+        "'' AS address", "'' AS phone", "'' AS email").write.parquet(root + "/raw/owners.parquet")
+    spark.createDataFrame(
+        [(1, date(2024, 1, 1), 1, 9, 1, 5, "n"), (1, date(2024, 1, 2), 1, 1, 1, 5, "n")],
+        "transaction_id bigint, date date, property_id bigint, seller_id bigint, buyer_id bigint, "
+        "price bigint, notary string").write.parquet(root + "/raw/deals.parquet")
+    registry_jobs.load_registry(spark, root + "/raw", root + "/store")
+    assert spark_rows(spark.read.parquet(root + "/store/key_check")) == [("deals", 1, 2)]
+    assert spark_rows(spark.read.parquet(root + "/store/reference_check")) == [("deals.seller_id", 1, 9)]
+    with pytest.raises(FileNotFoundError, match="properties, price_history"):
+        registry_jobs.daily_refresh(spark, root + "/raw", root + "/store")
+
+
+def test_a_missing_column_is_an_error(spark):
+    with pytest.raises(ValueError, match="column date is missing"):
+        conform(spark.range(1).withColumnRenamed("id", "transaction_id"), schemas.TABLES["deals"])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from martlet.jobs import student_marts as jobs
 from martlet.sources.schemas import USER_LOGS
+from martlet.sources.store import TableStore
 
 AS_OF = datetime(2025, 6, 1, tzinfo=timezone.utc)
 
@@ -174,15 +175,24 @@ def test_tile_rerun_keeps_totals_of_a_pair_without_grade(spark, departments):
     assert got[2] == (5, 5, Decimal("1.67"), Decimal("1.00"), 3, "B")
 
 
-def test_merge_stages_new_contents_in_the_shared_folder(spark):
-    import glob
+def test_a_mart_broken_off_while_it_is_replaced_is_restored(spark):
+    store = new_store()
+    mart = jobs.refresh_grade_mart(spark, make_logs(spark, CASE), store, AS_OF)
+    before = sorted(spark_rows(mart), key=str)
+    # A run that dies between removing the old files and committing the new ones.
+    os.rename(store, store + "-gone")
+    os.mkdir(store)
+    again = jobs.refresh_grade_mart(spark, make_logs(spark, CASE[:0]), store, AS_OF)
+    assert sorted(spark_rows(again), key=str) == before
 
-    from martlet.session import shared_dir
 
-    store = new_store()
-    jobs.refresh_grade_mart(spark, make_logs(spark, CASE), store, AS_OF)
-    root = shared_dir(spark).replace("file:", "")
-    staged = glob.glob(os.path.join(root, "martlet-runs", "staged-mart-*"))
-    assert staged, "the merged grade mart is staged before the store is replaced"
-    newest = max(staged, key=os.path.getmtime)
-    assert spark.read.parquet(newest).count() == spark.read.parquet(store).count()
+def test_rejected_contents_leave_the_stored_table(spark):
+    store = TableStore(spark, new_store())
+    store.replace(spark.range(3))
+
+    def refuse(df):
+        raise ValueError("no")
+
+    with pytest.raises(ValueError):
+        store.replace(spark.range(5), check=refuse)
+    assert store.read().count() == 3

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from martlet.jobs import synth as jobs
 from martlet.plans import synth
+from martlet.plans.real_estate import listed_ids, owner_shares
+from martlet.sources.tables import Tables
 
 
 def test_hr_tables_keep_their_ranges(spark):
@@ -22,8 +24,9 @@ def test_hr_tables_keep_their_ranges(spark):
     for r in rows:
         age = (as_of - r.birth_date).days / 365.25
         assert 17.9 <= age <= 71.1
-        assert r.hire_date >= date(r.birth_date.year + 18, 1, 1) or \
-            (r.hire_date - r.birth_date).days >= 18 * 365
+        born = r.birth_date
+        assert (r.hire_date.year - born.year, r.hire_date.month, r.hire_date.day) >= (
+            18, born.month, min(born.day, 28))
         assert 40000 <= r.salary <= 150000
         assert 1 <= r.department_id <= 25 and 1 <= r.position_id <= 30
     active = sum(r.status == "active" for r in rows) / len(rows)
@@ -70,6 +73,17 @@ def test_registry_generators(spark, sf_dir):
     deals = jobs.synth_registry_deals(spark, sf_dir)
     assert deals.filter("seller_id = buyer_id").count() == 0
     assert deals.filter("price < 500000 or price > 30000000").count() == 0
+    owners = owner_shares(Tables(spark, sf_dir).properties).select(
+        "property_id", F.col("owner_id").alias("seller_id"))
+    assert deals.join(owners, ["property_id", "seller_id"], "left_anti").count() == 0
+
+
+def test_sellers_are_listed_owners_where_lists_are_missing(spark):
+    owners = spark.range(1, 9).selectExpr("id AS owner_id")
+    info = ['[{"owner_id":3,"share":1.0}]', None, "[]", '[{"owner_id":5', '[{"owner_id":7,"share":0.5}]']
+    props = spark.createDataFrame(list(enumerate(info)), "property_id bigint, owner_info string")
+    sold = {(r.property_id, r.seller_id) for r in synth.registry_deals(spark, props, owners, 200).collect()}
+    assert sold == {(0, 3), (4, 7)}
 
 
 def test_repeatable_under_any_partitioning(spark):
@@ -84,7 +98,7 @@ def test_repeatable_under_any_partitioning(spark):
 
 def test_notebook_registry_layout(spark, sf_dir):
     objects = jobs.synth_notebook_objects(spark, sf_dir)
-    links = synth.object_owner_links(objects)
+    links = objects.select("object_id", F.explode(listed_ids("owner_ids")).alias("owner_id"))
     per_object = links.groupBy("object_id").agg(F.count("*").alias("n"),
                                                 F.count_distinct("owner_id").alias("d"))
     assert per_object.filter("n < 1 or n > 2 or n != d").count() == 0
