@@ -25,18 +25,19 @@ SIMILAR_PERCENT = 80
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """Each document as one value beside its text, so that no column clashes with a result."""
-    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), "text")
+    """A text with its document's other columns as one value, so that none clashes with a result."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    return docs.select(F.struct(*others).alias("document"), "text")
 
 
-def unpacked(found: DataFrame, keep: Column) -> DataFrame:
-    return found.where(keep).select("document.*")
+def unpacked(found: DataFrame, keep: Column, columns: list[str]) -> DataFrame:
+    return found.where(keep).select("document.*", "text").select(*[F.col(f"`{c}`") for c in columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier does not take for toxic."""
     model = toxicity.fit(docs, table(spark, sf_dir, "labels").where(~held_out(0, 5)))
-    return unpacked(toxicity.score(packed(docs), model), F.col("toxicity") < TOXIC_SCORE)
+    return unpacked(toxicity.score(packed(docs), model), F.col("toxicity") < TOXIC_SCORE, docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth is benchmark text."""
     found = decontamination.find_items(packed(docs), table(spark, sf_dir, "benchmark"))
-    return unpacked(found, ~decontamination.is_contaminated())
+    return unpacked(found, ~decontamination.is_contaminated(), docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
