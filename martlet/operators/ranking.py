@@ -10,12 +10,14 @@ row of that key through one task. The operators here avoid that:
   the full sort key (which splits even a single dominant value), numbering
   rows inside each partition and adding the row counts of the partitions
   before it. Only one row per partition ever meets in one place.
-* ``ntile_over_all`` and ``percent_rank_over_all`` reproduce SQL's NTILE and
+* ``ntile_over_all`` and ``values_at_shares`` reproduce SQL's NTILE and
   PERCENT_RANK over the whole table from that index.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,22 +90,16 @@ def ntile_over_all(df: DataFrame, order: list, tiles: int,
     return indexed.withColumn(out_col, tile.cast("int")).drop("_i", "_total")
 
 
-def percent_rank_over_all(df: DataFrame, value, ascending: bool = True,
-                          tie_break: list | None = None,
-                          out_col: str = "percent_rank") -> DataFrame:
-    """SQL ``PERCENT_RANK() OVER (ORDER BY value)`` over the whole table.
+def values_at_shares(df: DataFrame, value: str, tie_break: list[str], shares: list[float]) -> list:
+    """The values at ``floor(share * (n - 1))`` of the whole table in ascending
+    order, nulls last; nothing for an empty table.
 
-    Nulls sort last ascending and first descending. Rows with equal values
-    share a rank: ``(rank - 1) / (n - 1)``, 0 when there is one row. The
-    first index of each distinct value is found by a grouped min, which is
-    combined map-side, and joined back on the value.
+    A row's percent rank is at most ``share`` exactly when its value is at most
+    the one found here, so rows can be banded without ranking each of them.
     """
-    tmp = df.withColumn("_v", _col(value))
-    order = [F.col("_v").asc_nulls_last() if ascending else F.col("_v").desc_nulls_first()]
-    order += [_col(c) for c in (tie_break or [])]
-    indexed = global_row_index(tmp, order, "_i")
-    first = indexed.groupBy("_v").agg(F.min("_i").alias("_below"))
-    joined = indexed.join(first, indexed["_v"].eqNullSafe(first["_v"])).drop(first["_v"])
-    pr = F.when(F.col("_total") <= 1, F.lit(0.0)).otherwise(
-        F.col("_below") / (F.col("_total") - F.lit(1)))
-    return joined.withColumn(out_col, pr).drop("_v", "_i", "_total", "_below")
+    order = [F.col(value).asc_nulls_last(), *[F.col(c) for c in tie_break]]
+    indexed = global_row_index(df.select(value, *tie_break), order, "_i")
+    wanted = [F.floor(share * (F.col("_total") - 1)) for share in shares]
+    found = indexed.filter(reduce(lambda a, b: a | b, [F.col("_i") == w for w in wanted])).select(
+        value, F.array(*[F.col("_i") == w for w in wanted]).alias("_at")).collect()
+    return [next(row[0] for row in found if row["_at"][k]) for k in range(len(shares))] if found else []

@@ -60,9 +60,12 @@ def test_distributed_ranks_equal_window_functions(spark, n):
     tiles = ranking.ntile_over_all(df, order, 4, "t")
     expected = df.withColumn("t", F.ntile(4).over(Window.orderBy(*order)))
     assert sorted(spark_rows(tiles)) == sorted(spark_rows(expected))
-    pr = ranking.percent_rank_over_all(df, "v", True, [F.col("id")], "p")
-    want = df.withColumn("p", F.percent_rank().over(Window.orderBy(F.col("v").asc_nulls_last())))
-    assert sorted(spark_rows(pr), key=str) == sorted(spark_rows(want), key=str)
+    cuts = ranking.values_at_shares(df, "v", ["id"], [0.25, 0.75])
+    ranks = df.withColumn("p", F.percent_rank().over(Window.orderBy(F.col("v").asc_nulls_last())))
+    for _, value, rank in spark_rows(ranks):
+        for cut, share in zip(cuts, [0.25, 0.75]):
+            assert (rank <= share) == (cut is None or value is not None and value <= cut)
+    assert ranking.values_at_shares(df.limit(0), "v", ["id"], [0.5]) == []
 
 
 def test_latest_by_breaks_ties_on_payload(spark):
