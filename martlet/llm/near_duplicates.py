@@ -133,8 +133,8 @@ def family_sets(docs: DataFrame, text: str, key: str, size: int, families: DataF
     to the join, which then drops them.
     """
     bit = F.shiftrightunsigned(F.xxhash64("node"), 64 - MEMBER_BITS)
-    cells = (families.groupBy(F.shiftright(bit, 6).alias("cell"))
-             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))).alias("bits")).toArrow())
+    one = F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))
+    cells = families.groupBy(F.shiftright(bit, 6).alias("cell")).agg(F.bit_or(one).alias("bits")).toArrow()
     table_bits = np.zeros(1 << MEMBER_BITS - 6, np.int64)
     table_bits[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
     shared = docs.sparkSession.sparkContext.broadcast(table_bits)
