@@ -3,9 +3,12 @@
 Each block of text passes points for its length and its commas to the element
 that holds it and, at a discount, to the elements around that. An element's
 points count less the more of its text lies in links. The element with most
-points is the main container; its siblings are kept if they score well beside
-it. Menus, adverts, forms, comments and other elements that say what they are
-by tag, role, class or id take no part.
+points is the main container. If an article or main element is around it, all
+in that counts as well, but for parts that are mostly links. Of what stands
+beside it, containers are kept if they score well, paragraphs if they read like
+text, and headings if what follows them is kept. Menus, adverts, forms,
+comments and other elements that say what they are by tag, role, class or id
+take no part.
 """
 
 from __future__ import annotations
@@ -62,9 +65,15 @@ LAYOUT_WORDS = frozenset({"has", "no", "with", "without"})
 MAIN_TAGS = frozenset({"article", "main"})
 MAIN_WORDS = frozenset({"article", "main", "content", "post", "entry", "story"})
 
+PARAGRAPHS = frozenset({"p", "pre"})
+HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+SENTENCE_END = re.compile(r"""[.!?:…。！？؟।]["'”’»)\]]*(?:\s|\Z)|[。！？]""")
+
 MAIN_POINTS = 25.0
 SIBLING_SHARE = 0.2
 LINK_LIMIT = 0.5
+LONG_PARAGRAPH = 80
+PARAGRAPH_LINK_LIMIT = 0.25
 
 
 class Page:
@@ -175,13 +184,37 @@ def main_text(html: str | None) -> str:
     scores = [(points[e] + MAIN_POINTS * (page.main[e] and length[e] > 0)) * (1 - linked[e] / max(length[e], 1))
               for e in range(size)]
     best = max(range(size), key=scores.__getitem__)
-    around = page.parent[best]
+    whole = best
+    while whole and page.tags[whole] not in MAIN_TAGS:
+        whole = page.parent[whole]
+    whole = whole or best
+    between, element = set(), best
+    while element != whole:
+        element = page.parent[element]
+        between.add(element)
+
     kept = [False] * size
-    for element in range(size):
+    kept[whole] = True
+    if whole:
+        sentences = {element for element, text, _ in page.blocks if SENTENCE_END.search(text)}
+        follows = False
+        for element in range(size - 1, 0, -1):
+            if page.parent[element] != page.parent[whole] or not length[element] or element == whole:
+                follows |= element == whole
+                continue
+            tag, in_links = page.tags[element], linked[element] / length[element]
+            kept[element] = in_links <= LINK_LIMIT and (
+                scores[element] >= SIBLING_SHARE * scores[best] or tag in HEADINGS and follows
+                or tag in PARAGRAPHS and (in_links < PARAGRAPH_LINK_LIMIT if length[element] > LONG_PARAGRAPH
+                                          else not in_links and element in sentences))
+            # A short line between a heading and its text, such as a date, does not part them.
+            follows = kept[element] or follows and tag in PARAGRAPHS
+    for element in range(1, size):
         parent = page.parent[element]
-        kept[element] = element == best or element > 0 and (
-            kept[parent] or best > 0 and parent == around and scores[element] >= SIBLING_SHARE * scores[best]
-            and linked[element] <= LINK_LIMIT * length[element])
+        if kept[parent]:
+            # A title often links to its own page.
+            kept[element] = (parent not in between or element in between or element == best
+                             or page.tags[element] in HEADINGS or linked[element] <= LINK_LIMIT * length[element])
     return "\n".join(text for element, text, _ in page.blocks if kept[element])
 
 

@@ -132,6 +132,19 @@ PAGES = {
     "<div><p>First, second.</p><ul><li>a<li>b</ul></div></div>": "First, second.\na\nb",
 }
 
+BODY = "<p>A long paragraph, with commas, and more, of the same text.</p>" * 20
+BODY_TEXT = "\n".join(["A long paragraph, with commas, and more, of the same text."] * 20)
+LINKS = "<div><a href=a>One other page</a> <a href=b>Another one</a></div>"
+NESTED_PAGES = {
+    f"<article><h1><a href=x>Title</a></h1><p>Lead.</p><div class='entry-content'>{BODY}</div>{LINKS}</article>":
+        f"Title\nLead.\n{BODY_TEXT}",
+    f"<main><section>{BODY}</section><section><h2>More</h2><p>Short</p></section></main>": f"{BODY_TEXT}\nMore\nShort",
+    f"<div><h1>Title</h1><p>12 May</p><p>Lead.</p><div>{BODY}</div><h2>See also</h2>{LINKS}</div>":
+        f"Title\nLead.\n{BODY_TEXT}",
+    f"<div><h2>See also</h2>{LINKS}<div>{BODY}</div><p>Last words.</p><p><a href=x>Next.</a></p></div>":
+        f"{BODY_TEXT}\nLast words.",
+}
+
 
 def test_main_text_of_pages(spark):
     rows = [(i, f"u{i}", html) for i, html in enumerate(PAGES)]
@@ -139,6 +152,11 @@ def test_main_text_of_pages(spark):
     assert {r.page_id: r.text for r in got} == dict(enumerate(PAGES.values()))
 
 
+@pytest.mark.parametrize("page", NESTED_PAGES)
+def test_text_beside_the_longest_part_is_kept(page):
+    assert html_text.main_text(page) == NESTED_PAGES[page]
+
+
 def test_deep_and_unclosed_markup():
     assert html_text.main_text("<div>" * 3000 + "<p>deep") == "deep"
     assert html_text.main_text("<p>a <!-- open") == "a"
