@@ -3,12 +3,15 @@
 Emails, IP addresses, card and phone numbers are found by their form. They are
 the seeds for finding identifiers of other forms:
 
-1. Every token with a digit or an ``@`` is a possible identifier. The words
-   beside it, with its rough shape, are its lexical patterns.
+1. Every token with an ``@`` or several digits is a possible identifier, and
+   so is a row of digit groups such as ``555 0123``. The words beside it, with
+   its rough shape, are its lexical patterns.
 2. Patterns and tokens form a graph. A pattern is trusted for a kind when
-   nearly all different tokens in it are known to be of that kind; a token is
-   then known as well when the patterns it stands in are trusted. Spark scores
-   both sides in turns, so known tokens lead to patterns and those to tokens.
+   tokens known to be of that kind far outweigh the others in it: those of
+   other kinds and those that are plainly something else, such as dates, count
+   in full, unknown ones in part. A token is then known as well when the
+   patterns it stands in are trusted. Spark scores both sides in turns, so
+   known tokens lead to patterns and those to tokens.
 3. Occurrences of tokens learned this way are added to the spans.
 
 The spans found by form always stay.
@@ -19,6 +22,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from hashlib import sha256
+from sys import maxsize
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,16 +42,23 @@ NO_DIGIT = re.compile(r"[^0-9]")
 
 POSSIBLE = re.compile(r"[0-9@]\S*")
 WORD = re.compile(r"\w+")
+GROUPS = re.compile(r"(?<![\w@+.,/-])\(?[0-9]++\)?(?:[ -]\(?[0-9]++\)?)++")
+# Dates, times, amounts and web addresses.
+OTHER = re.compile(r"(?:19|20)\d\d([-/.])\d\d?\1\d\d?(?:t[\d:.z+-]*)?|\d\d?([-/.])\d\d?\2(?:19|20)\d\d"
+                   r"|\d\d?:\d\d(?::\d\d)?(?:\.\d+)?|\d{1,3}(?:,\d{3})+(?:\.\d+)?|\w+://.*")
 EDGES = "\"'`.,;:!?()[]{}<>*#$%&|="
 LEAST_DIGITS = 5
+MOST_DIGITS = 19
+CARD_DIGITS = 14
 NEAR = 60
 
 LEAST_SUPPORT = 5
 LEAST_TRUST = 0.9
+UNKNOWN_SHARE = 0.25
 ROUNDS = 3
 
 SPAN = "struct<kind:string,start:int,end:int>"
-TOKEN = "struct<kind:string,value:string,start:int,end:int,patterns:array<string>>"
+TOKEN = "struct<kind:string,value:string,start:int,end:int,against:double,patterns:array<string>>"
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -103,26 +114,61 @@ def shape(value: str) -> str:
     return "digits" if not any(map(str.isalpha, value)) else "mixed"
 
 
+def apart(places: Iterator[tuple[int, int]], spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """Those of some places that overlap no span; both are in order."""
+    ahead = iter([*spans, (maxsize, 0, maxsize)])
+    begin, _, stop = next(ahead)
+    for start, end in places:
+        while stop <= start:
+            begin, _, stop = next(ahead)
+        if begin >= end:
+            yield start, end
+
+
+def digit_tokens(text: str) -> Iterator[tuple[int, int]]:
+    """Tokens between blanks that hold a digit or an ``@``."""
+    done = 0
+    for match in POSSIBLE.finditer(text):
+        start, done_before, done = match.start(), done, match.end()
+        while start > done_before and not text[start - 1].isspace():
+            start -= 1
+        yield start, done
+
+
+def group_rows(text: str) -> Iterator[tuple[int, int]]:
+    """Digit groups with blanks between them that can be one number."""
+    for match in GROUPS.finditer(text):
+        if (" " in match[0] and LEAST_DIGITS <= len(NO_DIGIT.sub("", match[0])) <= MOST_DIGITS
+                and not text[match.end():match.end() + 1].isalnum()):
+            yield match.span()
+
+
+def weight_against(value: str) -> float:
+    """How much an unknown token counts against the patterns it stands in."""
+    digits = NO_DIGIT.sub("", value)
+    # A number as long as a card's would have been found if it were one.
+    plain = OTHER.fullmatch(value) or len(digits) >= CARD_DIGITS and shape(value) == "digits"
+    return 1.0 if plain else UNKNOWN_SHARE
+
+
 def possible_identifiers(text: str | None, spans: list[tuple[int, int, int]]) -> list[dict]:
     """Found spans and other tokens like identifiers, with the patterns they stand in."""
     if not text:
         return []
-    tokens = [(start, end, KINDS[kind]) for start, kind, end in spans]
-    done, ahead = 0, iter([*spans, (len(text) + 1, 0, len(text) + 1)])
-    begin, _, stop = next(ahead)
-    for match in POSSIBLE.finditer(text):
-        start, end = match.span()
-        while start > done and not text[start - 1].isspace():
-            start -= 1
-        done = end
-        while stop <= start:
-            begin, _, stop = next(ahead)
+    tokens = [(start, end, KINDS[kind], 0.0) for start, kind, end in spans]
+    rows = list(apart(group_rows(text), spans))
+    tokens += [(start, end, None, weight_against(text[start:end])) for start, end in rows]
+    single = list(apart(digit_tokens(text), spans))
+    alone = set(apart(single, [(start, 0, end) for start, end in rows]))
+    for start, end in single:
         value = text[start:end].strip(EDGES)
-        if begin >= end and value and ("@" in value or sum(map(str.isdigit, value)) >= LEAST_DIGITS):
+        if value and ("@" in value or sum(map(str.isdigit, value)) >= LEAST_DIGITS):
+            # A long group in a row may be a number of its own, but the row counts already.
+            against = weight_against(value.lower()) if (start, end) in alone else 0.0
             start = text.index(value, start)
-            tokens.append((start, start + len(value), None))
+            tokens.append((start, start + len(value), None, against))
     found = []
-    for start, end, kind in tokens:
+    for start, end, kind, against in tokens:
         value = text[start:end].lower()
         before = WORD.findall(text[max(0, start - NEAR):start].lower())[-2:]
         after = WORD.findall(text[end:end + NEAR].lower())[:2]
@@ -135,7 +181,7 @@ def possible_identifiers(text: str | None, spans: list[tuple[int, int, int]]) ->
             patterns.append(f"{before[-1]} _ {after[0]}")
         patterns = [f"{shape(value)}|{pattern}" for pattern in patterns]
         found.append({"kind": kind, "value": sha256(value.encode()).hexdigest()[:32],
-                      "start": start, "end": end, "patterns": patterns})
+                      "start": start, "end": end, "against": against, "patterns": patterns})
     return found
 
 
@@ -165,7 +211,7 @@ def scan(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
 SPANS_ARROW = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 TOKENS_ARROW = pa.list_(pa.struct([
     ("kind", pa.string()), ("value", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
-    ("patterns", pa.list_(pa.string()))]))
+    ("against", pa.float64()), ("patterns", pa.list_(pa.string()))]))
 
 
 def learn_identifiers(scanned: DataFrame, rounds: int = ROUNDS, least_support: int = LEAST_SUPPORT,
@@ -173,8 +219,9 @@ def learn_identifiers(scanned: DataFrame, rounds: int = ROUNDS, least_support: i
     """``value`` and ``kind`` of tokens that only their patterns give away."""
     tokens = scanned.select(F.explode("tokens").alias("t"))
     # One row per pattern and different token, so copies of a text add nothing.
-    graph = stored(tokens.select("t.value", "t.kind", F.explode("t.patterns").alias("pattern"))
-                   .groupBy("pattern", "value").agg(F.min("kind").alias("seed")), "identifier-patterns")
+    graph = stored(tokens.select("t.value", "t.kind", "t.against", F.explode("t.patterns").alias("pattern"))
+                   .groupBy("pattern", "value").agg(F.min("kind").alias("seed"), F.max("against").alias("against")),
+                   "identifier-patterns")
     learned = None
     for _ in range(rounds):
         sure = F.when(F.col("seed").isNotNull(), 1.0)
@@ -183,12 +230,14 @@ def learn_identifiers(scanned: DataFrame, rounds: int = ROUNDS, least_support: i
             known = known.withColumns({"seed": F.coalesce("seed", "kind"), "sure": F.coalesce(sure, "trust")})
         else:
             known = known.withColumn("sure", sure)
-        # Sums per kind; a pattern is trusted for the kind that nearly all its tokens have.
+        # Sums per kind; a pattern is trusted for the kind that outweighs all else in it.
         sums = [F.sum(F.when(F.col("seed") == k, F.col("sure")).otherwise(0.0)).alias(k) for k in KINDS]
+        unknown = F.sum(F.when(F.col("seed").isNull(), F.col("against")).otherwise(0.0)).alias("unknown")
         best = F.greatest(*KINDS)
-        trusted = (known.groupBy("pattern").agg(F.count(F.lit(1)).alias("n"), *sums)
-                   .where((best >= least_support) & (best >= least_trust * F.col("n")))
-                   .select("pattern", (best / F.col("n")).alias("trust"),
+        trust = best / sum((F.col(k) for k in KINDS), F.col("unknown"))
+        trusted = (known.groupBy("pattern").agg(unknown, *sums)
+                   .where((best >= least_support) & (trust >= least_trust))
+                   .select("pattern", trust.alias("trust"),
                            F.coalesce(*[F.when(F.col(k) == best, k) for k in KINDS]).alias("kind")))
         # A token is of a kind unless all of its trusted patterns are wrong.
         doubt = F.exp(F.sum(F.log(1.0 - F.least(F.col("trust"), F.lit(0.99)))))

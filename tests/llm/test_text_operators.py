@@ -122,6 +122,22 @@ def test_identifiers_are_learned_from_their_context(spark):
     assert [hidden[k] for k in (61, 62, 63)] == [texts[61], None, ""]
 
 
+def test_few_known_numbers_lead_to_others_in_their_place(spark):
+    # Made-up numbers: six phone numbers of known form and two short ones after
+    # the same words; six card numbers and two that fail the check digit.
+    cards = ["4000000000000002", "4111111111111111", "4012888888881881", "4242424242424242", "5555555555554444",
+             "5105105105105100"]
+    texts = [f"Please ring me at +1 212 555 010{i} tonight" for i in range(6)]
+    texts += ["Please ring me at 555 0123 tonight", "Please ring me at (555) 01-99, thanks"]
+    texts += [f"Parcel with number {n} arrived" for n in [*cards, "4000000000000003", "4111111111111112"]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert [len(personal_data.base_spans(t)) for t in texts] == [1] * 6 + [0] * 2 + [1] * 6 + [0] * 2
+    hidden = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
+    assert hidden[0] == hidden[6] == "Please ring me at [PHONE] tonight"
+    assert hidden[7] == "Please ring me at [PHONE], thanks"
+    assert [hidden[k] for k in (14, 15)] == texts[14:]
+
+
 PAGES = {
     None: "", "": "", "plain &lt;text&gt; &amp; more": "plain <text> & more", "<p>": "",
     "<article><h1>Title</h1><p><b>One,\n two<br>three<p>Four</article>": "Title\nOne, two three\nFour",
