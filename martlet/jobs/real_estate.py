@@ -41,13 +41,17 @@ def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_price_mart_csv(spark: SparkSession, mart: DataFrame, folder: str) -> DataFrame:
     """Write the mart as CSV files with a header and return them read back."""
     write_csv(mart, folder)
-    return read_csv(spark, folder, schemas.PRICE_MART)
+    return read_csv(spark, folder, schemas.PRICE_MART, line_breaks=True)
 
 
-def load_registry(spark: SparkSession, raw_dir: str, store_dir: str) -> DataFrame:
+def load_registry(spark: SparkSession, raw_dir: str, store_dir: str,
+                  line_breaks: bool = False) -> DataFrame:
     """Replace each stored registry table by its raw file and report the rows
     read per table; a missing file is skipped. Key and reference checks of
-    what was loaded run after that and are written beside the tables."""
+    what was loaded run after that and are written beside the tables.
+
+    CSV files whose quoted fields hold line breaks need ``line_breaks``; each
+    is then read by one task. A damaged row stops the load."""
     loaded = {}
     for name in REGISTRY_TABLES:
         path = find_raw(spark, raw_dir, name)
@@ -55,7 +59,7 @@ def load_registry(spark: SparkSession, raw_dir: str, store_dir: str) -> DataFram
             log.warning("registry file for %s not found under %s; skipped", name, raw_dir)
             continue
         schema = schemas.TABLES[name]
-        raw = conform(read_raw(spark, path, schema), schema)
+        raw = conform(read_raw(spark, path, schema, line_breaks), schema)
         store = TableStore(spark, os.path.join(store_dir, name), schemas.TABLES[name])
         loaded[name] = store.replace(raw)
     counts = None
@@ -88,20 +92,22 @@ def generate_registry_files(spark: SparkSession, out_dir: str, n_owners: int,
 
 
 def daily_refresh(spark: SparkSession, raw_dir: str, store_dir: str,
-                  generate_owners: int | None = None, seed: int = 42) -> DataFrame:
+                  generate_owners: int | None = None, seed: int = 42,
+                  line_breaks: bool = False) -> DataFrame:
     """Reload the registry, check it, rebuild the price mart and write the
     four report tables; returns one row per written table with its size.
 
     With ``generate_owners`` the raw files are first generated into
     ``raw_dir`` for that many owners instead of being received there. The
     run stops if a raw file is missing, before it replaces anything.
+    ``line_breaks`` is as in ``load_registry``.
     """
     if generate_owners:
         generate_registry_files(spark, raw_dir, generate_owners, seed)
     missing = [name for name in REGISTRY_TABLES if find_raw(spark, raw_dir, name) is None]
     if missing:
         raise FileNotFoundError(f"no registry file for {', '.join(missing)} under {raw_dir}")
-    load_registry(spark, raw_dir, store_dir)
+    load_registry(spark, raw_dir, store_dir, line_breaks)
     stored = {n: TableStore(spark, os.path.join(store_dir, n), schemas.TABLES[n]).read()
               for n in REGISTRY_TABLES}
     mart = refresh_price_mart(spark, stored["deals"], stored["properties"],

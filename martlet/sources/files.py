@@ -40,10 +40,13 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.options(**CSV_OPTIONS).mode(mode).csv(path)
 
 
-def read_raw(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a raw registry file by its extension (``.csv`` or Parquet)."""
+def read_raw(spark: SparkSession, path: str, schema=None, line_breaks: bool = False) -> DataFrame:
+    """Read a raw registry file by its extension (``.csv`` or Parquet).
+
+    A damaged CSV row fails the read, as does a field with a line break
+    without ``line_breaks``."""
     if path.endswith(".csv"):
-        return read_csv(spark, path, schema)
+        return read_csv(spark, path, schema, strict=True, line_breaks=line_breaks)
     return spark.read.parquet(path)
 
 

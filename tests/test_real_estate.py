@@ -147,6 +147,9 @@ def test_csv_export_round_trip(spark, sf_dir):
     folder = os.path.join(tempfile.mkdtemp(prefix="martlet-csv-"), "out")
     back = jobs.export_price_mart_csv(spark, mart, folder)
     assert_same_rows(spark_rows(back), spark_rows(mart))
+    broken = mart.withColumn("district", F.concat("district", F.lit("\nNorth")))
+    back = jobs.export_price_mart_csv(spark, broken, folder + "-lines")
+    assert_same_rows(spark_rows(back), spark_rows(broken))
 
 
 def test_csv_round_trip_keeps_text(spark):

@@ -53,6 +53,18 @@ def test_registry_reload_skips_a_missing_file(spark, small_dir):
         t.properties.filter(F.col("owner_info").isNotNull()).count()
 
 
+def test_registry_files_with_line_breaks_load_whole_or_not_at_all(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="martlet-breaks-")
+    # Made-up addresses of two lines.
+    owners = Tables(spark, small_dir).owners.limit(5).withColumn("address", F.lit("1 Main St\nFlat 2"))
+    write_csv(owners, root + "/raw/owners.csv")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        registry_jobs.load_registry(spark, root + "/raw", root + "/store")
+    counts = registry_jobs.load_registry(spark, root + "/raw", root + "/store2", line_breaks=True)
+    assert spark_rows(counts) == [("owners", 5)]
+    assert {r.address for r in spark.read.parquet(root + "/store2/owners").collect()} == {"1 Main St\nFlat 2"}
+
+
 def test_registry_checks_cover_the_files_that_are_there(spark):
     root = tempfile.mkdtemp(prefix="martlet-part-")
     spark.createDataFrame([(1, "x")], "owner_id bigint, full_name string").selectExpr(
