@@ -131,10 +131,11 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", key
         "rest", F.col("target") - F.col("whole") * F.col("source_size")), "mix-targets")
 
     of_source = sources.withColumnRenamed("source", "_source")
-    chance = F.least(F.col("rest") * F.col("preference") / F.col("preferred"), F.lit(SURE))
+    chance = F.coalesce(F.try_divide(F.col("rest") * F.col("preference"), F.col("preferred")), F.lit(0.0))
+    chance = F.least(chance, F.lit(SURE))
     # The ratio q of both odds, as q / (1 + q) to lie between 0 and 1.
     against = F.col("draw") * (1 - chance)
-    place = F.coalesce(against / (against + chance * (1 - F.col("draw"))), F.lit(1.0))
+    place = against / (against + chance * (1 - F.col("draw")))
     rows = own.join(of_source, F.col("source").eqNullSafe(F.col("_source"))).select(
         "key", "source", "size", "source_size", "target", "whole", place.alias("place"))
     spans = _filled(rows.select("source", "size", "place"), sources)

@@ -8,20 +8,18 @@ with steps that double until they pass the wanted end and a binary search
 within the last step. The last tokens of a group on both sides are linked, and
 links are counted over all texts, which shows what usually stands for what.
 
-Both tokenizers start anew at a blank after any other visible character, so a
-text can be aligned stretch by stretch. A Python worker aligns a stretch once
-and keeps the result.
+Both tokenizers start a token at a blank after a visible character. The search
+therefore begins at the same word in the longer list and takes few steps. All
+texts of a batch are searched side by side.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from hashlib import sha256
 from itertools import chain
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +32,6 @@ from martlet.llm.sentencepiece_codec import BLANK, read_model
 BYTE_FILE = "byte_bpe_50k.json"
 # How the byte-level vocabulary cuts a text into words before it merges bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-WIDE_BLANK = re.compile(r"\s ")
-STRETCH = re.compile(r"(?<=\S) ")
-KEPT_STRETCHES = 250_000
 
 
 def gallop(ends: np.ndarray, within: np.ndarray, low: np.ndarray) -> np.ndarray:
@@ -45,28 +40,32 @@ def gallop(ends: np.ndarray, within: np.ndarray, low: np.ndarray) -> np.ndarray:
     All searches run side by side: steps double until they reach the end, then
     the last step is halved.
     """
-    high, step = low, 1
-    while (behind := within[np.minimum(high, len(within) - 1)] < ends).any():
-        low, high = np.where(behind, high + 1, low), np.where(behind, high + step, high)
+    low, high, step = low.copy(), low.copy(), 1
+    searching = np.arange(len(ends))
+    while len(searching := searching[within[np.minimum(high[searching], len(within) - 1)] < ends[searching]]):
+        low[searching] = high[searching] + 1
+        high[searching] += step
         step *= 2
-    while (apart := low < high).any():
-        middle = (low + high) // 2
-        behind = within[np.minimum(middle, len(within) - 1)] < ends
-        low, high = np.where(apart & behind, middle + 1, low), np.where(apart & ~behind, middle, high)
+    searching = np.flatnonzero(low < high)
+    while len(searching):
+        middle = (low[searching] + high[searching]) // 2
+        behind = within[np.minimum(middle, len(within) - 1)] < ends[searching]
+        low[searching[behind]] = middle[behind] + 1
+        high[searching[~behind]] = middle[~behind]
+        searching = searching[low[searching] < high[searching]]
     return low
 
 
-def common_ends(left: np.ndarray, right: np.ndarray, left_sizes: np.ndarray,
-                right_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def common_ends(left: np.ndarray, right: np.ndarray, left_starts: np.ndarray,
+                right_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places in two ascending arrays that hold the same value.
 
-    Both arrays are made of as many parts, of the given sizes, which end
-    together. The shorter array is searched for in the longer one.
+    Both arrays consist of as many parts, which begin at the given places and
+    end together. The shorter array is searched for in the longer one.
     """
     if len(left) > len(right):
-        return common_ends(right, left, right_sizes, left_sizes)[::-1]
-    starts = np.cumsum(right_sizes) - right_sizes
-    places = gallop(left, right, np.repeat(starts, left_sizes))
+        return common_ends(right, left, right_starts, left_starts)[::-1]
+    places = gallop(left, right, np.repeat(right_starts, np.diff(np.append(left_starts, len(left)))))
     common = np.flatnonzero(right[places] == left)
     return common, places[common]
 
@@ -82,97 +81,112 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}
 
 
-class Aligner(dict):
-    """Two tokenizers, and the alignment of every stretch seen so far.
+class Vocabulary:
+    """What the tokens of one vocabulary spell, by id."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.sizes = np.fromiter(map(len, tokens), np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.after_blank = np.array([t[:1] == b" " for t in tokens])
+        self.visible = np.array([t[-1:] > b" " and t[-1:] < b"\x7f" for t in tokens])
+        self.numbers = [str(i) for i in range(len(tokens))]
+
+    def spell(self, ids: np.ndarray) -> np.ndarray:
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        return self.bytes[np.arange(sizes.sum()) + np.repeat(self.starts[ids] - ends + sizes, sizes)]
+
+    def word_starts(self, ids: np.ndarray) -> np.ndarray:
+        """Where a token starts with a blank right after a visible ASCII character."""
+        return np.append(0, np.flatnonzero(self.visible[ids[:-1]] & self.after_blank[ids[1:]]) + 1)
 
-    A stretch, without the blank before it, maps to its groups as text, its
-    number of tokens on both sides, and its links.
-    """
+
+class Aligner:
+    """Two tokenizers and what their tokens spell."""
 
     def __init__(self, byte_vocabulary: str, model: bytes):
-        super().__init__()
         from sentencepiece import SentencePieceProcessor
         from tiktoken import Encoding
 
         letters = byte_letters()
-        special = {t["id"] for t in json.loads(byte_vocabulary)["added_tokens"] if t["special"]}
-        tokens = {i: bytes(letters[c] for c in token)
-                  for token, i in json.loads(byte_vocabulary)["model"]["vocab"].items() if i not in special}
+        vocabulary = json.loads(byte_vocabulary)
+        special = {t["id"] for t in vocabulary["added_tokens"] if t["special"]}
+        ranks = {bytes(letters[c] for c in token): i
+                 for token, i in vocabulary["model"]["vocab"].items() if i not in special}
+        spelled = dict(zip(ranks.values(), ranks))
+        self.vocabulary = byte_vocabulary
         # Ids follow the order of merges, so they serve as ranks.
-        self.left = Encoding("bytes", pat_str=WORDS, special_tokens={},
-                             mergeable_ranks={token: i for i, token in tokens.items()})
+        self.left = Encoding("bytes", pat_str=WORDS, special_tokens={}, mergeable_ranks=ranks)
+        self.a = Vocabulary([spelled.get(i, b"") for i in range(max(spelled) + 1)])
         self.right = SentencePieceProcessor(model_proto=model)
-        pieces = [(i, self.right.id_to_piece(i)) for i in range(self.right.vocab_size())]
-        self.left_bytes = tokens
-        self.right_bytes = {i: bytes([int(p[3:5], 16)]) if self.right.is_byte(i) else p.replace(BLANK, " ").encode()
-                            for i, p in pieces}
-        self.blank = [self.right.piece_to_id(BLANK)]
-        self.unlike: set[str] = set()
-        # How a token is written: after another one of its group, as the first
-        # of a group, or as the first of a stretch.
-        self.left_size = max(tokens) + 1
-        self.written = [sign + str(i) for sign in ",;\n" for i in range(self.left_size)]
-        self.written += [sign + str(i) for sign in ",|" for i, _ in pieces]
-
-    def learn(self, stretches: Iterable[str]) -> None:
-        """Align stretches that are not known yet."""
-        new = [s for s in stretches if s not in self]
-        encode = self.left.encode_ordinary
-        # The library gives an empty text no ids; inside a text it is a lone blank.
-        both = [(s, encode(" " + s), b or self.blank) for s, b in zip(
-            new, self.right.encode(new, num_threads=1), strict=True)]
-        spelled = [(s, a, b) for s, a, b in both if b"".join(map(self.left_bytes.__getitem__, a))
-                   == b"".join(map(self.right_bytes.__getitem__, b)) == b" " + s.encode()]
-        if len(spelled) < len(new):
-            unlike = set(new).difference(s for s, _, _ in spelled)
-            self.unlike |= unlike
-            self.update(dict.fromkeys(unlike, ("", 0, 0, ())))
-        if spelled:
-            self._align(*zip(*spelled))
-
-    def _align(self, stretches: tuple[str, ...], left: tuple[list[int], ...], right: tuple[list[int], ...]) -> None:
-        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (left, right))
-        a_sizes, b_sizes = (np.fromiter(map(len, ids), np.int64) for ids in (left, right))
-        a_ends, b_ends = (np.cumsum(np.fromiter(map(len, map(known.__getitem__, ids.tolist())), np.int64))
-                          for known, ids in ((self.left_bytes, a), (self.right_bytes, b)))
-        a_last, b_last = common_ends(a_ends, b_ends, a_sizes, b_sizes)
+        pieces = [self.right.id_to_piece(i) for i in range(self.right.vocab_size())]
+        self.b = Vocabulary([bytes([int(p[3:5], 16)]) if self.right.is_byte(i) else p.replace(BLANK, " ").encode()
+                             for i, p in enumerate(pieces)])
+        # A token is written after another one of its group, as the first of a
+        # group, or as the first of a text.
+        self.written = [sign + n for sign in ",;\n" for n in self.a.numbers]
+        self.written += [sign + n for sign in ",|" for n in self.b.numbers]
+
+    def encode_bytes(self, text: str) -> np.ndarray:
+        """Ids of a text in the byte-level vocabulary."""
+        try:
+            return self.left.encode_to_numpy(text, disallowed_special=())
+        except ValueError:
+            # The fast library gives up on very long white space.
+            from tokenizers import Tokenizer
+
+            slow = Tokenizer.from_str(self.vocabulary)
+            slow.encode_special_tokens = True
+            return np.array(slow.encode(text, add_special_tokens=False).ids, np.int64)
+
+    def encode(self, texts: list[str]) -> tuple[list[int], tuple, tuple]:
+        """The places of texts that have tokens; for both sides, all ids and how many each such text has.
+
+        A text has none if it is empty or one side does not spell it out.
+        """
+        places = [i for i, t in enumerate(texts) if t]
+        texts = [texts[i] for i in places]
+        left = _flat([self.encode_bytes(" " + t) for t in texts])
+        right = _flat(self.right.encode(texts, num_threads=1) if texts else [])
+        if not self.spells(left[0], right[0], texts):
+            parts = [np.split(ids, np.cumsum(sizes)[:-1]) for ids, sizes in (left, right)]
+            kept = [i for i, t in enumerate(texts) if self.spells(parts[0][i], parts[1][i], [t])]
+            places = [places[i] for i in kept]
+            left, right = (_flat([side[i] for i in kept]) for side in parts)
+        return places, left, right
+
+    def spells(self, left: np.ndarray, right: np.ndarray, texts: list[str]) -> bool:
+        expected = np.frombuffer("".join([" " + t for t in texts]).encode(), np.uint8)
+        return np.array_equal(self.a.spell(left), expected) and np.array_equal(self.b.spell(right), expected)
+
+    def align(self, a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The groups of texts with these ids, written as text; their links, and how many each text has."""
+        a_last, b_last = common_ends(np.cumsum(self.a.sizes[a]), np.cumsum(self.b.sizes[b]),
+                                     self.a.word_starts(a), self.b.word_starts(b))
         a_first, b_first = (np.append(0, last[:-1] + 1) for last in (a_last, b_last))
+        text_ends = np.cumsum(a_sizes)
+
         # Each group writes its tokens of the left side, then those of the right.
         order = np.empty(len(a) + len(b), np.int64)
         sign = np.zeros(len(a), np.int64)
         sign[a_first] = 1
-        sign[np.cumsum(a_sizes) - a_sizes] = 2
-        order[np.arange(len(a)) + np.repeat(b_first, a_last - a_first + 1)] = a + sign * self.left_size
+        sign[np.append(0, text_ends[:-1])] = 2
+        order[np.arange(len(a)) + np.repeat(b_first, a_last - a_first + 1)] = a + sign * len(self.a.sizes)
         sign = np.zeros(len(b), np.int64)
         sign[b_first] = 1
         order[np.arange(len(b)) + np.repeat(a_last + 1, b_last - b_first + 1)] = (
-            b + sign * len(self.right_bytes) + 3 * self.left_size)
+            b + sign * len(self.b.sizes) + 3 * len(self.a.sizes))
         groups = "".join(map(self.written.__getitem__, order.tolist()))[1:].split("\n")
-        links = (a[a_last] * len(self.right_bytes) + b[b_last]).tolist()
-        ends = np.searchsorted(a_last, np.cumsum(a_sizes)).tolist()
-        self.update(zip(stretches, zip(groups, a_sizes.tolist(), b_sizes.tolist(), (
-            tuple(links[first:last]) for first, last in zip([0, *ends], ends)))))
-
-    def align(self, texts: list[str | None]) -> list[tuple[str, int, int, list[int]]]:
-        """Groups, token numbers and links of each text."""
-        if len(self) > KEPT_STRETCHES:
-            self.clear()
-            self.unlike.clear()
-        cut = [stretches_of(t) if t else [] for t in texts]
-        self.learn(set(chain.from_iterable(cut)))
-        found = []
-        for own in cut:
-            if self.unlike and not self.unlike.isdisjoint(own):
-                own = []
-            known = list(map(self.__getitem__, own))
-            found.append((";".join(map(itemgetter(0), known)), sum(map(itemgetter(1), known)),
-                          sum(map(itemgetter(2), known)), list(chain.from_iterable(map(itemgetter(3), known)))))
-        return found
-
-
-def stretches_of(text: str) -> list[str]:
-    """A text cut at each blank that follows a visible character; these blanks are left out."""
-    return STRETCH.split(text) if WIDE_BLANK.search(text) else text.split(" ")
+        return (groups, a[a_last] * len(self.b.sizes) + b[b_last],
+                np.diff(np.append(0, np.searchsorted(a_last, text_ends))))
+
+
+def _flat(ids: list) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+    if ids and isinstance(ids[0], np.ndarray):
+        return np.concatenate(ids).astype(np.int64), sizes
+    return np.fromiter(chain.from_iterable(ids), np.int64, sizes.sum()), sizes
 
 
 _aligners: dict[bytes, Aligner] = {}
@@ -221,12 +235,18 @@ def align_texts(docs: DataFrame, byte_vocabulary: str, model: bytes, text: str =
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = aligner(byte_vocabulary, model)
         for batch in slices(batches, "_text"):
-            found, a, b, links = zip(*own.align(batch.column(batch.num_columns - 1).to_pylist()))
-            if digests:
-                found = [sha256(g.encode()).hexdigest() if g else "" for g in found]
+            places, left, right = own.encode(batch.column(batch.num_columns - 1).to_pylist())
+            written, (n_a, n_b, n_links) = [""] * batch.num_rows, np.zeros((3, batch.num_rows), np.int64)
+            links = np.empty(0, np.int64)
+            if places:
+                (a, n_a[places]), (b, n_b[places]) = left, right
+                found, links, n_links[places] = own.align(a, b, left[1])
+                for place, text in zip(places, found, strict=True):
+                    written[place] = sha256(text.encode()).hexdigest() if digests else text
+            ends = np.append(0, np.cumsum(n_links)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(found, pa.string()),
-                 pa.array(links, pa.list_(pa.int64()))], names=names)
+                [*batch.columns[:-1], pa.array(n_a), pa.array(n_b), pa.array(written, pa.string()),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(links))], names=names)
 
     aligned = stored(source.mapInArrow(align, f"{kept}n_a bigint, n_b bigint, {groups} string, links array<bigint>"),
                      "aligned")
@@ -234,7 +254,7 @@ def align_texts(docs: DataFrame, byte_vocabulary: str, model: bytes, text: str =
     # different links than the vocabularies have bytes, whatever the corpus.
     counts = link_counts(aligned).toArrow().sort_by("link")
     links, numbers = (counts[c].to_numpy() for c in ("link", "n"))
-    piece = links % len(aligner(byte_vocabulary, model).right_bytes)
+    piece = links % len(aligner(byte_vocabulary, model).b.sizes)
     highest = np.zeros(piece.max(initial=0) + 1, np.int64)
     np.maximum.at(highest, piece, numbers)
     is_best = numbers == highest[piece]
