@@ -179,16 +179,17 @@ def skill_unlocks(skills: DataFrame, knowledge: DataFrame, competencies: DataFra
     """Single knowledge items that would at once give an employee competencies.
 
     A competency is one step away when all but one of its items are held. The
-    missing item is the sum of the required ids less that of the held ones.
+    missing item is what is left of the required ids combined by exclusive or,
+    once the held ones are taken out in the same way.
     """
     held = held_knowledge(skills, knowledge)
     req = competency_knowledge.select("competency_id", "knowledge_id").distinct().join(
         competencies.select("competency_id"), "competency_id", "left_semi")
-    need = req.groupBy("competency_id").agg(F.count(F.lit(1)).alias("_need"), F.sum("knowledge_id").alias("_all"))
+    need = req.groupBy("competency_id").agg(F.count(F.lit(1)).alias("_need"), F.bit_xor("knowledge_id").alias("_all"))
     got = (held.join(req, "knowledge_id").groupBy("employee_id", "competency_id")
-           .agg(F.count(F.lit(1)).alias("_got"), F.sum("knowledge_id").alias("_sum")))
+           .agg(F.count(F.lit(1)).alias("_got"), F.bit_xor("knowledge_id").alias("_some")))
     near = (got.join(need, "competency_id").filter(F.col("_got") == F.col("_need") - 1)
-            .select("employee_id", "competency_id", (F.col("_all") - F.col("_sum")).alias("knowledge_id")))
+            .select("employee_id", "competency_id", F.col("_all").bitwiseXOR(F.col("_some")).alias("knowledge_id")))
     # Nobody has begun a competency of one item without having it.
     single = need.filter("_need = 1").select("competency_id", F.col("_all").alias("knowledge_id"))
     first = employees(skills).join(single).join(held, ["employee_id", "knowledge_id"], "left_anti")
