@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions.address import district_name_rule
 from martlet.operators.quality import fail_if_any
+from martlet.plans import ownership
 from martlet.plans import real_estate as re_
 from martlet.plans import synth
 from martlet.session import run_folder
@@ -139,6 +140,14 @@ def owner_shares_with_quarantine(spark: SparkSession, properties: DataFrame,
     return re_.owner_shares(properties)
 
 
+def current_owners_with_rejects(spark: SparkSession, properties: DataFrame, deals: DataFrame,
+                                rejects_path: str) -> DataFrame:
+    """Today's owners; deals whose seller held nothing are written to ``rejects_path``."""
+    owners, rejected = ownership.replay_deals(properties, deals)
+    TableStore(spark, rejects_path).replace(rejected)
+    return owners
+
+
 # -------------------------------------------------------------- data-folder jobs
 
 def real_estate_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,3 +280,9 @@ def object_owner_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return re_.registry_reconciliation(t.properties, t.objects)
+
+
+def current_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return current_owners_with_rejects(spark, t.properties, t.deals,
+                                       os.path.join(run_folder(spark, "current_owners"), "rejected_deals"))

@@ -14,6 +14,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martlet.session import run_folder
+
 log = logging.getLogger(__name__)
 
 
@@ -87,3 +89,14 @@ class TableStore:
                 raise
         staged.write.format(self.fmt).mode("overwrite").save(self.path)
         return self._read(self.path)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a Parquet table of this run in the shared folder.
+
+    A lost executor then costs no recomputation, later reads skip columns and
+    rows they don't need, and the planner knows the real size.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
