@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martlet.plans import eligibility_changes as eligibility
 from martlet.plans import graph, triples
+from martlet.session import run_folder
+from martlet.sources.buckets import BucketedTable
+from martlet.sources.store import written
 from martlet.sources.tables import Tables
 
 
@@ -102,6 +106,25 @@ def eligibility_recompute(spark: SparkSession, data_dir: str, **edits) -> DataFr
     return graph.recompute_eligibility(*tables, **(edits or planned_edits(spark, tables[1])))
 
 
+def update_open_roles(store: BucketedTable, tables: tuple, edits: dict[str, DataFrame]) -> DataFrame:
+    """Bring stored open roles up to date after edits, and return what changed.
+
+    Rows of employees whom the edits don't affect are not written again.
+    """
+    changes = written(eligibility.open_role_changes(*tables, **edits), "role-changes")
+    store.merge(changes, eligibility.apply_changes)
+    return changes
+
+
+def eligibility_changes(spark: SparkSession, data_dir: str, **edits) -> DataFrame:
+    """Roles won and lost through edits, by default the planned ones."""
+    tables = _graph_tables(spark, data_dir)
+    open_now = graph.open_roles(*tables)
+    store = BucketedTable(spark, run_folder(spark, "open_roles"), open_now.schema, ["employee_id"])
+    store.merge(open_now, lambda stored, incoming: incoming)
+    return update_open_roles(store, tables, edits or planned_edits(spark, tables[1]))
+
+
 def _registry_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return triples.registry_triples(t.owners, t.properties, t.deals, t.price_history)
