@@ -23,15 +23,18 @@ from pyspark.sql import functions as F
 
 from martlet.llm.batches import slices, table
 
-# Comments and elements whose content is no markup, up to their end or the page's.
+# Comments and elements whose content is no markup, up to their end or the
+# page's. Both patterns use up what they have looked at, so that a page is read
+# once, however damaged it is.
 UNREAD = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|xmp|iframe|noembed|noframes)\b[^>]*>.*?(?:</\1\b[^>]*>|\Z)",
+    r"|<(script|style|title|textarea|xmp|iframe|noembed|noframes)\b[^>]*+(?:>.*?(?:</\1\b[^>]*+>?|\Z)|\Z)",
     re.DOTALL | re.IGNORECASE)
 TAG = re.compile(r"""<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+>|[^>]*>)|<[!?][^>]*>""")
 HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 HIDDEN = re.compile(r"""\shidden(?=[\s=>/])|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
-NAME_PART = re.compile(r"[^\W_]+")
+# Words of a name such as "adBox" or "side_bar-left".
+NAME_PART = re.compile(r"[A-Z]?[^\W_A-Z]+|[A-Z]+(?![^\W_A-Z])")
 
 # Elements that start and end blocks of text; all others stand within a block.
 BLOCKS = frozenset(
@@ -45,6 +48,8 @@ ENDED_BY = {
     "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
     "tr": ({"tr"}, {"table"}), "option": ({"option"}, {"select"}), "body": ({"head"}, set()),
 }
+# Inline elements without an end.
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 IN_HEAD = frozenset({"noscript", "template"})
 
 # Elements that are never part of an article's text.
@@ -84,29 +89,44 @@ class Page:
         self.parent = [0]
         self.aside = [False]
         self.main = [False]
+        self.within_main = [False]
         self.blocks: list[tuple[int, str, int]] = []
         self._open = [0]
+        # The depths at which elements of each name are open.
+        self._depths: dict[str, list[int]] = {}
+        # An inline element that is no part of the text: its name, how often
+        # that is open, and the depth it stands at.
+        self._muted: tuple[str, int, int] | None = None
         self._parts: list[str] = []
         self._linked = 0
         self._in_link = False
         html = UNREAD.sub(" ", html) if "<" in html else html
         at = 0
-        for tag in TAG.finditer(html):
+        # No tag ends after the last ">".
+        for tag in TAG.finditer(html, 0, html.rfind(">") + 1):
             self._text(html[at:tag.start()])
             at = tag.end()
             name = (tag[2] or "").lower()
             if name in BLOCKS:
                 self._end_block()
                 self._close(name) if tag[1] else self._start(name, tag[3])
-            elif name == "a":
-                self._in_link = not tag[1]
+                if self._muted and len(self._open) < self._muted[2]:
+                    self._muted = None
+            elif self._muted:
+                if name == self._muted[0]:
+                    times = self._muted[1] + (-1 if tag[1] else 1)
+                    self._muted = (name, times, self._muted[2]) if times else None
             elif name in ("br", "hr", "img"):
                 self._parts.append(" ")
+            elif name and not tag[1] and len(tag[3]) > 6 and name not in VOID and _is_aside(tag[3]):
+                self._muted = (name, 1, len(self._open))
+            elif name == "a":
+                self._in_link = not tag[1]
         self._text(html[at:])
         self._end_block()
 
     def _text(self, text: str) -> None:
-        if text:
+        if text and not self._muted:
             self._parts.append(text)
             if self._in_link:
                 self._linked += len(text)
@@ -122,42 +142,53 @@ class Page:
 
     def _start(self, name: str, attributes: str) -> None:
         if self.tags[self._open[-1]] == "p" or self.tags[self._open[-1]] == "head" and name not in IN_HEAD:
-            self._open.pop()
+            self._cut(len(self._open) - 1)
         if name in ENDED_BY:
-            ended, limits = ENDED_BY[name]
-            for depth in range(len(self._open) - 1, 0, -1):
-                tag = self.tags[self._open[depth]]
-                if tag in ended:
-                    del self._open[depth:]
-                if tag in ended or tag in limits:
-                    break
+            ended, limits = (max((self._depths[n][-1] for n in names if self._depths.get(n)), default=0)
+                             for names in ENDED_BY[name])
+            if ended > limits:
+                self._cut(ended)
         if name in ("html", "body"):
             return
         parent = self._open[-1]
-        words: set[str] = set()
-        if len(attributes) > 1:
-            for hint in HINT.finditer(attributes):
-                words.update(NAME_PART.findall((hint[1] or hint[2] or hint[3] or "").lower()))
-        main = name in MAIN_TAGS or bool(words & MAIN_WORDS)
-        marked = bool(words & ASIDE_WORDS) and not words & LAYOUT_WORDS and name not in MAIN_TAGS
-        aside = (name in ASIDE_TAGS or marked
+        words = _name_words(attributes)
+        # An article within another one can be a comment or an advert.
+        judged = name not in MAIN_TAGS or self._depths.get("article")
+        aside = (name in ASIDE_TAGS or judged and _is_aside(attributes, words)
                  # The header of an article holds its title; that of a page does not.
-                 or (name == "header" or "header" in words) and not self._within_main()
-                 or len(attributes) > 6 and HIDDEN.search(attributes) is not None)
+                 or (name == "header" or "header" in words) and not self.within_main[parent])
         self.tags.append(name)
         self.parent.append(parent)
         self.aside.append(aside or self.aside[parent])
-        self.main.append(main)
+        self.main.append(name in MAIN_TAGS or bool(words & MAIN_WORDS))
+        self.within_main.append(self.main[-1] or self.within_main[parent])
+        self._depths.setdefault(name, []).append(len(self._open))
         self._open.append(len(self.tags) - 1)
 
-    def _within_main(self) -> bool:
-        return any(self.main[element] for element in self._open)
+    def _cut(self, depth: int) -> None:
+        """End all elements that are open from ``depth`` on."""
+        for element in self._open[depth:]:
+            self._depths[self.tags[element]].pop()
+        del self._open[depth:]
 
     def _close(self, name: str) -> None:
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self.tags[self._open[depth]] == name:
-                del self._open[depth:]
-                return
+        if self._depths.get(name):
+            self._cut(self._depths[name][-1])
+
+
+def _name_words(attributes: str) -> set[str]:
+    """Words of the class, id and role of an element."""
+    words: set[str] = set()
+    if len(attributes) > 1:
+        for hint in HINT.finditer(attributes):
+            words.update(map(str.lower, NAME_PART.findall(hint[1] or hint[2] or hint[3] or "")))
+    return words
+
+
+def _is_aside(attributes: str, words: set[str] | None = None) -> bool:
+    """Whether an element says of itself that it is hidden or stands beside the article."""
+    words = _name_words(attributes) if words is None else words
+    return bool(words & ASIDE_WORDS) and not words & LAYOUT_WORDS or HIDDEN.search(attributes) is not None
 
 
 def main_text(html: str | None) -> str:

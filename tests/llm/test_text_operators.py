@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 from hashlib import sha256
 
@@ -264,3 +265,28 @@ def test_word_probabilities_sum_to_one_at_most():
 def test_tokenizer_folder_is_not_needed_with_a_path():
     path = os.path.join(os.environ["TOKENIZER_DIR"], sentencepiece_codec.MODEL_FILE)
     assert sentencepiece_codec.read_model(path) == sentencepiece_codec.read_model()
+
+
+# Made-up parts that stand inside an article without being part of it.
+MARKED_PARTS = [
+    '<article class="comment"><p>I think so, too. A long comment, with commas.</p></article>',
+    '<div class="adBox">Buy this, and that, and more of it.</div>',
+    '<div class="sidebarLeft"><p>Other things, to be read later. Or never.</p></div>',
+    '<span class="ad">Buy now</span>', '<span style="display:none">hidden <span>words</span></span>',
+    '<b hidden>more of them</b>', '<span class="ad">never closed',
+]
+
+
+@pytest.mark.parametrize("part", MARKED_PARTS)
+def test_marked_parts_within_an_article_go(part):
+    page = f"<article><h1>Title</h1><p>A first sentence, and a second one. It goes on.</p><div>{part}</div><p>The end.</p></article>"
+    assert html_text.main_text(page) == "Title\nA first sentence, and a second one. It goes on.\nThe end."
+
+
+@pytest.mark.parametrize("html", [
+    "<a" * 500_000, "<div>" * 100_000 + "</p>" * 100_000, "<script" * 150_000, "<script>" + "</script" * 120_000,
+    "<li><ul>" + "<div>" * 50_000 + "<li></li>" * 50_000, "<header>" * 100_000, """<a "'>""" * 150_000])
+def test_damaged_pages_are_read_once(html):
+    start = time.process_time()
+    html_text.main_text(html)
+    assert time.process_time() - start < 2
