@@ -9,6 +9,7 @@ from collections import Counter
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from martlet.llm import (html_text, language_id, personal_data, sentencepiece_codec,
                          text_likelihood, token_counts, toxicity)
@@ -231,7 +232,7 @@ def test_likelihood_base_is_exact_and_the_model_predicts_better(spark):
     words = ["".join(draw.choices(["ka", "lo", "mi", "tu", "fe"], k=draw.randint(1, 3))) for _ in range(300)]
     texts = [" ".join(draw.choices(words, weights=range(1, 301), k=80)) for _ in range(120)] + [None, "", "KALO  kalo"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
-    got = by_id(text_likelihood.score_texts(docs, docs.where("doc_id % 3 != 0")))
+    got = by_id(text_likelihood.score_texts(docs, F.expr("doc_id % 3 != 0")))
     split = {i: re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) + [None] for i, t in enumerate(texts)}
     counts = Counter(w for i, own in split.items() if i % 3 for w in own)
     total = sum(counts.values())
@@ -244,6 +245,19 @@ def test_likelihood_base_is_exact_and_the_model_predicts_better(spark):
     assert sum(got[i].score for i in held_out) > 1.1 * sum(got[i].base_score for i in held_out)
 
 
+def test_likelihood_of_texts_without_known_words(spark):
+    texts = [f"some words of text {i % 7}" for i in range(20)]
+    for odd in ([None, "", " "], ["zz yy"], [None, "zz yy", "zz"]):
+        docs = spark.createDataFrame(list(enumerate(texts + odd)), "doc_id bigint, text string")
+        got = by_id(text_likelihood.score_texts(docs, F.col("doc_id") < 20))
+        for i, text in enumerate(odd, 20):
+            assert (got[i].n_tokens, got[i].n_known) == (len((text or "").split()) + 1, 1)
+            assert math.isfinite(got[i].score) and got[i].score < 0
+    # Nothing learned, and nothing to score.
+    assert math.isfinite(text_likelihood.score_texts(docs, F.lit(False)).first().score)
+    assert text_likelihood.score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
 def test_word_probabilities_sum_to_one_at_most():
     import numpy as np
     import pyarrow as pa
