@@ -13,10 +13,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from martlet.jobs import graph, logs, portal, real_estate, staff, streams, student_marts, synth
+from martlet.jobs import activity, graph, logs, portal, real_estate, staff, streams, student_marts, synth
 from martlet.session import build_session
 
-JOB_MODULES = (portal, logs, student_marts, streams, real_estate, graph, staff, synth)
+JOB_MODULES = (activity, portal, logs, student_marts, streams, real_estate, graph, staff, synth)
 
 
 def available_jobs() -> dict:

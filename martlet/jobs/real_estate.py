@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions.address import district_name_rule
 from martlet.operators.quality import fail_if_any
-from martlet.plans import ownership
+from martlet.plans import ownership, price_index
 from martlet.plans import real_estate as re_
 from martlet.plans import synth
 from martlet.session import run_folder
@@ -286,3 +286,12 @@ def current_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return current_owners_with_rejects(spark, t.properties, t.deals,
                                        os.path.join(run_folder(spark, "current_owners"), "rejected_deals"))
+
+
+def owner_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ownership.owner_groups(t.owners, t.properties, t.deals)
+
+
+def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_index.repeat_sales_index(Tables(spark, data_dir).deals)

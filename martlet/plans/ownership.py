@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlet.plans.real_estate import distinct_deals, owner_shares
+from martlet.operators.components import connected
+from martlet.plans.real_estate import distinct_deals, owner_shares, parsed_owner_info
 from martlet.sources.store import written
 
 
@@ -92,3 +93,28 @@ def replay_deals(properties: DataFrame, deals: DataFrame) -> tuple[DataFrame, Da
         "reason", F.coalesce("reason", F.lit("not_owner"))).drop("found")
     return (today.join(bought, ["property_id", "owner_id"], "left")
             .select("property_id", "owner_id", "share", "acquired"), rejected)
+
+
+def owner_ties(owners: DataFrame, properties: DataFrame, deals: DataFrame) -> DataFrame:
+    """Distinct pairs ``a``, ``b`` of known owners who hold a property together or made a deal, both ways round."""
+    known = owners.select("owner_id").distinct()
+    lists = parsed_owner_info(properties).select(F.array_distinct(F.transform("owners", lambda o: o["owner_id"])).alias("ids"))
+    together = lists.where(F.size("ids") > 1).select("ids", F.explode("ids").alias("a")).select("a", F.explode("ids").alias("b"))
+    traded = deals.select(F.col("seller_id").alias("a"), F.col("buyer_id").alias("b"))
+    pairs = together.union(traded).union(traded.select("b", "a")).where("a != b").distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(known.select(F.col("owner_id").alias(side)), side, "left_semi")
+    return pairs.select("a", "b")
+
+
+def owner_groups(owners: DataFrame, properties: DataFrame, deals: DataFrame) -> DataFrame:
+    """Each owner's group of people tied by property or deals, its size, and their own direct ties."""
+    pairs = written(owner_ties(owners, properties, deals), "owner-ties")
+    ties = pairs.groupBy(F.col("a").alias("owner_id")).agg(F.count("*").alias("ties"))
+    groups = written(connected(pairs.where("a > b")), "owner-groups")
+    sizes = groups.groupBy("group").agg(F.count("*").alias("group_size"))
+    return (owners.select("owner_id").distinct().join(groups.select(F.col("node").alias("owner_id"), "group"), "owner_id", "left")
+            .join(sizes, "group", "left").join(ties, "owner_id", "left").select(
+                "owner_id", F.coalesce("group", "owner_id").alias("group_id"),
+                F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"),
+                F.coalesce("ties", F.lit(0)).cast("bigint").alias("ties")))

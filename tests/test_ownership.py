@@ -5,10 +5,11 @@ import random
 from collections import defaultdict
 from datetime import date, timedelta
 
+import numpy as np
 import pytest
 
 from martlet.jobs import real_estate as jobs
-from martlet.plans import ownership
+from martlet.plans import ownership, price_index
 from martlet.sources.tables import Tables
 
 DEAL = "transaction_id bigint, property_id bigint, date date, seller_id bigint, buyer_id bigint"
@@ -73,3 +74,81 @@ def test_owners_of_given_tables(spark, odd_dir):
     owners, rejected = ownership.replay_deals(t.properties, deals)
     assert_same_owners(owners, rejected, expected, expected_rejected)
     assert jobs.current_owners(spark, odd_dir).count() == len(expected)
+
+
+def test_owner_groups_equal_a_plain_search(spark):
+    draw = random.Random(4)
+    owners = list(range(1, 400))
+    lists = [(i, json.dumps([{"owner_id": draw.randrange(1, 420), "share": 0.5} for _ in range(draw.choice([1, 1, 2, 3]))]))
+             for i in range(90)] + [(90, None), (91, "[{"), (92, '[{"owner_id": 7}, {"share": 1.0}, {"owner_id": 7}]')]
+    # A developer who sells to many, and a long row of people who each sold to the next.
+    deals = [(i, 5, 200 + i) for i in range(60)] + [(100 + i, 300 + i, 301 + i) for i in range(60)]
+    deals += [(500, None, 9), (501, 9, 9), (502, 9, 1000)]
+    near = {o: set() for o in owners}
+    for _, text in lists[:90]:
+        ids = {o["owner_id"] for o in json.loads(text)} & near.keys()
+        for a in ids:
+            near[a] |= ids - {a}
+    for _, a, b in deals:
+        if a in near and b in near and a != b:
+            near[a].add(b)
+            near[b].add(a)
+    group = {}
+    for owner in owners:
+        found, ahead = set(), [owner] if owner not in group else []
+        while ahead:
+            if (one := ahead.pop()) not in found:
+                found.add(one)
+                ahead += near[one]
+        group |= {o: (owner, len(found)) for o in found}
+    got = ownership.owner_groups(
+        spark.createDataFrame([(o,) for o in owners], "owner_id bigint"),
+        spark.createDataFrame(lists, "property_id bigint, owner_info string"),
+        spark.createDataFrame(deals, "transaction_id bigint, seller_id bigint, buyer_id bigint")).collect()
+    assert {r.owner_id: (r.group_id, r.group_size, r.ties) for r in got} == {
+        o: (*group[o], len(near[o])) for o in owners}
+
+
+PRICED = "transaction_id bigint, property_id bigint, date date, price bigint"
+
+
+def test_index_recovers_a_planted_path(spark):
+    draw = random.Random(9)
+    path = [1.0, 1.04, 1.1, 1.02, 0.97, 1.2, 1.25, 1.31]
+    deals = []
+    for number in range(3000):
+        value = 10 ** draw.uniform(6, 9)
+        for quarter in sorted(draw.choices(range(8), k=draw.randint(1, 4))):
+            day = date(2021 + quarter // 4, quarter % 4 * 3 + draw.randint(1, 3), draw.randint(1, 28))
+            deals.append((len(deals), number, day, round(value * path[quarter] * draw.gauss(1, 0.02))))
+    deals += [(10 ** 6, 1, None, 5), (10 ** 6 + 1, 1, date(2021, 1, 1), 0), (10 ** 6 + 2, 1, date(2021, 1, 1), None)]
+    # Two late quarters that no chain of sales links to the others.
+    deals += [(10 ** 7, 9999, date(2030, 1, 1), 100), (10 ** 7 + 1, 9999, date(2030, 5, 1), 110)]
+    found = price_index.repeat_sales_index(spark.createDataFrame(deals + deals[:50], PRICED)).collect()
+    assert [r.price_index for r in found[8:]] == [None, None] and [r.pairs for r in found[8:]] == [1, 1]
+    assert found[0].price_index == 100
+    assert [r.price_index / 100 for r in found[:8]] == pytest.approx(path, rel=0.005)
+    assert price_index.repeat_sales_index(spark.createDataFrame([], PRICED)).count() == 0
+
+
+def test_index_is_the_least_squares_fit(spark, odd_dir):
+    deals = Tables(spark, odd_dir).deals
+    found = price_index.repeat_sales_index(deals).collect()
+    sales = defaultdict(list)
+    for key, number, day, price in {(r.transaction_id, r.property_id, r.date, r.price) for r in deals.collect()}:
+        if day and price and price > 0:
+            sales[number].append((day, key, price))
+    quarters = [r.quarter_start for r in found]
+    rows, changes = [], []
+    for own in sales.values():
+        own.sort()
+        for (a, _, low), (b, _, high) in zip(own, own[1:]):
+            first, last = (date(d.year, (d.month - 1) // 3 * 3 + 1, 1) for d in (a, b))
+            if first != last:
+                row = np.zeros(len(quarters))
+                row[quarters.index(last)], row[quarters.index(first)] = 1, -1
+                rows.append(row)
+                changes.append(np.log(high / low))
+    fit = np.linalg.lstsq(np.array(rows)[:, 1:], np.array(changes), rcond=None)[0]
+    assert [r.price_index for r in found] == pytest.approx([100, *(100 * np.exp(fit))])
+    assert sum(r.pairs for r in found) == 2 * len(rows)
