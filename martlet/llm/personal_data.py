@@ -255,8 +255,11 @@ def find_spans(scanned: DataFrame, learned: DataFrame) -> DataFrame:
              .select("key", "text_key", "t.value", "t.start", "t.end").join(learned, "value")
              .groupBy("key", "text_key")
              .agg(F.collect_set(F.struct("kind", "start", "end")).alias("learned")))
-    return (scanned.select("key", "text_key", "spans").join(extra, ["key", "text_key"], "left")
-            .withColumn("learned", F.coalesce("learned", F.array().cast(f"array<{SPAN}>"))))
+    rows = scanned.select("key", "text_key", "spans")
+    # A key may be null.
+    same = rows["key"].eqNullSafe(extra["key"]) & (rows["text_key"] == extra["text_key"])
+    return rows.join(extra, same, "left").select(
+        rows["key"], rows["text_key"], "spans", F.coalesce("learned", F.array().cast(f"array<{SPAN}>")).alias("learned"))
 
 
 def in_order(spans: F.Column) -> F.Column:
@@ -283,25 +286,26 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def redact(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Replace personal data in the text column by its kind in brackets.
 
-    Other columns stay as they are; a null text stays null.
+    Other columns stay as they are, whatever their names; a null text stays
+    null. Rows without a key are treated like all others.
     """
     scanned = stored(scan(docs, text, key), "personal-data")
     extra = (find_spans(scanned, learn_identifiers(scanned)).where(F.size("learned") > 0)
              .select("key", "text_key", "learned").distinct())
-    columns = docs.columns
-    joined = docs.join(extra, (F.col(f"`{key}`") == extra["key"])
-                       & (F.xxhash64(f"`{text}`") == extra["text_key"]), "left").select(*[docs[f"`{c}`"] for c in columns], "learned")
-    at = columns.index(text)
+    others = [c for c in docs.columns if c != text]
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("others"),
+                         F.col(f"`{text}`").alias("text"), F.col(f"`{key}`").alias("own_key"))
+    same = packed["own_key"].eqNullSafe(extra["key"]) & (F.xxhash64(packed["text"]) == extra["text_key"])
+    joined = packed.join(extra, same, "left").select("others", "text", "learned")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, "text"):
             texts = [without_spans(value, learned) for value, learned in
-                     zip(batch.column(at).to_pylist(), batch.column(len(columns)).to_pylist(), strict=True)]
-            made = [*batch.columns[:len(columns)]]
-            made[at] = pa.array(texts, pa.string())
-            yield pa.RecordBatch.from_arrays(made, names=columns)
+                     zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["others", "text"])
 
-    return joined.mapInArrow(run, docs.schema)
+    hidden = joined.mapInArrow(run, joined.drop("learned").schema)
+    return hidden.select(*[F.col("text").alias(c) if c == text else F.col(f"others.`{c}`") for c in docs.columns])
 
 
 def without_spans(text: str | None, learned: list[dict] | None) -> str | None:

@@ -140,6 +140,17 @@ def test_few_known_numbers_lead_to_others_in_their_place(spark):
     assert [hidden[k] for k in (14, 15)] == texts[14:]
 
 
+def test_redaction_of_rows_without_a_key_and_with_clashing_columns(spark):
+    # Made-up numbers; the last two texts hold one that only its place gives away.
+    texts = [f"Please ring me at +1 212 555 010{i} tonight" for i in range(6)] + ["Please ring me at 555 0123 tonight"] * 2
+    rows = [(None if i == 7 else i, t, "l", "o", "s") for i, t in enumerate(texts)] + [(None, None, "l", "o", "s")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, learned string, others string, `text.key` string")
+    hidden = personal_data.redact(docs)
+    assert hidden.columns == docs.columns
+    expected = [(k, t and "Please ring me at [PHONE] tonight", *others) for k, t, *others in rows]
+    assert sorted(map(repr, map(tuple, hidden.collect()))) == sorted(map(repr, expected))
+
+
 PAGES = {
     None: "", "": "", "plain &lt;text&gt; &amp; more": "plain <text> & more", "<p>": "",
     "<article><h1>Title</h1><p><b>One,\n two<br>three<p>Four</article>": "Title\nOne, two three\nFour",
