@@ -8,6 +8,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martlet.sources.store import written
+
 GRADES = ("2", "3", "4", "5")
 FAILED = "2"
 FEATURES = ["events_per_week", "active_share"]
@@ -31,7 +33,9 @@ def failing_risk_scores(logs: DataFrame) -> DataFrame:
 
     Null without any graded pair.
     """
-    pairs = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(pair_activity(logs))
+    # Read for the fit as well as for the scores.
+    activity = written(pair_activity(logs), "pair-activity")
+    pairs = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(activity)
     has_grade = F.coalesce(F.col("grade").isin(*GRADES), F.lit(False))
     graded = pairs.filter(has_grade).withColumn("label", (F.col("grade") == FAILED).cast("double"))
     open_pairs = pairs.filter(~has_grade)
