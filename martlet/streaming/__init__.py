@@ -1 +1 @@
-"""Structured Streaming jobs over arriving log files and their change-log sink."""
+"""Structured Streaming jobs over arriving log files."""

@@ -2,9 +2,10 @@
 
 Each job keeps its running figures in Spark's state store (checkpointed with
 the query) and emits only changed keys in ``update`` mode; ``foreachBatch``
-records them in a ``KeyedChangeLog``. A restart from the same checkpoint
-resumes after the last committed batch, and a replayed batch overwrites its
-own partition, so rows are neither lost nor counted twice.
+writes them to a partition of their own. The current table is the latest row
+of each key. A restart from the same checkpoint resumes after the last
+committed batch, and a replayed batch overwrites its own partition, so rows
+are neither lost nor counted twice.
 
 No watermark is set: late rows are never dropped, so state keeps one entry
 per key for the life of the query.
@@ -17,11 +18,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructType
 
 from martlet.functions.text import is_valid_grade
 from martlet.sources import schemas
+from martlet.sources.store import TableStore
 from martlet.sources.tables import conform
-from martlet.streaming.changelog import DELETED_COL, KeyedChangeLog
 
 ACTIVITY_KEYS = ["courseid", "num_week", "userid"]
 LATEST_KEYS = ["userid", "courseid", "num_week"]
@@ -48,12 +50,28 @@ def read_log_stream(spark: SparkSession, path: str, files_per_batch: int | None
     return conform(reader.parquet(f"{path[:-1]}[{path[-1]}]"), schemas.USER_LOGS)
 
 
-def _start(changes: DataFrame, log: KeyedChangeLog, checkpoint: str, name: str,
+def write_batch(changed: DataFrame, batch_id: int, table: str) -> None:
+    """Write the rows that one batch changed; the same batch again replaces them."""
+    (changed.withColumn("batch_id", F.lit(batch_id).cast("long")).write.partitionBy("batch_id")
+     .mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table))
+
+
+def latest_rows(spark: SparkSession, table: str, keys: list[str], schema: StructType) -> DataFrame:
+    """The row of each key that was written last."""
+    if not TableStore(spark, table).exists():
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(StructType([*schema.fields]).add("batch_id", LongType())).parquet(table)
+    others = [c for c in schema.fieldNames() if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_id").alias("_row"))
+    return latest.select(*keys, "_row.*").select(*schema.fieldNames())
+
+
+def _start(changes: DataFrame, table: str, checkpoint: str, name: str,
            available_now: bool = True) -> StreamingQuery:
     writer = (changes.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .queryName(name)
-              .foreachBatch(lambda batch, batch_id: log.write_batch(batch, batch_id)))
+              .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, table)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -72,7 +90,7 @@ def start_weekly_course_activity(logs: DataFrame, out_dir: str,
                .groupBy(*ACTIVITY_KEYS)
                .agg(F.count(F.lit(1)).alias("rows"),
                     F.sum(F.coalesce(F.col("s_all"), F.lit(0))).cast("long").alias("events")))
-    return _start(changes, KeyedChangeLog(logs.sparkSession, table, ACTIVITY_KEYS),
+    return _start(changes, table,
                   checkpoint, f"weekly_course_activity_{os.path.basename(out_dir)}",
                   available_now)
 
@@ -80,7 +98,7 @@ def start_weekly_course_activity(logs: DataFrame, out_dir: str,
 def weekly_course_activity(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current per (course, week): rows, distinct students, total events."""
     table, _ = _folders(out_dir)
-    state = KeyedChangeLog(spark, table, ACTIVITY_KEYS).current(ACTIVITY_STATE)
+    state = latest_rows(spark, table, ACTIVITY_KEYS, ACTIVITY_STATE)
     return state.groupBy("courseid", "num_week").agg(
         F.sum("rows").cast("long").alias("rows"),
         F.count("userid").alias("students"),
@@ -100,14 +118,14 @@ def start_latest_log_rows(logs: DataFrame, out_dir: str,
         F.max(F.struct(F.col("loaded_at"), *[F.col(c) for c in others])).alias("_row"))
     changes = changes.select(*LATEST_KEYS, F.col("_row.loaded_at").alias("loaded_at"),
                              *[F.col(f"_row.{c}").alias(c) for c in others])
-    return _start(changes, KeyedChangeLog(logs.sparkSession, table, LATEST_KEYS),
+    return _start(changes, table,
                   checkpoint, f"latest_log_rows_{os.path.basename(out_dir)}", available_now)
 
 
 def latest_log_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current table of the latest-row stream: one row per student, course and week."""
     table, _ = _folders(out_dir)
-    return KeyedChangeLog(spark, table, LATEST_KEYS).current(schemas.USER_LOGS)
+    return latest_rows(spark, table, LATEST_KEYS, schemas.USER_LOGS)
 
 
 # ------------------------------------------------------------ grade mart
@@ -115,7 +133,7 @@ def latest_log_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_grade_mart(logs: DataFrame, out_dir: str, available_now: bool = True,
                      as_of=None) -> StreamingQuery:
     """Column maxima per pair in state; a pair whose text-maximum grade is
-    not '2'..'5' is marked deleted, so it leaves the mart when it turns
+    not '2'..'5' has no final grade, so it leaves the mart when it turns
     invalid."""
     table, checkpoint = _folders(out_dir)
     rows = logs.filter(F.col("namer_level").isNotNull() & F.col("userid").isNotNull()
@@ -128,16 +146,15 @@ def start_grade_mart(logs: DataFrame, out_dir: str, available_now: bool = True,
     changes = agg.select(
         *GRADE_KEYS, "department_id", "semester", "course_year",
         F.when(is_valid_grade("_grade"), F.col("_grade").cast("int")).alias("final_grade"),
-        stamp.alias("last_update"),
-        (~F.coalesce(is_valid_grade("_grade"), F.lit(False))).alias(DELETED_COL))
-    return _start(changes, KeyedChangeLog(logs.sparkSession, table, GRADE_KEYS),
+        stamp.alias("last_update"))
+    return _start(changes, table,
                   checkpoint, f"grade_mart_{os.path.basename(out_dir)}", available_now)
 
 
 def grade_mart(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current grade mart kept by the grade stream."""
     table, _ = _folders(out_dir)
-    return KeyedChangeLog(spark, table, GRADE_KEYS).current(GRADE_MART_STREAM)
+    return latest_rows(spark, table, GRADE_KEYS, GRADE_MART_STREAM).where("final_grade is not null")
 
 
 # DuckDB statement of the weekly course activity over the whole table.

@@ -135,28 +135,18 @@ def test_grade_stream_removes_pair_turned_invalid(spark):
     assert second.count() == 0
 
 
-def test_change_log_compaction_and_replay(spark):
-    from martlet.streaming.changelog import KeyedChangeLog
-
-    path = os.path.join(tempfile.mkdtemp(prefix="martlet-log-"), "log")
-    log = KeyedChangeLog(spark, path, ["k"], compact_every=2)
-    schema = "k int, v string, _deleted boolean"
-    batches = [
-        [(1, "a", False), (2, "b", False)],
-        [(2, "b2", False), (3, "c", False)],
-        [(1, None, True)],
-        [(4, "d", False), (1, "a2", False)],
-        [(3, None, True)],
-    ]
-    for i, rows in enumerate(batches):
-        log.write_batch(spark.createDataFrame(rows, schema), i)
-    # Replaying batch 3 (as after a failure) must not change anything.
-    log.write_batch(spark.createDataFrame(batches[3], schema), 3)
-    from pyspark.sql import types as T
-
-    out = log.current(T.StructType([T.StructField("k", T.IntegerType()),
-                                    T.StructField("v", T.StringType())]))
-    assert sorted(map(tuple, out.collect())) == [(1, "a2"), (2, "b2"), (4, "d")]
+def test_latest_rows_after_replayed_batches(spark, tmp_path):
+    from martlet.streaming import log_streams as streams
+
+    table = str(tmp_path / "table")
+    schema = spark.createDataFrame([], "k int, v string").schema
+    assert streams.latest_rows(spark, table, ["k"], schema).count() == 0
+    batches = [[(1, "a"), (2, "b")], [(2, "c")], [(1, None), (3, "d"), (None, "e")]]
+    # The second batch fails at first and is written again with other rows.
+    for number, rows in ((0, batches[0]), (1, [(2, "half"), (9, "gone")]), (1, batches[1]), (2, batches[2]), (2, batches[2])):
+        streams.write_batch(spark.createDataFrame(rows, schema), number, table)
+    found = {tuple(r) for r in streams.latest_rows(spark, table, ["k"], schema).collect()}
+    assert found == {(1, None), (2, "c"), (3, "d"), (None, "e")}
 
 
 def test_stream_reads_the_named_table_alone(spark, small_dir, tmp_path):
