@@ -2,7 +2,7 @@
 
 Both work on tables of any size: components by rounds of joins that pull each
 node towards the smallest one it can reach, and groups by comparing them in
-pairs of blocks, so that no task ever holds a whole large group.
+blocks, so that no task ever holds a whole large group.
 """
 
 from __future__ import annotations
@@ -62,6 +62,59 @@ def in_blocks(members: DataFrame, group: str, size: int = BLOCK) -> DataFrame:
             .withColumn("part", F.explode(parts)).drop("_n"))
 
 
+def connected_within(members: DataFrame, group: str, values: DataFrame,
+                     alike: Callable[[list[bytes]], np.ndarray], size: int | None = None) -> DataFrame:
+    """``node`` and ``component`` when all alike members of each group are linked.
+
+    ``members`` has ``node`` and its ``group``, and ``values`` a node's binary
+    ``value``. Nodes without a link are left out. Every block of a large group
+    is first compared with itself and the group's first block, which costs two
+    rows a member and connects most of a group of copies. After that, only the
+    members outside the group's largest component are compared with all others.
+    """
+    size = size or BLOCK
+    counts = members.groupBy(F.col(group).alias("group")).agg(F.count("*").alias("n")).where("n > 1")
+    dealt = stored(members.select("node", F.col(group).alias("group")).join(counts, "group").select(
+        "node", "group", F.ceil(F.col("n") / size).cast("int").alias("blocks")).withColumn(
+        "block", F.pmod(F.xxhash64("node"), "blocks").cast("int")), "blocks")
+    others = F.sequence(F.least(F.lit(1), F.col("blocks") - 1), F.col("blocks") - 1)
+    parts = dealt.withColumn("other", F.explode(F.when(F.col("block") == 0, others).otherwise(F.array("block"))))
+    links = links_within(parts.select("node", F.xxhash64("group", "other").alias("part")).join(values, "node"),
+                         "value", alike)
+    found = connected(links)
+    large = dealt.where("blocks > 2").select("node", "group")  # two blocks have met already
+    if large.isEmpty():
+        return found
+    found = stored(found, "first-components")
+    left = _outside_largest(large, found, size).join(values, "node")
+    return connected(found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+                     .union(links_within(left, "value", alike)))
+
+
+def _outside_largest(members: DataFrame, found: DataFrame, size: int) -> DataFrame:
+    """``part``s in which members outside their group's largest component meet all others."""
+    named = stored(members.join(found, "node", "left").select(
+        "node", "group", F.coalesce("component", "node").alias("component")), "large-groups")
+    largest = (named.groupBy("group", "component").agg(F.count("*").alias("n")).groupBy("group")
+               .agg(F.max(F.struct("n", "component")).alias("most"), F.sum("n").alias("n"))
+               .where("n > most.n").select(
+                   "group", F.col("most.component").alias("largest"),
+                   F.ceil(F.col("most.n") / size).cast("int").alias("inner"),
+                   F.ceil((F.col("n") - F.col("most.n")) / size).cast("int").alias("outer")))
+    outside = F.col("component") != F.col("largest")
+    block = F.pmod(F.xxhash64("node"), F.when(outside, F.col("outer")).otherwise(F.col("inner"))).cast("int")
+
+    def blocks(count: str) -> F.Column:
+        return F.sequence(F.lit(0), F.col(count) - 1)
+
+    among = F.transform(blocks("outer"), lambda other: F.xxhash64(
+        "group", F.lit(0), F.least("block", other), F.greatest("block", other)))
+    inwards = F.transform(blocks("inner"), lambda other: F.xxhash64("group", F.lit(1), "block", other))
+    outwards = F.transform(blocks("outer"), lambda other: F.xxhash64("group", F.lit(1), other, "block"))
+    return named.join(largest, "group").withColumn("block", block).select(
+        "node", F.explode(F.when(outside, F.concat(among, inwards)).otherwise(outwards)).alias("part"))
+
+
 def _each_part(parts: DataFrame, columns: list[str]) -> DataFrame:
     return parts.select("part", "node", *columns).repartition("part").sortWithinPartitions("part", "node")
 

@@ -3,19 +3,19 @@
 Two texts are linked when their sets of word shingles have a Jaccard
 similarity of at least 0.8.
 
-1. A signature has 40 places; each holds 12 bits of the smallest value of one
+1. A signature has 44 places; each holds 12 bits of the smallest value of one
    hash function over the set. Similar sets agree in most places.
-2. The signature is cut into 8 chunks of 5 places. Two signatures that differ
-   in at most 15 places have a chunk with at most one difference, so each
-   chunk is a key five times, with another place left out each time. All such
-   pairs share a key, and so do nearly all others that matter.
+2. The signature is cut into 11 chunks of 4 places. Two signatures that differ
+   in at most 21 places have a chunk with at most one difference, so each
+   chunk is a key four times, with another place left out each time. All such
+   pairs share a key.
 3. Within a key, signatures are compared whole. Those that differ in at most
-   20 places join a family.
-4. Within a family, all shingle sets are compared exactly. Links and only
-   links make the groups.
+   21 places join a family.
+4. Within a family, shingle sets are compared exactly. Links and only links
+   make the groups.
 
 Texts with the same set are one node throughout, so exact copies cost
-nothing. Large keys and families are compared in pairs of blocks.
+nothing. Large keys and families are compared in blocks.
 """
 
 from __future__ import annotations
@@ -28,13 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.llm.batches import slices, stored, table
-from martlet.llm.components import connected, in_blocks, links_within
+from martlet.llm.components import connected_within
 from martlet.llm.words import hash_words, mix, shingle_sets
 
-CHUNKS = 8
-PLACES = 5
+CHUNKS = 11
+PLACES = 4
 PLACE_BITS = 12
-MOST_DIFFERENCES = 20
+MOST_DIFFERENCES = 2 * CHUNKS - 1
 CHUNK_NAMES = [f"chunk{i}" for i in range(CHUNKS)]
 FACTORS = mix(np.arange(1001, 1001 + CHUNKS * PLACES, dtype=np.uint64)) | np.uint64(1)
 OFFSETS = mix(np.arange(2001, 2001 + CHUNKS * PLACES, dtype=np.uint64))
@@ -125,12 +125,12 @@ def similar_sets(values: list[bytes], percent: int) -> np.ndarray:
 
 
 def family_sets(docs: DataFrame, text: str, key: str, size: int, families: DataFrame) -> DataFrame:
-    """``node``, ``family`` and the whole shingle set of every member of a family.
+    """``node`` and, as ``value``, the whole shingle set of every member of a family.
 
     Texts are many and members few, so a bit table of the members' hashed keys
-    is sent to the texts first, and only what passes is joined. The table has
-    a fixed size; more members than it can tell apart let more texts through
-    to the join, which then drops them.
+    is sent to the texts, and sets are made of what passes. The table has a
+    fixed size; some other texts pass as well, and the join with the members
+    drops them.
     """
     bit = F.shiftrightunsigned(F.xxhash64("node"), 64 - MEMBER_BITS)
     one = F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))
@@ -146,12 +146,11 @@ def family_sets(docs: DataFrame, text: str, key: str, size: int, families: DataF
             for found in slices([batch.filter(pa.array(passed == 1))], "text"):
                 sets = [s.tobytes() for s in shingle_sets(hash_words(found.column(1)), size)]
                 yield pa.RecordBatch.from_arrays([found.column(0), pa.array(sets, pa.binary())],
-                                                 names=["node", "shingles"])
+                                                 names=["node", "value"])
 
     source = docs.select(F.col(f"`{key}`").alias("node"), F.col(f"`{text}`").alias("text"))
     kind = source.schema["node"].dataType.simpleString()
-    return (source.withColumn("bit", bit).mapInArrow(run, f"node {kind}, shingles binary")
-            .join(families.select("node", F.col("component").alias("family")), "node"))
+    return source.withColumn("bit", bit).mapInArrow(run, f"node {kind}, value binary")
 
 
 def group_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int = 4,
@@ -170,14 +169,10 @@ def group_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", size:
     signature = F.concat(*[F.to_binary(F.lpad(F.hex(c), 16, "0"), F.lit("hex")) for c in CHUNK_NAMES])
 
     keys = sets.select("node", F.explode(chunk_keys()).alias("key"))
-    shared = stored(in_blocks(keys, "key"), "shared-keys")
-    families = connected(links_within(
-        shared.join(sets.select("node", signature.alias("signature")), "node"), "signature",
-        near_signatures))
-
-    full = stored(family_sets(docs, text, key, size, stored(families, "families")), "family-sets")
-    groups = connected(links_within(in_blocks(full, "family"), "shingles",
-                                    lambda values: similar_sets(values, percent)))
+    families = stored(connected_within(keys, "key", sets.select("node", signature.alias("value")), near_signatures),
+                      "families")
+    full = stored(family_sets(docs, text, key, size, families), "family-sets")
+    groups = connected_within(families, "component", full, lambda values: similar_sets(values, percent))
 
     named = sets.select("set1", "set2", "node").join(groups, "node", "left").select(
         "set1", "set2", F.coalesce("component", "node").alias("component"))

@@ -4,7 +4,7 @@ A vector is turned by random signs and fast Hadamard transforms, three times;
 the axis it then lies closest to, with its sign, is its hash. Two hashes make
 a bucket of one table. A vector also goes to the buckets it would have with
 its second-closest axis in either place, so close vectors that fall on two
-sides of a border still meet. All pairs in a bucket are checked by their
+sides of a border still meet. Vectors in a bucket are checked by their
 cosine. Groups of linked vectors are then compared in full, so the number of
 links is exact within them.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.llm.batches import stored, table
-from martlet.llm.components import connected, count_within, in_blocks, links_within
+from martlet.llm.components import connected_within, count_within, in_blocks
 from martlet.llm.words import mix
 
 TABLES = 12
@@ -131,7 +131,7 @@ def group_vectors(rows: DataFrame, vector: str = "embedding", label: str = "labe
     def close(values: list[bytes]) -> np.ndarray:
         return close_vectors(values, least_cosine)
 
-    groups = stored(connected(links_within(in_blocks(keys, "bucket").join(units, "node"), "unit", close)), "groups")
+    groups = stored(connected_within(keys, "bucket", units.select("node", F.col("unit").alias("value")), close), "groups")
     counts = count_within(in_blocks(groups, "component").join(units, "node"), "unit", "weight", close)
     found = stored(nodes.select("name1", "name2", "node", "weight").join(groups, "node", "left")
                    .join(counts, "node", "left").select(

@@ -68,7 +68,7 @@ def expected_groups(rows, size, percent):
 
 @pytest.mark.parametrize("size", [4, 5])
 def test_near_duplicate_groups(spark, size, monkeypatch):
-    monkeypatch.setattr(components, "BLOCK", 3)
+    monkeypatch.setattr(components, "BLOCK", 4)
     rows = near_copies(120, seed=size)
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     got = {r.doc: (r.n_shingles, r.component) for r in near_duplicates.group_texts(docs, size=size).collect()}
@@ -88,6 +88,57 @@ def test_large_groups_are_compared_in_blocks(spark):
     assert max(map(len, met.values())) < 20
 
 
+def near_numbers(seen=None):
+    """A comparison of binary numbers that adds how many it got to ``seen``."""
+    def alike(values):
+        if seen is not None:
+            seen.add(len(values))
+        numbers = np.array([int.from_bytes(v) for v in values])
+        return np.abs(numbers[:, None] - numbers) <= 2
+
+    return alike
+
+
+@pytest.mark.parametrize("gap", [1, 3, 40])
+def test_components_within_large_groups(spark, gap):
+    """Chains, lone members and one large cluster per team, in blocks of five members."""
+    draw = random.Random(gap)
+    numbers = [draw.choice([1000, 1001, draw.randrange(0, 60 * gap)]) for _ in range(150)]
+    rows = [(node, node % 3 if node < 140 else node, number) for node, number in enumerate(numbers)]
+    table = spark.createDataFrame(rows, "node bigint, team bigint, number int")
+    got = components.connected_within(
+        table, "team", table.selectExpr("node", "unhex(lpad(hex(number), 8, '0')) AS value"), near_numbers(), size=5)
+    links = [(a[0], b[0]) for a, b in itertools.combinations(rows, 2) if a[1] == b[1] and abs(a[2] - b[2]) <= 2]
+    expected = smallest_reachable({n for link in links for n in link}, links)
+    assert {r.node: r.component for r in got.collect()} == expected
+
+
+def test_a_cluster_of_copies_is_compared_in_linear_time(spark):
+    """Each member outside the first block is compared once, however large the cluster is."""
+    seen = spark.sparkContext.accumulator(0)
+    members = spark.range(3000).selectExpr("id AS node", "1 AS team")
+    values = spark.range(3000).selectExpr("id AS node", "unhex('01') AS value")
+    got = components.connected_within(members, "team", values, near_numbers(seen), size=50)
+    assert got.where("component = 0").count() == 3000
+    assert seen.value < 3 * 3000
+
+
+def test_signatures_within_the_guaranteed_distance_share_a_key(spark):
+    draw = np.random.default_rng(11)
+    places = near_duplicates.CHUNKS * near_duplicates.PLACES
+    shifts = np.arange(near_duplicates.PLACES) * near_duplicates.PLACE_BITS
+    rows = []
+    for pair in range(300):
+        one = draw.integers(0, 1 << near_duplicates.PLACE_BITS, places)
+        other = one.copy()
+        other[draw.permutation(places)[:near_duplicates.MOST_DIFFERENCES]] ^= 1
+        rows += [(pair, *(x.reshape(-1, near_duplicates.PLACES) << shifts).sum(1).tolist()) for x in (one, other)]
+    names = ", ".join(f"{c} bigint" for c in near_duplicates.CHUNK_NAMES)
+    keys = spark.createDataFrame(rows, f"pair int, {names}").select("pair", near_duplicates.chunk_keys().alias("keys"))
+    met = keys.selectExpr("pair", "explode(keys) AS key").groupBy("pair", "key").count().where("count > 1")
+    assert met.select("pair").distinct().count() == 300
+
+
 def test_vector_links_and_groups(spark):
     draw = np.random.default_rng(3)
     centres = draw.normal(size=(12, 32))
