@@ -12,8 +12,9 @@ The join is filtered by prefixes. A window occurs only where all its shingles
 4. drop a pair whose window would reach outside the document, counted from the
    token's place in the window, and compare all words of the others.
 
-Benchmarks of any size work: items are taken in blocks of bounded size, and
-each block is shipped to the tasks that read the documents.
+A benchmark of a few megabytes is shipped to the tasks that read the documents.
+A larger one stays in Spark tables and is joined with them (``passage_join``).
+Either way the documents are read once to count and once to match.
 """
 
 from __future__ import annotations
@@ -25,16 +26,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm.batches import slices, stored, table
+from martlet.llm.batches import slices, table
+from martlet.llm.passage_join import join_passages
 from martlet.llm.words import ALPHANUMERIC, HashIndex, hash_words, shingles
 
 WINDOW = 13
 SHINGLE = 3
-BLOCK_BYTES = 4_000_000
+SHIPPED_BYTES = 4_000_000
 
 
 class Windows:
-    """The windows of a block of items, each with its words and its item."""
+    """The windows of some items, each with its words and its item."""
 
     def __init__(self, texts: list[str | None], window: int, shingle: int):
         words = hash_words(pa.array(texts, pa.string()), ALPHANUMERIC)
@@ -122,40 +124,36 @@ def count_shingles(docs: DataFrame, text: str, wanted: dict[int, HashIndex]) ->
 
 def find_items(docs: DataFrame, items: DataFrame, text: str = "text", item_text: str = "text",
                item_id: str = "item_id", window: int = WINDOW, shingle: int = SHINGLE,
-               block_bytes: int = BLOCK_BYTES) -> DataFrame:
+               shipped_bytes: int = SHIPPED_BYTES) -> DataFrame:
     """Add to each document its words, hit words and found items.
 
     New columns, in place of others of these names: ``n_words``, ``hit_words`` (their places, ascending) and
     ``found_items`` (distinct ids as strings, sorted). Texts that are null or
     without words have none of them, and such items are in no document. An
     item id that is null counts as an empty string. Repeated documents are
-    judged one by one.
+    judged one by one. Items of more than ``shipped_bytes`` of text are joined
+    with the documents instead of being shipped to every task.
     """
-    spark = docs.sparkSession
     items = items.select(F.coalesce(F.col(f"`{item_id}`").cast("string"), F.lit("")).alias("id"),
                          F.col(f"`{item_text}`").alias("text")).where("text is not null").distinct()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = -(-total // block_bytes) or 1
     docs = docs.drop("n_words", "hit_words", "found_items")
+    if total > shipped_bytes:
+        return join_passages(docs, items, text, window, shingle)
+    rows = items.toArrow()
+    windows = Windows(rows["text"].to_pylist(), window, shingle)
+    windows.choose(count_shingles(docs, text, windows.tokens()) if len(windows.item) else {})
     found = docs.withColumns({"n_words": F.lit(0).cast("bigint"),
                               "hit_words": F.array().cast("array<int>"),
                               "found_items": F.array().cast("array<string>")})
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).toArrow()
-        ids = rows["id"].to_pylist()
-        windows = Windows(rows["text"].to_pylist(), window, shingle)
-        windows.choose(count_shingles(docs, text, windows.tokens()) if len(windows.item) else {})
-        if block:  # one block at a time in memory
-            found = stored(found, "decontamination")
-        found = _match(found, text, spark.sparkContext.broadcast((ids, windows)))
-    return found
-
-
-def _match(docs: DataFrame, text: str, block) -> DataFrame:
+    return _match(found, text, docs.sparkSession.sparkContext.broadcast((rows["id"].to_pylist(), windows)))
+
+
+def _match(docs: DataFrame, text: str, shipped) -> DataFrame:
     at = docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, windows = block.value
+        ids, windows = shipped.value
         prefixes = {size: HashIndex(windows.token[windows.size == size]) for size in windows.sizes}
         for batch in slices(batches, text):
             hashes, first, *_ = hash_words(batch.column(at), ALPHANUMERIC)
@@ -172,7 +170,7 @@ def _match(docs: DataFrame, text: str, block) -> DataFrame:
 
 
 def _merge(first, start, length, item, ids, hits, items) -> tuple[pa.Array, pa.Array]:
-    """Join the occurrences to what earlier blocks found in each row."""
+    """Put the hit words and found items of each row into its lists."""
     edges = np.zeros(first[-1] + 1, np.int64)
     np.add.at(edges, start, 1)
     np.add.at(edges, start + length, -1)
@@ -181,8 +179,8 @@ def _merge(first, start, length, item, ids, hits, items) -> tuple[pa.Array, pa.A
     hits, items = hits.to_pylist(), items.to_pylist()
     for row in np.unique(rows).tolist():
         own = hit[np.searchsorted(hit, first[row]):np.searchsorted(hit, first[row + 1])] - first[row]
-        hits[row] = np.union1d(hits[row], own).astype(np.int32)
-        items[row] = sorted({*items[row], *(ids[i] for i in np.unique(item[rows == row]).tolist())})
+        hits[row] = own.astype(np.int32)
+        items[row] = sorted({ids[i] for i in np.unique(item[rows == row]).tolist()})
     return pa.array(hits, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.string()))
 
 

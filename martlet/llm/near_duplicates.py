@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.llm.batches import slices, stored, table
+from martlet.llm.bit_table import bit_place, bit_table, passes
 from martlet.llm.components import connected_within
 from martlet.llm.words import hash_words, mix, shingle_sets
 
@@ -39,7 +40,6 @@ CHUNK_NAMES = [f"chunk{i}" for i in range(CHUNKS)]
 FACTORS = mix(np.arange(1001, 1001 + CHUNKS * PLACES, dtype=np.uint64)) | np.uint64(1)
 OFFSETS = mix(np.arange(2001, 2001 + CHUNKS * PLACES, dtype=np.uint64))
 MATRIX_CELLS = 1 << 24
-MEMBER_BITS = 27
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -128,29 +128,22 @@ def family_sets(docs: DataFrame, text: str, key: str, size: int, families: DataF
     """``node`` and, as ``value``, the whole shingle set of every member of a family.
 
     Texts are many and members few, so a bit table of the members' hashed keys
-    is sent to the texts, and sets are made of what passes. The table has a
-    fixed size; some other texts pass as well, and the join with the members
-    drops them.
+    is sent to the texts, and sets are made of what passes. Some other texts
+    pass as well; the join with the members drops them.
     """
-    bit = F.shiftrightunsigned(F.xxhash64("node"), 64 - MEMBER_BITS)
-    one = F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))
-    cells = families.groupBy(F.shiftright(bit, 6).alias("cell")).agg(F.bit_or(one).alias("bits")).toArrow()
-    table_bits = np.zeros(1 << MEMBER_BITS - 6, np.int64)
-    table_bits[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(table_bits)
+    shared = docs.sparkSession.sparkContext.broadcast(bit_table(families, F.xxhash64("node")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = batch.column(2).to_numpy()
-            passed = shared.value[bits >> 6] >> (bits & 63) & 1
-            for found in slices([batch.filter(pa.array(passed == 1))], "text"):
+            passed = passes(shared.value, batch.column(2).to_numpy())
+            for found in slices([batch.filter(pa.array(passed))], "text"):
                 sets = [s.tobytes() for s in shingle_sets(hash_words(found.column(1)), size)]
                 yield pa.RecordBatch.from_arrays([found.column(0), pa.array(sets, pa.binary())],
                                                  names=["node", "value"])
 
     source = docs.select(F.col(f"`{key}`").alias("node"), F.col(f"`{text}`").alias("text"))
     kind = source.schema["node"].dataType.simpleString()
-    return source.withColumn("bit", bit).mapInArrow(run, f"node {kind}, value binary")
+    return source.withColumn("place", bit_place(F.xxhash64("node"))).mapInArrow(run, f"node {kind}, value binary")
 
 
 def group_texts(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int = 4,

@@ -176,8 +176,8 @@ def test_recall_of_hashing_at_the_threshold():
     assert np.mean(found) > 0.99
 
 
-@pytest.mark.parametrize("block_bytes", [4_000_000, 100])
-def test_benchmark_passages(spark, block_bytes):
+@pytest.mark.parametrize("shipped_bytes", [4_000_000, 100])
+def test_benchmark_passages(spark, shipped_bytes):
     draw = random.Random(2)
     vocabulary = [f"w{i}" for i in range(40)]
     items = [(str(i), " ".join(draw.choices(vocabulary, k=k))) for i, k in enumerate([30, 13, 14, 5, 2, 1, 20, 20])]
@@ -188,7 +188,7 @@ def test_benchmark_passages(spark, block_bytes):
     rows = [(i, t, "kept") for i, t in enumerate(docs)]
     got = decontamination.find_items(
         spark.createDataFrame(rows, "doc_id int, text string, n_words string"),
-        spark.createDataFrame(items, "item_id string, text string"), block_bytes=block_bytes)
+        spark.createDataFrame(items, "item_id string, text string"), shipped_bytes=shipped_bytes)
     pattern = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
     for row in got.collect():
         words, hit, found = words_of(docs[row.doc_id], pattern), set(), set()
