@@ -1,9 +1,11 @@
 """Structured Streaming jobs over arriving weekly log rows.
 
-Each job keeps its running figures in Spark's state store (checkpointed with
-the query) and emits only changed keys in ``update`` mode; ``foreachBatch``
+Jobs with running figures keep them in Spark's state store (checkpointed with
+the query) and emit only changed keys in ``update`` mode; ``foreachBatch``
 writes them to a partition of their own. The current table is the latest row
-of each key. A restart from the same checkpoint resumes after the last
+of each key. The latest log rows need no state: a row tells by its delivery
+time whether it replaces another, so each batch is written as it is, with one
+row for each key. A restart from the same checkpoint resumes after the last
 committed batch, and a replayed batch overwrites its own partition, so rows
 are neither lost nor counted twice.
 
@@ -14,6 +16,7 @@ per key for the life of the query.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
 from martlet.functions.text import is_valid_grade
+from martlet.operators.repeats import split_repeats
 from martlet.sources import schemas
 from martlet.sources.store import TableStore
 from martlet.sources.tables import conform
@@ -67,11 +71,12 @@ def latest_rows(spark: SparkSession, table: str, keys: list[str], schema: Struct
 
 
 def _start(changes: DataFrame, table: str, checkpoint: str, name: str,
-           available_now: bool = True) -> StreamingQuery:
+           available_now: bool = True,
+           prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> StreamingQuery:
     writer = (changes.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .queryName(name)
-              .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, table)))
+              .foreachBatch(lambda batch, batch_id: write_batch(prepare(batch), batch_id, table)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -107,25 +112,30 @@ def weekly_course_activity(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ------------------------------------------------------ latest row per key
 
+def newest_log_rows(logs: DataFrame) -> DataFrame:
+    """Per (student, course, week) the row with the greatest ``loaded_at``."""
+    single, others = split_repeats(logs, LATEST_KEYS)
+    rest = [c for c in schemas.USER_LOGS.fieldNames() if c not in LATEST_KEYS + ["loaded_at"]]
+    newest = others.groupBy(*LATEST_KEYS).agg(F.max(F.struct("loaded_at", *rest)).alias("_row"))
+    return single.unionByName(newest.select(*LATEST_KEYS, "_row.*"))
+
+
 def start_latest_log_rows(logs: DataFrame, out_dir: str,
                           available_now: bool = True) -> StreamingQuery:
-    """Per (student, course, week) the row with the greatest ``loaded_at``."""
+    """The newest row of each (student, course, week) in every batch."""
     table, checkpoint = _folders(out_dir)
-    others = [c for c in schemas.USER_LOGS.fieldNames() if c not in LATEST_KEYS + ["loaded_at"]]
     keyed = logs.filter(F.col("userid").isNotNull() & F.col("courseid").isNotNull()
                         & F.col("num_week").isNotNull())
-    changes = keyed.groupBy(*LATEST_KEYS).agg(
-        F.max(F.struct(F.col("loaded_at"), *[F.col(c) for c in others])).alias("_row"))
-    changes = changes.select(*LATEST_KEYS, F.col("_row.loaded_at").alias("loaded_at"),
-                             *[F.col(f"_row.{c}").alias(c) for c in others])
-    return _start(changes, table,
-                  checkpoint, f"latest_log_rows_{os.path.basename(out_dir)}", available_now)
+    return _start(keyed, table, checkpoint, f"latest_log_rows_{os.path.basename(out_dir)}", available_now,
+                  newest_log_rows)
 
 
 def latest_log_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current table of the latest-row stream: one row per student, course and week."""
     table, _ = _folders(out_dir)
-    return latest_rows(spark, table, LATEST_KEYS, schemas.USER_LOGS)
+    if not TableStore(spark, table).exists():
+        return spark.createDataFrame([], schemas.USER_LOGS)
+    return newest_log_rows(spark.read.schema(schemas.USER_LOGS).parquet(table).select(schemas.USER_LOGS.fieldNames()))
 
 
 # ------------------------------------------------------------ grade mart
