@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from martlet.functions.text import (is_unreadable_number, is_valid_grade,
                                     parse_decimal_comma)
 from martlet.operators.quality import DataQualityError, fail_if_any
+from martlet.operators.repeats import split_repeats
 from martlet.sources.schemas import AVG_COLUMNS, USER_LOGS
 
 GRAIN = ["userid", "courseid", "num_week"]
@@ -79,7 +80,8 @@ def quality_report(logs: DataFrame, departments: DataFrame,
         F.count_if(bad_avg).alias("bad_average"),
         F.count_if(F.coalesce(graded, F.lit(False))
                    & (F.col("userid").isNull() | F.col("courseid").isNull())).alias("_graded_null_key"))
-    repeats = (logs.groupBy(*logs.columns).agg(F.count(F.lit(1)).alias("_n"))
+    _, maybe_repeated = split_repeats(logs, logs.columns)
+    repeats = (maybe_repeated.groupBy(*logs.columns).agg(F.count(F.lit(1)).alias("_n"))
                .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("repeated_row")))
     # Two one-row aggregates stacked and folded into one row.
     wide = row_rules.unionByName(repeats, allowMissingColumns=True)

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from martlet.jobs.streams import run_latest_log_rows
 from martlet.operators.repeats import distinct_rows, split_repeats
+from martlet.plans.logs import quality_report
 from martlet.sources.schemas import USER_LOGS
 
 
@@ -38,3 +39,11 @@ def test_latest_rows_are_kept_without_state(spark):
     found = run_latest_log_rows(spark, source, out).collect()
     assert sorted((r.userid, r.s_all) for r in found) == [(1, 5), (2, 8), (3, 1)]
     assert not os.path.exists(os.path.join(out, "checkpoint", "state"))
+
+
+def test_quality_report_counts_repeats_among_few_rows(spark):
+    logs = log_rows(spark, [(1, 1, 5, 2)] * 3 + [(2, 1, 5, 2), (None, 1, 5, 2)])
+    report = quality_report(logs, spark.createDataFrame([(1, "x")], "id int, name string"))
+    found = dict(map(tuple, report.collect()))
+    assert found["repeated_row"] == 2 and found["null_userid"] == 1
+    assert "_bits" in plan_of(report)
