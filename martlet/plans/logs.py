@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from martlet.functions.text import (is_unreadable_number, is_valid_grade,
                                     parse_decimal_comma)
 from martlet.operators.quality import DataQualityError, fail_if_any
-from martlet.operators.repeats import split_repeats
+from martlet.operators.repeats import distinct_rows, split_repeats
 from martlet.sources.schemas import AVG_COLUMNS, USER_LOGS
 
 GRAIN = ["userid", "courseid", "num_week"]
@@ -43,10 +43,10 @@ def unreadable_averages(raw: DataFrame) -> DataFrame:
 def dedup_rows(logs: DataFrame) -> DataFrame:
     """Rows equal in every column kept once; re-sends and corrections stay.
 
-    A distinct over all columns: duplicates are dropped map-side before the
-    shuffle, so a large set of copies costs one row in the exchange.
+    Only rows that may have a copy are shuffled; of those, copies are dropped
+    map-side first, so a large set of them costs one row in the exchange.
     """
-    return logs.distinct()
+    return distinct_rows(logs)
 
 
 def grain_violations(logs: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from martlet.jobs.streams import run_latest_log_rows
 from martlet.operators.repeats import distinct_rows, split_repeats
-from martlet.plans.logs import quality_report
+from martlet.plans.logs import dedup_rows, quality_report
 from martlet.sources.schemas import USER_LOGS
 
 
@@ -47,3 +47,9 @@ def test_quality_report_counts_repeats_among_few_rows(spark):
     found = dict(map(tuple, report.collect()))
     assert found["repeated_row"] == 2 and found["null_userid"] == 1
     assert "_bits" in plan_of(report)
+
+
+def test_dedup_shuffles_only_what_may_be_repeated(spark):
+    found = dedup_rows(log_rows(spark, [(1, 1, 5, 2)] * 3 + [(1, 1, 5, 3), (None, 1, 5, 2)]))
+    assert found.count() == 3
+    assert "Union" in plan_of(found) and "_bits" in plan_of(found)
