@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martlet.operators.repeats import split_repeats
 from martlet.sources.schemas import OWNER_INFO
 
 # Class names of the registry graph: owner, real-estate object, deal, price record.
@@ -54,11 +55,15 @@ def _triple(pred: str, obj: Column, datatype: str | None) -> Column:
 
 
 def _entity_triples(df: DataFrame, cls: str, id_col: str, literals: list) -> DataFrame:
-    """Type triple plus one literal triple per non-null value."""
+    """Type triple plus one literal triple per non-null value, as a set.
+
+    Only subjects with several rows can have a triple twice.
+    """
     items = [_triple(TYPE, F.lit(cls), None)]
     items += [_triple(pred, value, dtype) for (pred, dtype), value in literals]
-    return (df.select(subject(cls, id_col).alias("subject"), F.inline(F.array(*items)))
-            .filter(F.col("object").isNotNull()))
+    single, others = (rows.select(subject(cls, id_col).alias("subject"), F.inline(F.array(*items)))
+                      .filter(F.col("object").isNotNull()) for rows in split_repeats(df, [id_col]))
+    return single.unionByName(others.distinct())
 
 
 def _links(df: DataFrame, src_cls: str, src_col: str, pred: str, dst_cls: str,
@@ -86,12 +91,12 @@ def registry_triples(owners: DataFrame, properties: DataFrame, deals: DataFrame,
         RECORD_LITERALS, [F.date_format("change_date", "yyyy-MM-dd"), F.col("new_price")])))
 
     links = registry_links(owners, properties, deals, price_history)
-    return reduce(DataFrame.unionByName, [owner_t, prop_t, deal_t, rec_t, links]).distinct()
+    return reduce(DataFrame.unionByName, [owner_t, prop_t, deal_t, rec_t, links])
 
 
 def registry_links(owners: DataFrame, properties: DataFrame, deals: DataFrame,
                    price_history: DataFrame) -> DataFrame:
-    """Link triples whose two ends both exist (repeats not yet removed)."""
+    """Link triples whose two ends both exist, as a set."""
     owner_ids = owners.select(F.col("owner_id").alias("_oid")).distinct()
     prop_ids = properties.select(F.col("property_id").alias("_pid")).distinct()
 
@@ -103,13 +108,16 @@ def registry_links(owners: DataFrame, properties: DataFrame, deals: DataFrame,
         "property_id", "owner_id").distinct()
     owns = _links(existing(shares, "owner_id", owner_ids, "_oid"),
                   OWNER, "owner_id", OWNS, PROPERTY, "property_id")
-    d = deals.select("transaction_id", "property_id", "seller_id", "buyer_id").distinct()
+
+    def of_deals(col):
+        return deals.select("transaction_id", col).distinct()
+
     deal_links = [
-        _links(existing(d, "property_id", prop_ids, "_pid"),
+        _links(existing(of_deals("property_id"), "property_id", prop_ids, "_pid"),
                DEAL, "transaction_id", DEAL_PROPERTY, PROPERTY, "property_id"),
-        _links(existing(d, "seller_id", owner_ids, "_oid"),
+        _links(existing(of_deals("seller_id"), "seller_id", owner_ids, "_oid"),
                DEAL, "transaction_id", SELLER, OWNER, "seller_id"),
-        _links(existing(d, "buyer_id", owner_ids, "_oid"),
+        _links(existing(of_deals("buyer_id"), "buyer_id", owner_ids, "_oid"),
                DEAL, "transaction_id", BUYER, OWNER, "buyer_id"),
     ]
     rec = price_history.select("price_history_id", "property_id").distinct()

@@ -7,6 +7,8 @@ from datetime import datetime
 from martlet.jobs.streams import run_latest_log_rows
 from martlet.operators.repeats import distinct_rows, split_repeats
 from martlet.plans.logs import dedup_rows, quality_report
+from martlet.plans.triples import registry_triples
+from martlet.sources import schemas
 from martlet.sources.schemas import USER_LOGS
 
 
@@ -53,3 +55,9 @@ def test_dedup_shuffles_only_what_may_be_repeated(spark):
     found = dedup_rows(log_rows(spark, [(1, 1, 5, 2)] * 3 + [(1, 1, 5, 3), (None, 1, 5, 2)]))
     assert found.count() == 3
     assert "Union" in plan_of(found) and "_bits" in plan_of(found)
+
+
+def test_triples_of_single_rows_are_not_compared(spark):
+    tables = [spark.createDataFrame(rows, schemas.TABLES[name]) for name, rows in (
+        ("owners", []), ("properties", []), ("deals", []), ("price_history", []))]
+    assert "Union" in plan_of(registry_triples(*tables)).splitlines()[0]
