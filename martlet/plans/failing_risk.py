@@ -16,13 +16,22 @@ FEATURES = ["events_per_week", "active_share"]
 
 
 def pair_activity(logs: DataFrame) -> DataFrame:
-    """Per student and course: both figures and the largest grade text."""
+    """Per student and course: both figures and the largest grade text, if it is a valid grade.
+
+    Weeks are summed up first. Grades are compared by their place among the
+    valid ones, as Spark would have to sort all rows for the largest text.
+    """
     pairs = logs.filter(F.col("userid").isNotNull() & F.col("courseid").isNotNull())
-    weeks = F.count_distinct("num_week")
-    return (pairs.groupBy(F.col("userid").alias("student_id"), F.col("courseid").alias("course_id")).agg(
-        weeks.alias("_weeks"), F.coalesce(F.sum("s_all"), F.lit(0)).alias("_events"),
-        F.count_distinct(F.when(F.col("s_all") > 0, F.col("num_week"))).alias("_active"),
-        F.max("namer_level").alias("grade"))
+    text = F.col("namer_level")
+    # Odd places are the valid grades, even ones all texts between them.
+    place = sum(((text >= g).cast("int") + (text > g).cast("int") for g in GRADES), F.lit(0))
+    weeks = pairs.groupBy(F.col("userid").alias("student_id"), F.col("courseid").alias("course_id"), "num_week").agg(
+        F.sum("s_all").alias("_events"), F.max((F.col("s_all") > 0).cast("int")).alias("_active"),
+        F.max(place).alias("_place"))
+    grade = F.coalesce(*(F.when(F.max("_place") == 2 * i + 1, g) for i, g in enumerate(GRADES)))
+    return (weeks.groupBy("student_id", "course_id").agg(
+        F.count("num_week").alias("_weeks"), F.coalesce(F.sum("_events"), F.lit(0)).alias("_events"),
+        F.count_if((F.col("_active") == 1) & F.col("num_week").isNotNull()).alias("_active"), grade.alias("grade"))
         .filter("_weeks > 0").select(
             "student_id", "course_id", (F.col("_events") / F.col("_weeks")).alias("events_per_week"),
             (F.col("_active") / F.col("_weeks")).alias("active_share"), "grade"))

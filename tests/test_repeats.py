@@ -4,8 +4,11 @@ import os
 import tempfile
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from martlet.jobs.streams import run_latest_log_rows
 from martlet.operators.repeats import distinct_rows, split_repeats
+from martlet.plans.failing_risk import pair_activity
 from martlet.plans.logs import dedup_rows, quality_report
 from martlet.plans.triples import registry_triples
 from martlet.sources import schemas
@@ -61,3 +64,11 @@ def test_triples_of_single_rows_are_not_compared(spark):
     tables = [spark.createDataFrame(rows, schemas.TABLES[name]) for name, rows in (
         ("owners", []), ("properties", []), ("deals", []), ("price_history", []))]
     assert "Union" in plan_of(registry_triples(*tables)).splitlines()[0]
+
+
+def test_pair_activity_needs_no_sort(spark):
+    logs = log_rows(spark, [(1, 1, 5, 2), (1, 1, 5, 2), (1, 2, 0, 1), (1, None, 4, 1)])
+    grades = F.when(F.col("num_week") == 1, "3").when(F.col("num_week") == 2, "25")
+    found = pair_activity(logs.withColumn("namer_level", grades))
+    assert [tuple(r) for r in found.collect()] == [(1, 1, 7.0, 0.5, "3")]
+    assert "SortAggregate" not in plan_of(found) and "Expand" not in plan_of(found)
