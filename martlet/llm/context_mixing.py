@@ -5,9 +5,11 @@ decisions. For each decision, several contexts (the last one, two, three and
 five bytes, and the whole word so far) each predict the next bit from how
 often it was 0 or 1 after them in all training texts; the counts are kept in
 one hashed table. A logistic mixer adds the predictions with weights that are
-chosen by how much has been seen of the longest contexts. Mixer weights are
-learned online, bit after bit, and a last table corrects the mixed prediction
-by how often such predictions came true.
+chosen by how much has been seen of the longest contexts, and a last table
+corrects the mixed prediction by how often such predictions came true. Both
+are fitted to all training words: a start is learned online, bit after bit,
+from some of them, and a Newton step over all of them leads from there to
+what makes the whole training text likeliest.
 
 Texts are of different kinds (languages, tables, noise), found by clustering
 trigram profiles. Some contexts hold the text's kind too. A text's probability
@@ -46,6 +48,8 @@ MIXER_BATCH = 2_000
 MIXER_PACE = 0.02
 CORRECTION_STEPS = 33
 CORRECTION_PACE = 0.5
+STEP_SIZE = 1 << 14
+STEP_PRIOR = 5.0
 
 
 def decisions(words: pa.Array, kinds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -80,16 +84,9 @@ def decisions(words: pa.Array, kinds: np.ndarray) -> Iterator[tuple[np.ndarray,
 
 
 def add_bits(counts: np.ndarray, slots: np.ndarray, bit: np.ndarray, times: np.ndarray) -> None:
-    """Count one step of decisions.
-
-    A word met once stays out of the contexts of whole words: it tells them
-    nothing that the shorter ones don't know, and such words would fill the table.
-    """
-    for row in slots[:-2]:
+    """Count one step of decisions in all contexts."""
+    for row in slots:
         np.add.at(counts, 2 * row + bit, times)
-    often = times > 1
-    for row in slots[-2:]:
-        np.add.at(counts, 2 * row[often] + bit[often], times[often])
 
 
 def count_bits(words: DataFrame) -> np.ndarray:
@@ -103,14 +100,17 @@ def count_bits(words: DataFrame) -> np.ndarray:
         chunks = counts.reshape(-1, CHUNK)
         used = np.flatnonzero(chunks.any(1))
         for number in used.tolist():
+            # Low bytes first, then all higher ones: most of these are 0 and compress to nothing.
+            planes = chunks[number].view(np.uint8).reshape(-1, 4).T
             yield pa.RecordBatch.from_arrays(
-                [pa.array([number]), pa.array([chunks[number].tobytes()], pa.binary())], names=["chunk", "counts"])
+                [pa.array([number]), pa.array([planes.tobytes()], pa.binary())], names=["chunk", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for number, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                totals[number] = totals.get(number, 0) + np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64)
+                planes = np.frombuffer(counts.as_buffer(), np.uint8).reshape(4, -1)
+                totals[number] = totals.get(number, 0) + np.ascontiguousarray(planes.T).view(np.uint32)[:, 0].astype(np.int64)
         for number, counts in totals.items():
             yield pa.RecordBatch.from_arrays(
                 [pa.array([number]), pa.array([counts.astype(np.float32).tobytes()], pa.binary())],
@@ -133,19 +133,25 @@ def level(seen: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(seen + 1) / 2 + (seen > 0), LEVELS - 1).astype(np.uint8)
 
 
-class MixingModel:
-    """Predictions of all slots with the mixer and the correction learned over them."""
+def joined(steps: Iterator[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
+    """The same decisions in fewer and larger steps."""
+    held, size = [], 0
+    for step in steps:
+        held.append(step)
+        size += len(step[0])
+        if size >= STEP_SIZE:
+            yield [np.concatenate(parts, -1) for parts in zip(*held)]
+            held, size = [], 0
+    if size:
+        yield [np.concatenate(parts, -1) for parts in zip(*held)]
 
-    def __init__(self, counts: np.ndarray, words: pa.Array, kinds: np.ndarray, times: np.ndarray):
-        """Learn online from a sample of training words, each drawn ``times`` times."""
-        self.weights = np.full((LEVELS * LEVELS, INPUTS), 1.0 / INPUTS)
-        self.correction = np.tile(np.linspace(-8, 8, CORRECTION_STEPS), (256, 1))
-        order = np.argsort(mix(np.arange(len(words), dtype=np.uint64)))
-        for start in range(0, len(order), MIXER_BATCH):
-            batch = order[start:start + MIXER_BATCH]
-            self._learn(counts, words.take(pa.array(batch)), kinds[batch], times[batch].astype(float))
-        self.stretched = stretch(counts[:, 0], counts[:, 1]).astype(np.float32)
-        self.levels = level(counts.sum(1))
+
+class Mixer:
+    """Weights that mix the predictions of the contexts, and the correction of the result."""
+
+    def __init__(self, weights: np.ndarray, correction: np.ndarray):
+        self.weights = weights
+        self.correction = correction
 
     def _learn(self, counts: np.ndarray, words: pa.Array, kinds: np.ndarray, times: np.ndarray) -> None:
         for own, slots, bit, part in decisions(words, kinds):
@@ -175,7 +181,11 @@ class MixingModel:
 
     def mixed(self, inputs, gate, part) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Mixed prediction in the logistic domain, and its place in the correction."""
-        mixed = np.clip(np.einsum("km,mk->m", inputs, self.weights[gate]), -11.9, 11.9)
+        return self.placed(np.einsum("km,mk->m", inputs, self.weights[gate]))
+
+    @staticmethod
+    def placed(mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        mixed = np.clip(mixed, -11.9, 11.9)
         place = np.clip((mixed + 8) * (CORRECTION_STEPS - 1) / 16, 0, CORRECTION_STEPS - 1.001)
         low = place.astype(np.int64)
         return mixed, low, place - low
@@ -184,6 +194,59 @@ class MixingModel:
         part = part.astype(np.int64)
         return self.correction[part, low] * (1 - share) + self.correction[part, low + 1] * share
 
+    def slopes(self, counts: np.ndarray, words: pa.Array, kinds: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """First and second derivatives of the log-likelihood of counted words, as one row that can be summed up."""
+        first, second = np.zeros(self.weights.shape), np.zeros((*self.weights.shape, INPUTS))
+        cells = np.zeros((2, self.correction.size))
+        pairs, weights = counts.view(np.complex64)[:, 0], self.weights.astype(np.float32)
+        for own, slots, bit, part in joined(decisions(words, kinds)):
+            seen = pairs[slots]
+            # A word must not predict itself here, either.
+            one = bit.astype(np.float32)
+            zeros, ones = seen.real - (1 - one), seen.imag - one
+            gate = self.gate(level(zeros[-2:] + ones[-2:]))
+            order = np.argsort(gate.astype(np.uint8), kind="stable")
+            inputs, bit, part, weight = stretch(zeros, ones)[:, order], bit[order], part[order], times[own[order]]
+            ends = np.cumsum(np.bincount(gate, minlength=len(first))).tolist()
+            gates = [(k, slice(start, end)) for k, (start, end) in enumerate(zip([0, *ends], ends)) if start < end]
+            mixed, low, share = self.placed(np.concatenate([weights[k] @ inputs[:, at] for k, at in gates]))
+            chance = 1 / (1 + np.exp(-mixed))
+            error, spread = (bit - chance) * weight, chance * (1 - chance) * weight
+            for k, at in gates:
+                values = inputs[:, at]
+                first[k] += values @ error[at].astype(np.float32)
+                second[k] += values * spread[at].astype(np.float32) @ values.T
+            chance = 1 / (1 + np.exp(-self.corrected(part, low, share)))
+            error, spread = (bit - chance) * weight, chance * (1 - chance) * weight
+            cell = part.astype(np.int64) * CORRECTION_STEPS + low
+            for place, near in ((cell, 1 - share), (cell + 1, share)):
+                cells[0] += np.bincount(place, error * near, cells.shape[1])
+                cells[1] += np.bincount(place, spread * near, cells.shape[1])
+        return np.concatenate([first.ravel(), second.ravel(), cells.ravel()])
+
+    def step(self, slopes: np.ndarray) -> None:
+        """One Newton step by the summed ``slopes`` of all words; what they say little of stays near its place."""
+        first, second, cells = np.split(slopes, np.cumsum([self.weights.size, self.weights.size * INPUTS]))
+        second = second.reshape(-1, INPUTS, INPUTS) + STEP_PRIOR * np.eye(INPUTS)
+        self.weights = self.weights + np.linalg.solve(second, first.reshape(-1, INPUTS, 1))[:, :, 0]
+        error, spread = cells.reshape(2, *self.correction.shape)
+        self.correction = self.correction + np.clip(error / (spread + STEP_PRIOR), -1, 1)
+
+
+class MixingModel(Mixer):
+    """Predictions of all slots with the mixer and the correction learned over them."""
+
+    def __init__(self, counts: np.ndarray, words: pa.Array, kinds: np.ndarray, times: np.ndarray):
+        """Learn a start online from some training words, each drawn ``times`` times."""
+        super().__init__(np.full((LEVELS * LEVELS, INPUTS), 1.0 / INPUTS),
+                         np.tile(np.linspace(-8, 8, CORRECTION_STEPS), (256, 1)))
+        order = np.argsort(mix(np.arange(len(words), dtype=np.uint64)))
+        for start in range(0, len(order), MIXER_BATCH):
+            batch = order[start:start + MIXER_BATCH]
+            self._learn(counts, words.take(pa.array(batch)), kinds[batch], times[batch].astype(float))
+        self.stretched = stretch(counts[:, 0], counts[:, 1]).astype(np.float32)
+        self.levels = level(counts.sum(1))
+
     def log10(self, words: pa.Array, kinds: np.ndarray) -> np.ndarray:
         """Log10 probability of each word with its closing blank, in a text of its kind."""
         total = np.zeros(len(words))
@@ -306,15 +369,40 @@ def score_words(words: DataFrame, model: MixingModel) -> DataFrame:
     return words.select("word", "hash", "kind", "n").mapInArrow(run, "name bigint, hash bigint, n bigint, score double")
 
 
+def sum_slopes(words: DataFrame, counts: np.ndarray, mixer: Mixer) -> np.ndarray:
+    """The mixer's ``slopes`` over all rows of ``word``, its number ``n`` and the ``kind``."""
+    shared = words.sparkSession.sparkContext.broadcast((counts, mixer))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, mixer = shared.value
+        total = np.zeros(size)
+        for batch in slices(batches, "word"):
+            total += mixer.slopes(counts, batch.column(0), batch.column(2).to_numpy(), batch.column(1).to_numpy().astype(float))
+        places = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(total[places])], names=["place", "slope"])
+
+    size = mixer.weights.size * (1 + INPUTS) + 2 * mixer.correction.size
+    found = (words.select("word", "n", "kind").mapInArrow(run, "place bigint, slope double")
+             .groupBy("place").agg(F.sum("slope").alias("slope")).toArrow())
+    shared.destroy()
+    slopes = np.zeros(size)
+    slopes[found["place"].to_numpy()] = found["slope"].to_numpy()
+    return slopes
+
+
 def learn(words: DataFrame, total: int) -> MixingModel:
-    """Fit the model to all counted words; its mixer to a sample of about ``MIXER_WORDS``.
+    """Fit the model to all counted words.
 
-    A word is in the sample as often as its share of all ``total`` words says,
-    rounded up or down by its hash.
+    The mixer starts from about ``MIXER_WORDS`` of them. A word is among these
+    as often as its share of all ``total`` words says, rounded up or down by
+    its hash.
     """
     chance = F.pmod(F.xxhash64("hash", "kind"), F.lit(1_000_000)) / 1_000_000
     times = F.floor(F.col("n") * (MIXER_WORDS / max(total, 1)) + chance)
     sample = (words.select("word", "kind", times.alias("times")).where("times > 0").orderBy("word", "kind")
               .toArrow().combine_chunks())
     drawn = sample["word"].combine_chunks() if sample.num_rows else pa.array([], pa.binary())
-    return MixingModel(count_bits(words), drawn, sample["kind"].to_numpy(), sample["times"].to_numpy())
+    counts = count_bits(words)
+    model = MixingModel(counts, drawn, sample["kind"].to_numpy(), sample["times"].to_numpy())
+    model.step(sum_slopes(words, counts, Mixer(model.weights, model.correction)))
+    return model

@@ -287,6 +287,43 @@ def test_word_probabilities_sum_to_one_at_most():
     assert 0.5 < mass <= 1.0001
 
 
+def test_words_met_once_count_in_every_context():
+    import numpy as np
+    import pyarrow as pa
+
+    from martlet.llm import context_mixing as mixing
+
+    counts = np.zeros(2 << mixing.TABLE_BITS, np.float32)
+    for own, slots, bit, _ in mixing.decisions(pa.array([b"once"], pa.binary()), np.zeros(1, np.int64)):
+        before = counts[2 * slots + bit]
+        mixing.add_bits(counts, slots, bit, np.ones(len(own), np.float32))
+        assert (counts[2 * slots + bit] > before).all()
+
+
+def test_mixer_is_fitted_to_all_words(spark, monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+
+    from martlet.llm import context_mixing as mixing
+
+    # Nothing is drawn for the start, so all that is learned comes from the step over all words.
+    monkeypatch.setattr(mixing, "MIXER_WORDS", 0)
+    words = [f"{a}{b}{c}".encode() for a in ("re", "un", "over") for b in ("read", "write", "send") for c in ("", "s", "ing", "er")]
+    rows = [(k, w, 0, 1 + k % 5) for k, w in enumerate(words)]
+    data = spark.createDataFrame(rows, "hash bigint, word binary, kind bigint, n bigint").repartition(3)
+    column, kinds, n = pa.array(words, pa.binary()), np.zeros(len(words), np.int64), np.array([r[3] for r in rows])
+    counts = np.zeros(2 << mixing.TABLE_BITS, np.float32)
+    for own, slots, bit, _ in mixing.decisions(column, kinds):
+        mixing.add_bits(counts, slots, bit, 300 * n[own].astype(np.float32))
+    many = data.withColumn("n", F.col("n") * 300)
+    assert (mixing.count_bits(many).ravel() == counts).all()
+    model = mixing.learn(data, int(n.sum()))
+    start = mixing.MixingModel(mixing.count_bits(data), pa.array([], pa.binary()), kinds[:0], n[:0])
+    slopes = start.slopes(mixing.count_bits(data), column, kinds, n.astype(float))
+    assert np.allclose(mixing.sum_slopes(data, mixing.count_bits(data), mixing.Mixer(start.weights, start.correction)), slopes, rtol=1e-3, atol=1e-3)
+    assert (model.log10(column, kinds) * n).sum() > (start.log10(column, kinds) * n).sum()
+
+
 def test_tokenizer_folder_is_not_needed_with_a_path():
     path = os.path.join(os.environ["TOKENIZER_DIR"], sentencepiece_codec.MODEL_FILE)
     assert sentencepiece_codec.read_model(path) == sentencepiece_codec.read_model()
