@@ -10,7 +10,8 @@ from conftest import spark_rows
 from pyspark.sql import functions as F
 
 from martlet.jobs import student_marts as jobs
-from martlet.sources.schemas import USER_LOGS
+from martlet.plans import student_marts as marts
+from martlet.sources.schemas import GRADE_MART, USER_LOGS
 from martlet.sources.store import TableStore
 
 AS_OF = datetime(2025, 6, 1, tzinfo=timezone.utc)
@@ -56,6 +57,21 @@ def by_student(df, *cols):
     return {r["student_id"]: tuple(r[c] for c in cols) for r in df.collect()}
 
 
+def test_grade_mart_groups_the_logs_once(spark):
+    stored = TableStore(spark, new_store(), GRADE_MART).create_if_absent()
+    merged = marts.refresh_grade_mart(make_logs(spark, CASE), stored, AS_OF)
+    assert "namer_level" not in merged._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_weeks_of_any_number_are_counted_once(spark):
+    weeks = [None, -1, 0, 1, 1, 52, 63, 64, 64, 65, -2**31 + 1, 2**31 - 1]
+    rows = [(1, w, k % 2) for k, w in enumerate(weeks)] + [(2, None, 1)]
+    logs = spark.createDataFrame(rows, "userid int, num_week int, s_all int").repartition(3)
+    found = logs.groupBy("userid").agg(*marts._week_figures()).collect()
+    active = {w for k, w in enumerate(weeks) if k % 2}
+    assert {tuple(r) for r in found} == {(1, len(set(weeks)) - 1, len(active)), (2, 0, 0)}
+
+
 def test_grade_mart_text_maximum(spark):
     out = jobs.refresh_grade_mart(spark, make_logs(spark, CASE), new_store(), AS_OF)
     assert by_student(out, "department_id", "final_grade") == {
